@@ -159,3 +159,125 @@ def fund_metrics(series: DataFrame, p: Params, bench_series: DataFrame | None =
 
 def split_metrics(metrics: DataFrame, columns) -> DataFrame:
     return metrics.select("scheme_code", "as_of", *columns)
+
+
+def _running_state(enriched: DataFrame) -> DataFrame:
+    """Per row: the whole-history aggregates of its fund up to and including that row.
+
+    Row count, lowest drawdown and the benchmark regression grow with the
+    history, so they are running window aggregates over the fund's rows
+    (one sort per fund), read off at the last row on or before a month end.
+    """
+    run = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return enriched.select(
+        "scheme_code", "date", "nav", "prev_date", "r",
+        F.count(F.lit(1)).over(run).alias("n_rows"),
+        F.min("dd").over(run).alias("min_dd"),
+        F.regr_slope("r", "r_bench").over(run).alias("slope"),
+        F.regr_count("r", "r_bench").over(run).alias("n_pairs"),
+    )
+
+
+def _month_end_grid(series: DataFrame) -> DataFrame:
+    """``(scheme_code, as_of)``: each fund's month ends from its first month to the last month of all series."""
+    last = series.agg(F.max("date")).scalar()
+    first = series.groupBy("scheme_code").agg(F.min("date").alias("first"))
+    months = F.sequence(F.trunc("first", "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
+    return first.select("scheme_code", F.explode(months).alias("m")).select(
+        "scheme_code", F.last_day("m").alias("as_of"))
+
+
+def _month_end_state(state: DataFrame, grid: DataFrame) -> DataFrame:
+    """Running state of the last row on or before each month end of the grid.
+
+    The last row of each month is picked by an aggregate; months without a
+    row carry the previous month's state forward.
+    """
+    fields = ["date", "nav", "n_rows", "min_dd", "slope", "n_pairs"]
+    per_month = state.groupBy("scheme_code", F.last_day("date").alias("as_of")).agg(
+        F.max_by(F.struct(*fields), F.col("date")).alias("s"))
+    by_month = Window.partitionBy("scheme_code").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    filled = grid.join(per_month, ["scheme_code", "as_of"], "left").select(
+        "scheme_code", "as_of", F.last("s", ignorenulls=True).over(by_month).alias("s"))
+    return filled.select(
+        "scheme_code", "as_of", F.col("s.nav").alias("last_nav"), F.col("s.n_rows").alias("n_rows"),
+        F.col("s.min_dd").alias("min_dd"), F.col("s.slope").alias("slope"), F.col("s.n_pairs").alias("n_pairs"))
+
+
+def _month_end_windows(state: DataFrame, p: Params) -> DataFrame:
+    """Trailing-year return statistics at every month end.
+
+    A return dated ``d`` with previous date ``prev`` lies in the window of
+    month end ``M`` when ``M >= d`` and ``M - window <= prev``: about twelve
+    month ends per return, so each return is copied to those month ends only
+    and the statistics are plain grouped aggregates.
+    """
+    rets = state.where(F.col("prev_date").isNotNull()).select("scheme_code", "date", "prev_date", "r")
+    lo = F.trunc("date", "month")
+    hi = F.trunc(F.date_add("prev_date", p.trailing_window_days), "month")
+    months = F.sequence(lo, F.greatest(lo, hi), F.expr("interval 1 month"))
+    spread = rets.select("scheme_code", "prev_date", "r", F.explode(months).alias("m")).select(
+        "scheme_code", "prev_date", "r", F.last_day("m").alias("as_of"))
+    spread = spread.where(F.col("prev_date") >= F.date_sub("as_of", p.trailing_window_days))
+    r = F.col("r")
+    x = r - F.lit(p.risk_free_pct / 100.0 / p.trading_days)
+    return spread.groupBy("scheme_code", "as_of").agg(
+        F.count(r).alias("n_win"), F.stddev_samp(r).alias("sd_r"), F.avg(x).alias("mean_x"),
+        F.stddev_samp(x).alias("sd_x"), F.avg(F.when(x < 0, x * x)).alias("down_x2"))
+
+
+def _month_end_starts(series: DataFrame, grid: DataFrame, p: Params) -> DataFrame:
+    """Look-back start NAVs for every horizon at every month end.
+
+    Each NAV row can serve only targets within the tolerance of its date,
+    so it is keyed by the (at most four) months those targets fall in and
+    joined to the grid's targets of the same fund and month.
+    """
+    tol = p.lookback_tolerance_days
+    target_rows = []
+    for years, _gate in p.history_gates:
+        target_rows.append(grid.select("scheme_code", "as_of", F.lit(years).alias("years"),
+                                       F.add_months("as_of", -12 * years).alias("target")))
+    targets = target_rows[0]
+    for t in target_rows[1:]:
+        targets = targets.unionByName(t)
+    targets = targets.withColumn("tm", F.trunc("target", "month"))
+    near = series.select("scheme_code", "date", "nav", F.explode(F.sequence(
+        F.trunc(F.date_sub("date", tol), "month"), F.trunc(F.date_add("date", tol), "month"),
+        F.expr("interval 1 month"))).alias("tm"))
+    j = targets.join(near, ["scheme_code", "tm"], "inner").where(
+        F.abs(F.datediff("date", "target")) <= tol)
+    starts = j.groupBy("scheme_code", "as_of", "years").agg(
+        asof_lookback(F.col("nav"), F.col("date"), F.col("target"), tol).alias("start"))
+    return starts.groupBy("scheme_code", "as_of").agg(
+        *[F.max(F.when(F.col("years") == y, F.col("start"))).alias(f"start_{y}y") for y, _ in p.history_gates])
+
+
+def month_end_metrics(series: DataFrame, p: Params, bench_series: DataFrame | None = None) -> DataFrame:
+    """The thirteen metrics of every fund at every calendar month end of its history.
+
+    Equal to running :func:`fund_metrics` once per month end with that
+    ``as_of``, without re-reading each fund's history once per month:
+    whole-history figures come from running windows, trailing-year figures
+    from returns copied to the twelve or so month ends whose window holds
+    them, and look-back starts from a join keyed by fund and target month.
+    The benchmark's own metrics at the same month end feed alpha.
+    """
+    if bench_series is None:
+        bench_series = series.where(F.col("scheme_code") == p.benchmark)
+    bench_series = bench_series.select("scheme_code", "date", "nav")
+    bench_ret = benchmark_returns(daily_returns(bench_series), p.benchmark)
+    series = series.select("scheme_code", "date", "nav")
+    state = _running_state(enrich_series(series, bench_ret))
+    grid = _month_end_grid(series)
+    agg = (_month_end_state(state, grid)
+           .join(_month_end_windows(state, p), ["scheme_code", "as_of"], "left")
+           .join(_month_end_starts(series, grid, p), ["scheme_code", "as_of"], "left"))
+    m = finish_metrics(agg, p)
+    bench_state = _running_state(enrich_series(bench_series, bench_ret))
+    bench_grid = _month_end_grid(bench_series)
+    bench_agg = (_month_end_state(bench_state, bench_grid)
+                 .join(_month_end_windows(bench_state, p), ["scheme_code", "as_of"], "left")
+                 .join(_month_end_starts(bench_series, bench_grid, p), ["scheme_code", "as_of"], "left"))
+    bench_m = finish_metrics(bench_agg, p)
+    return add_alpha_treynor(m, bench_m, p, join_on=["as_of"])

@@ -215,6 +215,11 @@ def feed_fund_metrics(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).feed_fund_metrics
 
 
+def monthly_fund_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Back-fill of the returns fact: all thirteen metrics at every month end."""
+    return _wh(spark, root).monthly_fund_metrics
+
+
 # ---- views and reports ---------------------------------------------------
 def _performance(w: Warehouse) -> DataFrame:
     return views.fund_performance(w.fund_metrics, w.dim_fund, w.dim_amc, w.dim_category)

@@ -122,10 +122,13 @@ def investor_holdings(fact_sip: DataFrame, fact_nav: DataFrame, as_of: Column) -
                     (units * F.col("nav_price")).cast("decimal(38,8)").alias("value"))
 
 
-def month_grid(first: Column, last: Column) -> Column:
-    """Array of month-end dates from the month of ``first`` to the month of ``last``."""
-    starts = F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
-    return F.transform(starts, lambda d: F.last_day(d))
+def month_starts(first: Column, last: Column) -> Column:
+    """Array of month-start dates from the month of ``first`` to the month of ``last``.
+
+    Take ``last_day`` of each exploded element for month ends; stepping from
+    month starts avoids the day clamping of stepping from month ends.
+    """
+    return F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
 
 
 def monthly_aum(fact_sip: DataFrame, fact_nav: DataFrame) -> DataFrame:
@@ -149,7 +152,8 @@ def monthly_aum(fact_sip: DataFrame, fact_nav: DataFrame) -> DataFrame:
     hi = fact_nav.agg(F.max("date")).scalar()
     funds = changes.select("scheme_code").union(nav_m.select("scheme_code")).distinct()
     # Each fund expands to the month ends of the reporting range (bounded by months).
-    grid = funds.select("scheme_code", F.explode(month_grid(lo, hi)).alias("as_of"))
+    grid = (funds.select("scheme_code", F.explode(month_starts(lo, hi)).alias("m"))
+            .select("scheme_code", F.last_day("m").alias("as_of")))
     g = grid.join(changes, ["scheme_code", "as_of"], "left").join(nav_m, ["scheme_code", "as_of"], "left")
     run = Window.partitionBy("scheme_code").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
     g = g.select("scheme_code", "as_of",

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.config import FEED_SOURCE, Params
+from fundlake.config import FEED_SOURCE, FUND_SOURCES, Params
 from fundlake.operators import cleaning, dimensions, facts, joins, metrics
 from fundlake.sources.feed import latest_feed_lines, parse_feed
 from fundlake.sources.history import merge_history
@@ -26,7 +26,7 @@ class Warehouse:
     """All layers of the fund warehouse over one landing folder."""
 
     def __init__(self, spark: SparkSession, landing_root: str, params: Params | None = None,
-                 persist: bool = True):
+                 persist: bool = False):
         self.spark = spark
         self.params = params or Params()
         self.landing = Landing(spark, landing_root)
@@ -217,3 +217,9 @@ class Warehouse:
     @cached_property
     def feed_fund_metrics(self) -> DataFrame:
         return self.metrics_for(sources=(FEED_SOURCE,))
+
+    @cached_property
+    def monthly_fund_metrics(self) -> DataFrame:
+        """Metrics of every fund (all sources) at every calendar month end of its history."""
+        series = self.nav_series(sources=FUND_SOURCES)
+        return metrics.month_end_metrics(series, self.params, self.benchmark_series)
