@@ -433,3 +433,155 @@ def dq_readiness(spark: SparkSession, root: str) -> DataFrame:
         F.lit("funds_with_full_metrics").alias("check"), F.count(F.lit(1)).cast("long").alias("observed"))
     full = full.withColumn("passed", F.col("observed") > 0)
     return counts.unionByName(bounds).unionByName(full)
+
+
+# ---- loads, keys, copies and checks -------------------------------------
+def _new_store_root(spark: SparkSession, name: str) -> str:
+    """A fresh folder below the shared folder for one run of a loading job."""
+    from fundlake.session import run_dir
+
+    return run_dir(spark, name)
+
+
+def warehouse_refresh(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Full load from landed files into the stored star schema and returns fact.
+
+    Dimensions, then facts, then all thirteen metrics are merged into the
+    versioned tables below ``store_root`` (a fresh folder by default).
+    Returns the row count of every stored table.  Loading the same files
+    again changes nothing.
+    """
+    from fundlake.plans.loads import StarStore
+
+    store = StarStore(spark, store_root or _new_store_root(spark, "refresh"))
+    return store.load(_wh(spark, root))
+
+
+def returns_column_upsert(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Build the returns fact the way the four metric jobs do: each merges only its own columns.
+
+    Starting from an empty table, the return, risk, market and risk-adjusted
+    groups are merged in turn by (scheme_code, as_of); the stored table then
+    holds every metric.  Returns the stored table.
+    """
+    from fundlake.config import MARKET_COLUMNS, RETURN_COLUMNS, RISK_ADJUSTED_COLUMNS, RISK_COLUMNS
+    from fundlake.operators.merge import TableStore
+    from fundlake.plans.loads import returns_upsert
+
+    # One computation of the metrics feeds all four merges.
+    shared_dir(spark)
+    metrics = _wh(spark, root).fund_metrics.checkpoint()
+    store = TableStore(spark, f"{store_root or _new_store_root(spark, 'returns')}/fact_returns")
+    out = None
+    for group in (RETURN_COLUMNS, RISK_COLUMNS, MARKET_COLUMNS, RISK_ADJUSTED_COLUMNS):
+        out = returns_upsert(store, metrics, group)
+    return out
+
+
+def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Stable surrogate keys over two loads of the fund and investor dimensions.
+
+    The first load numbers the scheme codes of the landed history and the
+    investors of transactions landed before the last batch month; the second
+    load sees every scheme, ticker and investor.  Keys of the first load are
+    kept, and new natural keys are numbered above the stored maximum (funds
+    in code order, investors in parallel hash buckets).  Returns
+    ``(dimension, natural_key, surrogate_key, assigned_in_load)``.
+    """
+    from fundlake.operators.keys import assign_keys
+
+    w = _wh(spark, root)
+    history_codes = w.history.select("scheme_code")
+    all_codes = w.dim_fund.select("scheme_code")
+    funds1 = assign_keys(history_codes, "scheme_code", "fund_key", None, "ordered")
+    funds2 = assign_keys(all_codes, "scheme_code", "fund_key", funds1, "ordered")
+    txn = w.clean_transactions
+    last_month = txn.agg(F.trunc(F.max("batch_date"), "month")).scalar()
+    early = txn.where(F.col("batch_date") < last_month).select("investor_id")
+    inv1 = assign_keys(early, "investor_id", "investor_key", None, "bucketed", w.params.key_buckets)
+    inv2 = assign_keys(txn.select("investor_id"), "investor_id", "investor_key", inv1, "bucketed",
+                       w.params.key_buckets)
+
+    def tag(second, first, dim, nat, key):
+        marked = second.join(first.select(nat, F.lit(1).alias("__first")), nat, "left")
+        return marked.select(F.lit(dim).alias("dimension"), F.col(nat).alias("natural_key"),
+                             F.col(key).cast("long").alias("surrogate_key"),
+                             F.coalesce("__first", F.lit(2)).alias("assigned_in_load"))
+
+    return tag(funds2, funds1, "dim_fund", "scheme_code", "fund_key").unionByName(
+        tag(inv2, inv1, "dim_investor", "investor_id", "investor_key"))
+
+
+def bulk_copy(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Copy landed transactions into a typed warehouse table in two steps.
+
+    First every batch landed before the last batch month is appended; then
+    the rows of the last batch month are deleted (pre-copy predicate) and
+    that month is copied again, as a rerun of a day's copy would.  Values are
+    cast to the processed transaction schema.  Returns one report row per
+    step: rows copied and rows in the table afterwards.
+    """
+    from pyspark.sql.types import StructType
+
+    from fundlake.sources.jdbc import bulk_copy as copy
+
+    schema = StructType.fromDDL(
+        "investor_id string, scheme_code string, transaction_date timestamp, amount double, "
+        "transaction_type string, units double, nav_at_transaction double, batch_date date")
+    w = _wh(spark, root)
+    typed = w.clean_transactions
+    last_month = w.raw("fund_txns").agg(F.trunc(F.max("batch_date"), "month")).first()[0]
+    path = target or f"{_new_store_root(spark, 'copy')}/transactions"
+    first = copy(spark, typed.where(F.col("batch_date") < last_month), path, schema)
+    again = copy(spark, typed.where(F.col("batch_date") >= last_month), path, schema,
+                 pre_copy=f"batch_date >= DATE'{last_month:%Y-%m-%d}'")
+    return (first.select(F.lit("initial").alias("step"), "*")
+            .unionByName(again.select(F.lit("rerun_last_month").alias("step"), "*")))
+
+
+def jdbc_scan(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Read a database query's result in parallel ranges of a numeric column.
+
+    The NAV fact is written to the database table ``FACT_NAV`` and read back
+    with a query split into eight ranges of ``date_key``.  Without ``url``
+    an in-memory embedded database of this Spark process is used (no
+    server, nothing leaves the process), which only local mode can share
+    between tasks; on a cluster pass the warehouse database's URL.
+    """
+    from fundlake.sources.jdbc import jdbc_scan as scan
+
+    w = _wh(spark, root)
+    nav = w.fact_nav.select("scheme_code", "date_key", F.col("nav").cast("double").alias("nav"), "source")
+    if url is None:
+        url = f"jdbc:derby:memory:fundlake{abs(hash(root)) % 10**8};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby") else {}
+    (nav.write.mode("overwrite")
+     .option("createTableColumnTypes", "scheme_code VARCHAR(64), source VARCHAR(32)")
+     .jdbc(url, "FACT_NAV", properties=props))
+    bounds = nav.agg(F.min("date_key"), F.max("date_key")).first()
+    lo, hi = (bounds[0] or 0), (bounds[1] or 0)
+    # Spark creates the columns with quoted lower-case names.
+    query = 'SELECT "scheme_code", "date_key", "nav", "source" FROM FACT_NAV WHERE "nav" > 0'
+    return scan(spark, url, query, '"date_key"', lo, hi + 1, 8, props)
+
+
+def _tables(w: Warehouse) -> dict[str, DataFrame]:
+    return {"dim_date": w.dim_date, "dim_amc": w.dim_amc, "dim_category": w.dim_category,
+            "dim_fund": w.dim_fund, "dim_investor": w.dim_investor, "fact_nav": w.fact_nav,
+            "fact_transactions": w.fact_transactions, "fact_sip": w.fact_sip,
+            "fact_returns": w.fund_metrics}
+
+
+def dq_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of every not-null, unique, allowed-value and foreign-key rule of the warehouse."""
+    from fundlake.operators.checks import constraint_violations
+
+    return constraint_violations(_tables(_wh(spark, root)))
+
+
+def dq_metric_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Metric range warnings (never failures) for the fund metrics and the feed-scheme metrics."""
+    from fundlake.operators.checks import metric_bounds
+
+    w = _wh(spark, root)
+    return metric_bounds(spark, w.fund_metrics.unionByName(w.feed_fund_metrics))

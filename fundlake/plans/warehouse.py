@@ -55,6 +55,16 @@ class Warehouse:
             df.unpersist()
         self._kept.clear()
 
+    def use_layer(self, name: str, df: DataFrame) -> None:
+        """Replace one layer (e.g. by its published table); layers built later read it."""
+        self.__dict__[name] = df
+        for later in ("fact_nav", "_fact_nav_pair", "rejected_nav", "txn_candidates",
+                      "fact_transactions_wide", "fact_transactions", "rejected_transactions", "fact_sip",
+                      "daily_returns", "benchmark_align", "benchmark_series", "fund_metrics",
+                      "feed_fund_metrics", "monthly_fund_metrics"):
+            if later != name and later in self.__dict__ and name in ("dim_fund", "fact_nav_wide"):
+                del self.__dict__[later]
+
     def with_params(self, **changes) -> "Warehouse":
         return Warehouse(self.spark, self.landing.root, self.params.with_(**changes), self.persist)
 
