@@ -24,10 +24,15 @@ CATEGORY_SHORT = r"^(.+?)\((.+?)\)\s*$"
 MISSING_ISIN = ("-", "nan", "")
 
 
+# White space stripped at both ends of text fields: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove white space (including carriage returns) at both ends."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def _first_keyword(name: Column, keywords) -> Column:

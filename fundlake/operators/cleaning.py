@@ -115,10 +115,16 @@ def clean_feed(parsed: DataFrame, z_threshold: float = 5.0) -> DataFrame:
 
 
 def parse_txn_date(c: Column) -> Column:
-    """Timestamp from 'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss'; impossible dates give null."""
+    """Timestamp from 'yyyy-MM-dd' or 'yyyy-MM-dd HH:mm:ss'; impossible dates give null.
+
+    The text's shape picks the one format to try, so no row pays for a
+    failed parse attempt.
+    """
     text = strip_ws(c)
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in TXN_DATE_FORMATS]
-    return F.coalesce(*parsed)
+    with_time, date_only = TXN_DATE_FORMATS
+    return (F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+                   F.try_to_timestamp(text, F.lit(with_time)))
+            .when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(text, F.lit(date_only))))
 
 
 def parse_amount(c: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.config import FEED_SOURCE, FUND_SOURCES, Params
+from fundlake.session import run_dir
 from fundlake.operators import cleaning, dimensions, facts, joins, metrics
 from fundlake.sources.feed import latest_feed_lines, parse_feed
 from fundlake.sources.history import merge_history
@@ -26,34 +27,29 @@ class Warehouse:
     """All layers of the fund warehouse over one landing folder."""
 
     def __init__(self, spark: SparkSession, landing_root: str, params: Params | None = None,
-                 persist: bool = False):
+                 materialize: bool = True):
         self.spark = spark
         self.params = params or Params()
         self.landing = Landing(spark, landing_root)
-        self.persist = persist
-        self._kept: list[DataFrame] = []
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a layer that several branches of one plan read.
-
-        Only layers bounded by the market's size are kept: the fund
-        dimension (one row per scheme) and the NAV fact (one row per scheme
-        and trading day).  They spill to disk under memory pressure and are
-        recomputed from lineage if an executor is lost.
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Materialize a layer that several branches of later plans read.
+
+        The layer is computed once and written as Parquet to a fresh folder
+        below the shared folder (``spark.checkpoint.dir``); every plan built on
+        it reads those files (with their statistics, column pruning and
+        filter pushdown) instead of re-deriving the layer from the landed
+        sources, and a lost executor does not force a recomputation.  Only
+        layers with a high fan-out that are bounded by the market's size or
+        already reduced are kept: parsed feed rows, the fund dimension, the
+        NAV fact (scheme x trading day), the transaction fact and the metrics.
         """
-        if not self.persist:
+        if not self.materialize:
             return df
-        from pyspark import StorageLevel
-
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(df)
-        return df
-
-    def release(self) -> None:
-        """Drop the persisted layers of this warehouse."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
+        path = run_dir(self.spark, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def use_layer(self, name: str, df: DataFrame) -> None:
         """Replace one layer (e.g. by its published table); layers built later read it."""
@@ -66,7 +62,7 @@ class Warehouse:
                 del self.__dict__[later]
 
     def with_params(self, **changes) -> "Warehouse":
-        return Warehouse(self.spark, self.landing.root, self.params.with_(**changes), self.persist)
+        return Warehouse(self.spark, self.landing.root, self.params.with_(**changes), self.materialize)
 
     # ---- landed sources -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -79,7 +75,8 @@ class Warehouse:
     @cached_property
     def feed_rows_dated(self) -> DataFrame:
         """Parsed feed rows with their feed date (for snapshots)."""
-        return parse_feed(self.feed_lines, self.params.feed_block_lines, keep_feed_date=True)
+        return self._keep(parse_feed(self.feed_lines, self.params.feed_block_lines, keep_feed_date=True),
+                          "feed-rows")
 
     @cached_property
     def feed_rows(self) -> DataFrame:
@@ -147,7 +144,7 @@ class Warehouse:
 
     @cached_property
     def dim_fund(self) -> DataFrame:
-        return self._keep(dimensions.dim_fund(self.feed_rows, self.history, self.tickers))
+        return self._keep(dimensions.dim_fund(self.feed_rows, self.history, self.tickers), "dim-fund")
 
     @cached_property
     def dim_investor(self) -> DataFrame:
@@ -166,7 +163,7 @@ class Warehouse:
     @cached_property
     def fact_nav_wide(self) -> DataFrame:
         """NAV facts with the trade date kept beside the integer date key."""
-        return self._keep(self._fact_nav_pair[0])
+        return self._keep(self._fact_nav_pair[0], "fact-nav")
 
     @cached_property
     def fact_nav(self) -> DataFrame:
@@ -182,7 +179,7 @@ class Warehouse:
 
     @cached_property
     def fact_transactions_wide(self) -> DataFrame:
-        return facts.fact_transactions(self.txn_candidates)
+        return self._keep(facts.fact_transactions(self.txn_candidates), "fact-transactions")
 
     @cached_property
     def fact_transactions(self) -> DataFrame:
@@ -222,11 +219,11 @@ class Warehouse:
 
     @cached_property
     def fund_metrics(self) -> DataFrame:
-        return self.metrics_for()
+        return self._keep(self.metrics_for(), "fund-metrics")
 
     @cached_property
     def feed_fund_metrics(self) -> DataFrame:
-        return self.metrics_for(sources=(FEED_SOURCE,))
+        return self._keep(self.metrics_for(sources=(FEED_SOURCE,)), "feed-fund-metrics")
 
     @cached_property
     def monthly_fund_metrics(self) -> DataFrame:
