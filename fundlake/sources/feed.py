@@ -47,9 +47,11 @@ def _forward_fill(df: DataFrame, block_lines: int) -> DataFrame:
 
     Lines are shuffled once by (file, block).  The running fill inside a
     block and the block's last declaration are computed on that same
-    partitioning; only the tiny per-block summary is re-shuffled to carry
-    declarations across blocks, and it is broadcast back (one row per
-    block of ``block_lines`` lines).
+    partitioning; only the per-block summary (one row per block of
+    ``block_lines`` lines) is re-shuffled to carry declarations across
+    blocks.  It is joined back on (file, block), the partitioning the lines
+    already have, so only the summary side moves; it is not force-broadcast
+    because its size grows with the number of files.
     """
     df = df.withColumn("block", F.floor(F.col("line_no") / F.lit(block_lines)))
     within = (Window.partitionBy("file_name", "block").orderBy("line_no")
@@ -68,7 +70,7 @@ def _forward_fill(df: DataFrame, block_lines: int) -> DataFrame:
         F.last("b_cat", ignorenulls=True).over(before).alias("carry_cat"),
         F.last("b_house", ignorenulls=True).over(before).alias("carry_house"),
     )
-    out = filled.where("is_data").join(F.broadcast(carry), ["file_name", "block"], "left")
+    out = filled.where("is_data").join(carry, ["file_name", "block"], "left")
     return out.select(
         "*",
         F.coalesce("w_cat", "carry_cat", F.lit("")).alias("scheme_type"),
