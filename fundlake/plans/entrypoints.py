@@ -130,7 +130,16 @@ def source_profile(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- dimensions and facts ------------------------------------------------
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).dim_date
+    """Calendar dimension, with ``is_trading_day`` marking the dates that have a NAV fact.
+
+    The NAV dates are one row per calendar day at most, so the flag is a
+    join of two calendar-bounded tables.
+    """
+    w = _wh(spark, root)
+    days = w.fact_nav_wide.select(F.col("date").alias("full_date")).distinct().withColumn("__t", F.lit(True))
+    return (w.dim_date.join(days, "full_date", "left")
+            .withColumn("is_trading_day", F.coalesce("__t", F.lit(False))).drop("__t")
+            .select(*w.dim_date.columns, "is_trading_day"))
 
 
 def dim_amc(spark: SparkSession, root: str) -> DataFrame:
@@ -585,3 +594,168 @@ def dq_metric_bounds(spark: SparkSession, root: str) -> DataFrame:
 
     w = _wh(spark, root)
     return metric_bounds(spark, w.fund_metrics.unionByName(w.feed_fund_metrics))
+
+
+# ---- operator-level jobs ---------------------------------------------------
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Newest partition of the parsed-feed snapshot store.
+
+    The parsed feed is published partitioned by feed date (a rerun of a
+    date replaces it); reading the newest one prunes every other partition
+    at the scan.
+    """
+    from fundlake.sources.snapshots import latest_snapshot as newest
+
+    w = _wh(spark, root)
+    path = f"{warehouse_dir(spark, root)}/raw/feed"
+    write_snapshot(w.feed_rows_dated, path, partition_col="feed_date")
+    return newest(spark, path, "feed_date").select(*FEED_CONTRACT_COLUMNS)
+
+
+def file_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Landed transactions read by file suffix (Parquet, else CSV with a header) and typed."""
+    from fundlake.operators.cleaning import clean_transactions as clean
+    from fundlake.sources.snapshots import read_file
+
+    return clean(read_file(spark, f"{root.rstrip('/')}/fund_txns.parquet"))
+
+
+def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleaned transactions as today's snapshot twice; the rerun replaces, never appends."""
+    w = _wh(spark, root)
+    path = f"{warehouse_dir(spark, root)}/processed/transactions-rerun"
+    _snapshot_roundtrip(w.clean_transactions, path)
+    return _snapshot_roundtrip(w.clean_transactions, path)
+
+
+def local_trade_date(spark: SparkSession, root: str) -> DataFrame:
+    """Ingested quotes with the quote instant replaced by its calendar date in the local zone."""
+    from fundlake.operators.cleaning import local_trade_date as to_local
+
+    w = _wh(spark, root)
+    return to_local(w.quotes, "date", w.params.local_tz)
+
+
+def drop_trailing_null(spark: SparkSession, root: str) -> DataFrame:
+    """Local-date quotes without each ticker's unsettled last row (null close)."""
+    return _wh(spark, root).quotes_trimmed
+
+
+def flag_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed quotes with the per-ticker z-score outlier flag on close."""
+    from fundlake.operators.cleaning import flag_outliers as flag
+
+    w = _wh(spark, root)
+    return flag(w.quotes_trimmed, "close", "ticker", w.params.z_threshold)
+
+
+def canonical_txn_type(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed transaction-type text with its canonical type and row count."""
+    from fundlake.functions.text import txn_type_canonical
+
+    raw = _wh(spark, root).raw("fund_txns")
+    return raw.groupBy(F.col("transaction_type").alias("raw_type")).agg(
+        F.count(F.lit(1)).alias("rows")).select(
+        "raw_type", txn_type_canonical(F.col("raw_type")).alias("transaction_type"), "rows")
+
+
+def clean_nav(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned quotes and cleaned feed rows together in the unified NAV layout."""
+    w = _wh(spark, root)
+    return w.clean_quotes.unionByName(w.clean_feed)
+
+
+def dq_not_null_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Gate report of each cleaned NAV source: rows, tickers and outliers (fails on a null key)."""
+    w = _wh(spark, root)
+    return quality.cleaned_summary(w.clean_quotes, "quotes").unionByName(
+        quality.cleaned_summary(w.clean_feed, "feed"))
+
+
+def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions with their date, fund and investor surrogate keys, or the first key that is missing.
+
+    Keys are looked up in the order date, fund, investor; ``reject_reason``
+    names the first lookup that failed (null when all resolve).
+    """
+    from fundlake.functions.dates import date_key
+
+    w = _wh(spark, root)
+    t = w.clean_transactions.where(F.col("transaction_type") != "Unknown")
+    dates = w.dim_date.select("date_key", F.lit(True).alias("__d"))
+    funds = w.dim_fund.select("scheme_code", "fund_key")
+    invs = w.dim_investor.select("investor_id", "investor_key")
+    j = (t.withColumn("date_key", date_key(F.to_date("transaction_date")))
+         .join(dates, "date_key", "left").join(funds, "scheme_code", "left").join(invs, "investor_id", "left"))
+    reason = (F.when(F.col("__d").isNull(), F.lit("unmapped_date"))
+              .when(F.col("fund_key").isNull(), F.lit("unmapped_fund"))
+              .when(F.col("investor_key").isNull(), F.lit("unmapped_investor")))
+    return j.select("investor_id", "scheme_code", "transaction_date", "transaction_type", "amount", "batch_date",
+                    F.when(F.col("__d").isNotNull(), F.col("date_key")).alias("date_key"),
+                    "fund_key", "investor_key", reason.alias("reject_reason"))
+
+
+def asof_lookback(spark: SparkSession, root: str) -> DataFrame:
+    """Start NAV of every quoted fund and horizon: the look-back row the trailing returns use.
+
+    ``target`` is the as-of date (the fund's last date) minus N years; the
+    start is the last NAV in [target - 30 days, target], else the first in
+    (target, target + 30 days].  Rows without a start are kept with nulls.
+    """
+    from pyspark.sql import Window
+
+    from fundlake.operators.joins import asof_lookback as lookback
+
+    w = _wh(spark, root)
+    p = w.params
+    s = w.nav_series().withColumn("as_of", F.max("date").over(Window.partitionBy("scheme_code")))
+    years = F.explode(F.array(*[F.lit(y) for y, _ in p.history_gates])).alias("years")
+    s = s.select("scheme_code", "date", "nav", "as_of", years)
+    s = s.withColumn("target", F.add_months("as_of", -12 * F.col("years")))
+    tol = p.lookback_tolerance_days
+    near = (F.col("date") >= F.date_sub("target", tol)) & (F.col("date") <= F.date_add("target", tol))
+    agg = s.groupBy("scheme_code", "as_of", "years", "target").agg(
+        lookback(F.col("nav"), F.col("date"), F.col("target"), tol).alias("start_nav"),
+        F.coalesce(F.max(F.when(near & (F.col("date") <= F.col("target")), F.col("date"))),
+                   F.min(F.when(near & (F.col("date") > F.col("target")), F.col("date")))).alias("start_date"))
+    return agg.select("scheme_code", "as_of", F.col("years").cast("int").alias("years"), "target",
+                      "start_date", "start_nav")
+
+
+def asof_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each fund's latest NAV on or before the last NAV-fact date, however old."""
+    w = _wh(spark, root)
+    as_of = views.default_as_of(w.fact_nav_wide, None)
+    latest = views.latest_nav_price(w.fact_nav_wide, as_of)
+    dates = w.fact_nav_wide.where(F.col("date") <= as_of).groupBy("scheme_code").agg(
+        F.max("date").alias("nav_date"))
+    return latest.join(dates, "scheme_code").select("scheme_code", "nav_date", "nav_price")
+
+
+def txn_hash(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleaned transaction of a known type with its content hash (repeats keep equal hashes)."""
+    from fundlake.functions.money import txn_hash as content_hash
+
+    t = _wh(spark, root).clean_transactions.where(F.col("transaction_type") != "Unknown")
+    return t.select("investor_id", "scheme_code", "transaction_date", "amount", "transaction_type", "batch_date",
+                    content_hash(F.col("investor_id"), F.col("scheme_code"), F.col("transaction_date"),
+                                 F.col("amount"), F.col("transaction_type")).alias("transaction_hash"))
+
+
+def add_column(spark: SparkSession, root: str) -> DataFrame:
+    """Add a missing nullable column to a stored table, idempotently.
+
+    The returns fact is stored without its ``alpha`` column, then the
+    column is added twice; the second addition changes nothing.  Returns
+    the stored table.
+    """
+    from fundlake.config import METRIC_COLUMNS
+    from fundlake.operators.merge import TableStore, add_missing_columns
+
+    w = _wh(spark, root)
+    full = w.fund_metrics.select("scheme_code", "as_of", *METRIC_COLUMNS)
+    store = TableStore(spark, f"{_new_store_root(spark, 'add-column')}/fact_returns")
+    store.publish(full.drop("alpha"))
+    for _ in range(2):
+        store.publish(add_missing_columns(store.read(), full.schema).select(*full.columns))
+    return store.read()
