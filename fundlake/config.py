@@ -56,7 +56,7 @@ class Params:
     # Lines per block in the parallel forward fill of feed files.
     feed_block_lines: int = 4096
     # Hash buckets used to number large dimensions in parallel.
-    key_buckets: int = 64
+    key_buckets: int = 1024
     extra: dict = field(default_factory=dict, compare=False)
 
     def with_(self, **changes) -> "Params":
