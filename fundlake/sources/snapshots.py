@@ -25,10 +25,6 @@ def write_snapshot(df: DataFrame, path: str, snapshot: dt.date | Column | str |
         value = snapshot if isinstance(snapshot, Column) else (
             F.col(snapshot) if isinstance(snapshot, str) else F.lit(snapshot))
         df = df.withColumn(partition_col, value.cast("date"))
-    else:
-        # Rows carry their own date (e.g. one feed file per date): group each
-        # date's rows so a date is written as one file, not one per task.
-        df = df.repartition(partition_col)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
