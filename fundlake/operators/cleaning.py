@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
@@ -36,33 +36,43 @@ def local_trade_date(df: DataFrame, col: str = "date", tz: str = "Asia/Kolkata")
     return df.withColumn(col, F.to_date(F.col(col)))
 
 
-def drop_trailing_null(df: DataFrame, value_col: str = "close", group_col: str = "ticker",
-                       order_col: str = "date") -> DataFrame:
-    """Drop each series' last row when its value is null (one row at most).
+def _with_group_stats(df: DataFrame, group_col: str, aggs: dict[str, Column]) -> DataFrame:
+    """``df`` with per-group aggregates attached as columns.
 
-    A series is bounded by its calendar (one row per trading day), so the
-    per-series window stays small whatever the table size.
+    The aggregates are computed with partial aggregation (so a group holding
+    a large share of the rows is reduced map-side, not gathered into one
+    task) and joined back on the group key, null keys included; the stats
+    side has one row per group and is broadcast by adaptive execution when
+    small enough.
     """
-    last = F.max(order_col).over(Window.partitionBy(group_col))
-    return (df.withColumn("__last", last)
-            .where(~((F.col(order_col) == F.col("__last")) & F.col(value_col).isNull()))
+    stats = df.groupBy(F.col(group_col).alias("__g")).agg(*[c.alias(n) for n, c in aggs.items()])
+    out = df.join(stats, df[group_col].eqNullSafe(stats["__g"]), "left")
+    return out.drop("__g")
+
+
+def drop_trailing_null(df: DataFrame, value_col: str = "close", group_col: str = "ticker",
+                       order_col: str = "date") -> DataFrame:
+    """Drop each series' last row when its value is null (one row at most)."""
+    df = _with_group_stats(df, group_col, {"__last": F.max(order_col)})
+    return (df.where(~((F.col(order_col) == F.col("__last")) & F.col(value_col).isNull()))
             .drop("__last"))
 
 
-def z_scores(df: DataFrame, value_col: str, group_col: str) -> Column:
-    """Per-series z-score with sample deviation; null when undefined or zero."""
-    w = Window.partitionBy(group_col)
+def with_z_score(df: DataFrame, value_col: str, group_col: str, name: str = "z_score") -> DataFrame:
+    """Add the per-series z-score (sample deviation); null when undefined or zero."""
     valid = F.when(F.col(value_col).isNotNull() & ~F.isnan(value_col), F.col(value_col))
-    mean = F.avg(valid).over(w)
-    sd = F.stddev_samp(valid).over(w)
-    return F.try_divide(F.col(value_col) - mean, F.when(sd != 0, sd))
+    df = _with_group_stats(df, group_col, {"__mean": F.avg(valid), "__sd": F.stddev_samp(valid)})
+    z = F.try_divide(F.col(value_col) - F.col("__mean"), F.when(F.col("__sd") != 0, F.col("__sd")))
+    return df.withColumn(name, z).drop("__mean", "__sd")
 
 
 def flag_outliers(df: DataFrame, value_col: str = "nav", group_col: str = "ticker",
                   z_threshold: float = 5.0) -> DataFrame:
     """Add ``is_outlier``: abs(z) above the threshold; false when z is undefined."""
-    z = z_scores(df, value_col, group_col)
-    return df.withColumn("is_outlier", F.coalesce(F.abs(z) > F.lit(z_threshold), F.lit(False)))
+    cols = df.columns
+    scored = with_z_score(df, value_col, group_col, "__z")
+    flag = F.coalesce(F.abs(F.col("__z")) > F.lit(z_threshold), F.lit(False))
+    return scored.select(*cols, flag.alias("is_outlier"))
 
 
 def unify_quotes(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from fundlake.operators.cleaning import z_scores
+from fundlake.operators.cleaning import with_z_score
 
 log = logging.getLogger("fundlake.quality")
 
@@ -129,8 +129,7 @@ def anomalies(df: DataFrame, value_col: str = "close", group_col: str = "ticker"
     if value_col not in df.columns or group_col not in df.columns:
         return df.sparkSession.createDataFrame(
             [], f"{group_col} string, {date_col} date, {value_col} double, z_score double")
-    z = z_scores(df, value_col, group_col)
-    scored = df.select(group_col, date_col, value_col, z.alias("z_score"))
+    scored = with_z_score(df.select(group_col, date_col, value_col), value_col, group_col)
     return scored.where(F.abs("z_score") > z_threshold)
 
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundlake.config import FEED_SOURCE, FUND_SOURCES, Params
 from fundlake.session import run_dir
