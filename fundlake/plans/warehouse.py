@@ -31,6 +31,7 @@ class Warehouse:
         self.params = params or Params()
         self.landing = Landing(spark, landing_root)
         self.materialize = materialize
+        self.written: list[str] = []
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Materialize a layer that several branches of later plans read.
@@ -48,8 +49,18 @@ class Warehouse:
             return df
         path = run_dir(self.spark, name)
         df.write.mode("overwrite").parquet(path)
+        self.written.append(path)
         return self.spark.read.parquet(path)
 
+    def drop_written(self) -> None:
+        """Delete the layer folders this warehouse wrote (call once its results are consumed)."""
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        for path in self.written:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+        self.written.clear()
+
     def use_layer(self, name: str, df: DataFrame) -> None:
         """Replace one layer (e.g. by its published table); layers built later read it."""
         self.__dict__[name] = df

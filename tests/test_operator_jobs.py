@@ -71,3 +71,16 @@ def test_calendar_flags_trading_days(spark, tiny):
     assert cal.count() == 4383
     nav_days = jobs.fact_nav(spark, tiny).select("date_key").distinct().count()
     assert cal.where("is_trading_day").count() == nav_days
+
+
+def test_written_layers_can_be_dropped(spark, tiny):
+    import os
+
+    from fundlake.plans.warehouse import Warehouse
+
+    w = Warehouse(spark, tiny)
+    assert w.fund_metrics.count() > 0
+    written = list(w.written)
+    assert written and all(os.path.isdir(p) for p in written)
+    w.drop_written()
+    assert not any(os.path.exists(p) for p in written)
