@@ -145,3 +145,98 @@ def add_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:
         if f.name not in df.columns:
             df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
     return df
+
+
+class PartitionedStore:
+    """A Parquet table stored as independently versioned partitions.
+
+    Layout: ``<path>/part=<value>/v=00000001/...``.  Each partition keeps
+    its own versions; a version is complete once it holds a ``_SUCCESS``
+    marker, and readers take the newest complete version of every
+    partition.  A merge therefore rewrites only the partitions its incoming
+    rows touch (for a daily load: the current month plus any month a late
+    row falls in), never the whole table.  The partition value is also a
+    data column, so the files are complete on their own.
+
+    Partitions touched by one merge are written by one Spark job into a
+    staging folder and then moved into place one by one; a crash between
+    moves leaves some partitions merged and others not, and rerunning the
+    same (idempotent) merge completes it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition: Column, name: str = "part"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.partition = partition
+        self.name = name
+
+    def _fs(self):
+        jvm = self.spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root.getFileSystem(self.spark._jsc.hadoopConfiguration()), root, jvm
+
+    def _current(self) -> dict[str, tuple[int, str]]:
+        """Newest complete version of every partition: value -> (version, path)."""
+        fs, root, jvm = self._fs()
+        if not fs.exists(root):
+            return {}
+        out = {}
+        prefix = f"{self.name}="
+        for part in fs.listStatus(root):
+            pname = part.getPath().getName()
+            if not (part.isDirectory() and pname.startswith(prefix)):
+                continue
+            best = None
+            for ver in fs.listStatus(part.getPath()):
+                vname = ver.getPath().getName()
+                if ver.isDirectory() and vname.startswith(VERSION_PREFIX) and fs.exists(
+                        jvm.org.apache.hadoop.fs.Path(ver.getPath(), "_SUCCESS")):
+                    n = int(vname[len(VERSION_PREFIX):])
+                    if best is None or n > best[0]:
+                        best = (n, ver.getPath().toString())
+            if best:
+                out[pname[len(prefix):]] = best
+        return out
+
+    def read(self, values: list[str] | None = None) -> DataFrame | None:
+        """The current table, or only the given partitions."""
+        cur = self._current()
+        paths = [p for v, (_, p) in cur.items() if values is None or v in values]
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
+
+    def merge(self, incoming: DataFrame, combine) -> int:
+        """Merge ``incoming`` into the partitions it touches; returns the partitions rewritten.
+
+        ``combine(stored_or_None, incoming)`` returns the new rows of the
+        touched partitions (an upsert or an insert of unseen keys).
+        """
+        incoming = incoming.withColumn("__part", self.partition.cast("string"))
+        # One value per touched partition: bounded by the partitions a load touches.
+        touched = [r[0] for r in incoming.select("__part").distinct().collect()]
+        if not touched:
+            return 0
+        stored = self.read(touched)
+        if stored is not None:
+            stored = stored.withColumn("__part", self.partition.cast("string"))
+        merged = combine(stored, incoming)
+        fs, root, jvm = self._fs()
+        import uuid
+
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        merged.write.partitionBy("__part").parquet(staging)
+        cur = self._current()
+        Path = jvm.org.apache.hadoop.fs.Path
+        for value in touched:
+            src = Path(f"{staging}/__part={value}")
+            if not fs.exists(src):
+                continue
+            nxt = cur.get(value, (0, None))[0] + 1
+            dst_part = Path(f"{self.path}/{self.name}={value}")
+            fs.mkdirs(dst_part)
+            dst = Path(dst_part, f"{VERSION_PREFIX}{nxt:08d}")
+            fs.rename(src, dst)
+            fs.create(Path(dst, "_SUCCESS")).close()
+        fs.delete(Path(staging), True)
+        return len(touched)

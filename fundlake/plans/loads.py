@@ -43,13 +43,31 @@ TABLE_KEYS = {
 FUND_FIXED = ("fund_key", "source", "is_benchmark", "inception_date")
 
 
+# Facts are stored in monthly partitions, so a load rewrites only the months it touches.
+FACT_PARTITIONS = {
+    "fact_nav": F.floor(F.col("date_key") / 100),
+    "fact_transactions": F.date_format("transaction_date", "yyyyMM"),
+    "fact_sip": F.date_format("month_start", "yyyyMM"),
+    "fact_returns": F.date_format("as_of", "yyyyMM"),
+}
+
+
 class StarStore:
-    """The nine warehouse tables below ``root``."""
+    """The nine warehouse tables below ``root``.
+
+    Dimensions (bounded by the market and the investor base) are versioned
+    whole; facts are versioned per month partition.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.stores = {t: merge.TableStore(spark, f"{self.root}/{t}") for t in TABLES}
+        self.stores = {}
+        for t in TABLES:
+            if t in FACT_PARTITIONS:
+                self.stores[t] = merge.PartitionedStore(spark, f"{self.root}/{t}", FACT_PARTITIONS[t], "month")
+            else:
+                self.stores[t] = merge.TableStore(spark, f"{self.root}/{t}")
 
     def read(self, table: str) -> DataFrame | None:
         return self.stores[table].read()
@@ -63,13 +81,20 @@ class StarStore:
         return quality.table_counts(parts)
 
     def _merge_publish(self, table: str, incoming: DataFrame, update_cols=None) -> DataFrame:
-        stored = self.read(table)
+        store = self.stores[table]
         if table == "fact_transactions":
-            new = merge.insert_if_absent(stored, incoming, "transaction_hash")
-            out = new if stored is None else stored.unionByName(new)
+            def combine(stored, rows):
+                # A hash includes the date, so its stored copy is in the same month.
+                new = merge.insert_if_absent(stored, rows, "transaction_hash")
+                return new if stored is None else stored.unionByName(new)
+        else:
+            def combine(stored, rows):
+                return merge.upsert(stored, rows, TABLE_KEYS[table], update_cols)
+        if isinstance(store, merge.PartitionedStore):
+            cols = incoming.columns
+            store.merge(incoming, lambda st, rows: combine(st, rows).select(*cols, "__part"))
         else:
-            out = merge.upsert(stored, incoming, TABLE_KEYS[table], update_cols)
-        self.stores[table].publish(out)
+            store.publish(combine(store.read(), incoming))
         return self.read(table)
 
     def load(self, w: Warehouse, metrics: bool = True) -> DataFrame:

@@ -84,3 +84,19 @@ def test_written_layers_can_be_dropped(spark, tiny):
     assert written and all(os.path.isdir(p) for p in written)
     w.drop_written()
     assert not any(os.path.exists(p) for p in written)
+
+
+def test_second_load_changes_nothing(spark, tiny):
+    from fundlake.plans.loads import StarStore
+    from fundlake.plans.warehouse import Warehouse
+    from fundlake.session import run_dir
+
+    store = StarStore(spark, run_dir(spark, "twice"))
+    first = {r["table_name"]: r["row_count"] for r in store.load(Warehouse(spark, tiny)).collect()}
+    keys = store.read("dim_fund").select("scheme_code", "fund_key")
+    nav = store.read("fact_nav")
+    second = {r["table_name"]: r["row_count"] for r in store.load(Warehouse(spark, tiny)).collect()}
+    assert first == second
+    assert first["fact_nav"] == jobs.fact_nav(spark, tiny).count()
+    assert _same(store.read("dim_fund").select("scheme_code", "fund_key"), keys)
+    assert _same(store.read("fact_nav"), nav)
