@@ -43,13 +43,14 @@ TABLE_KEYS = {
 FUND_FIXED = ("fund_key", "source", "is_benchmark", "inception_date")
 
 
-# Facts are stored in monthly partitions, so a load rewrites only the months it touches.
-FACT_PARTITIONS = {
-    "fact_nav": F.floor(F.col("date_key") / 100),
-    "fact_transactions": F.date_format("transaction_date", "yyyyMM"),
-    "fact_sip": F.date_format("month_start", "yyyyMM"),
-    "fact_returns": F.date_format("as_of", "yyyyMM"),
-}
+def fact_partitions() -> dict:
+    """Month partition of each fact, so a load rewrites only the months it touches."""
+    return {
+        "fact_nav": F.floor(F.col("date_key") / 100),
+        "fact_transactions": F.date_format("transaction_date", "yyyyMM"),
+        "fact_sip": F.date_format("month_start", "yyyyMM"),
+        "fact_returns": F.date_format("as_of", "yyyyMM"),
+    }
 
 
 class StarStore:
@@ -63,9 +64,10 @@ class StarStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.stores = {}
+        parts = fact_partitions()
         for t in TABLES:
-            if t in FACT_PARTITIONS:
-                self.stores[t] = merge.PartitionedStore(spark, f"{self.root}/{t}", FACT_PARTITIONS[t], "month")
+            if t in parts:
+                self.stores[t] = merge.PartitionedStore(spark, f"{self.root}/{t}", parts[t], "month")
             else:
                 self.stores[t] = merge.TableStore(spark, f"{self.root}/{t}")
 

@@ -1,15 +1,19 @@
 """Streaming insert of landed transactions by content hash.
 
 Landed transaction files are read as a file stream.  Each micro-batch is
-typed, checked and hashed exactly as the batch transaction load does; rows
-failing a rule are quarantined with their reason, and rows whose hash is
-already in the log (from an earlier batch) or repeated within the batch are
-quarantined as duplicates.  The remaining rows, one per hash, are written to
-the batch's own folder of the transaction log.  The fact table is the log
-with one row per hash, its earliest landing winning, so:
-
-* rows already loaded are never changed by a later batch;
-* a replayed batch rewrites its own folders and is never applied twice;
+typed, checked and hashed exactly as the batch transaction load does.  Rows
+failing a rule go to the batch's folder of the quarantine with their
+reason; every valid row goes to the batch's folder of the transaction log.
+Nothing in a batch reads earlier batches, so a batch costs only its own
+rows however long the log grows.
+
+The fact table is the log reduced to one row per hash, the earliest landed
+row winning; the rows it leaves out are the duplicates.  So:
+
+* rows already loaded are never changed by a later batch (a later batch
+  has later landing dates);
+* a replayed batch rewrites its own folders and is never applied twice,
+  and the checkpoint makes a restart resume after the last committed batch;
 * a row landing over a year late is still loaded.
 """
 
@@ -23,46 +27,53 @@ from fundlake.operators import facts
 
 FACT_COLUMNS = ("transaction_hash", "investor_id", "scheme_code", "transaction_date", "transaction_type",
                 "amount", "first_batch_date")
+RAW_COLUMNS = ("raw_investor_id", "raw_scheme_code", "raw_transaction_date", "raw_amount",
+               "raw_transaction_type")
 
 
-def split_batch(batch: DataFrame, dim_fund: DataFrame, calendar, loaded_hashes: DataFrame | None):
-    """(new fact rows, rejected rows) of one micro-batch."""
+def split_batch(batch: DataFrame, dim_fund: DataFrame, calendar):
+    """(valid rows with their hash, rule-rejected rows) of one micro-batch."""
     cand = facts.transaction_candidates(batch, dim_fund, calendar)
-    if loaded_hashes is not None:
-        seen = loaded_hashes.select("transaction_hash", F.lit(True).alias("__seen"))
-        cand = cand.join(seen, "transaction_hash", "left").withColumn(
-            "reason", F.when(F.col("reason").isNull() & F.col("__seen"), F.lit("duplicate"))
-            .otherwise(F.col("reason"))).drop("__seen")
-    new = facts.first_per_hash(cand.where(F.col("reason").isNull()))
-    rejected = facts.rejected_transactions(cand)
-    return new, rejected
+    valid = cand.where(F.col("reason").isNull()).select(
+        "transaction_hash", "batch_date", "__rid", "investor_id", "scheme_code", "transaction_date",
+        "transaction_type", "amount", "units", "nav_at_transaction", *RAW_COLUMNS)
+    rejected = facts.rejected_transactions(cand.where(F.col("reason").isNotNull()))
+    return valid, rejected
+
+
+def _log(spark: SparkSession, log_dir: str) -> DataFrame:
+    # The batch id joins the tie-break, so "first" is stable across re-reads.
+    return spark.read.parquet(log_dir).withColumn("__rid", F.struct("batch", "__rid"))
 
 
 def current_transactions(spark: SparkSession, log_dir: str) -> DataFrame:
     """One fact row per hash; the earliest landed row wins."""
-    log = spark.read.parquet(log_dir).drop("batch")
-    payload = F.struct("first_batch_date", *FACT_COLUMNS[1:6])
-    best = log.groupBy("transaction_hash").agg(F.min(payload).alias("p"))
-    return best.select("transaction_hash", *[F.col(f"p.{c}").alias(c) for c in FACT_COLUMNS[1:]])
+    first = facts.first_per_hash(_log(spark, log_dir))
+    return first.select(*FACT_COLUMNS)
+
+
+def duplicate_rows(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Valid landed rows that lost to an earlier row with the same hash, as quarantine rows."""
+    log = _log(spark, log_dir)
+    kept = log.groupBy("transaction_hash").agg(F.min(F.struct("batch_date", "__rid")).alias("__kept"))
+    dups = log.join(kept, "transaction_hash").where(F.struct("batch_date", "__rid") != F.col("__kept"))
+    return dups.select(
+        F.col("raw_investor_id").alias("investor_id"), F.col("raw_scheme_code").alias("scheme_code"),
+        F.col("raw_transaction_date").alias("transaction_date"), F.col("raw_amount").alias("amount"),
+        F.col("raw_transaction_type").alias("transaction_type"), "batch_date",
+        F.lit("duplicate").alias("reason"))
 
 
 def run_transaction_stream(spark: SparkSession, landing_dir: str, schema: StructType, dim_fund: DataFrame,
                            calendar, log_dir: str, reject_dir: str, checkpoint_dir: str,
                            files_per_trigger: int = 8) -> DataFrame:
     """Process every transaction file landed so far (``availableNow``); return the fact rows."""
-    fs_root = spark._jvm.org.apache.hadoop.fs.Path(log_dir)
-    fs = fs_root.getFileSystem(spark._jsc.hadoopConfiguration())
-
     def apply(batch: DataFrame, batch_id: int) -> None:
         name = f"batch={batch_id:010d}"
-        loaded = None
-        if fs.exists(fs_root):
-            prior = spark.read.parquet(log_dir)
-            loaded = prior.where(F.col("batch") != F.lit(batch_id)).select("transaction_hash")
-        new, rejected = split_batch(batch, dim_fund, calendar, loaded)
-        # Rejects first: a replay after a crash rewrites both folders.
+        valid, rejected = split_batch(batch, dim_fund, calendar)
+        # Both folders are rewritten whole when a batch is replayed after a crash.
         rejected.write.mode("overwrite").parquet(f"{reject_dir}/{name}")
-        new.write.mode("overwrite").parquet(f"{log_dir}/{name}")
+        valid.write.mode("overwrite").parquet(f"{log_dir}/{name}")
 
     query = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
              .parquet(landing_dir)
