@@ -23,7 +23,7 @@ from fundlake.sources.snapshots import write_snapshot
 
 log = logging.getLogger("fundlake.jobs")
 
-FEED_CONTRACT_COLUMNS = ("file_name", "line_no", "scheme_code", "isin_div_payout", "isin_div_reinvestment",
+FEED_ROW_COLUMNS = ("file_name", "line_no", "scheme_code", "isin_div_payout", "isin_div_reinvestment",
                          "scheme_name", "nav", "date", "amc", "scheme_type")
 FUND_DIM_COLUMNS = ("fund_key", "scheme_code", "fund_name", "base_fund_name", "plan_type", "option_type",
                     "amc_name", "sub_category", "isin_growth", "isin_idcw", "source", "is_benchmark",
@@ -63,7 +63,7 @@ def nav_feed_parse(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     path = f"{warehouse_dir(spark, root)}/raw/feed"
     back = _snapshot_roundtrip(w.feed_rows_dated, path, partition_col="feed_date")
-    return back.select(*FEED_CONTRACT_COLUMNS)
+    return back.select(*FEED_ROW_COLUMNS)
 
 
 def feed_source_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +73,7 @@ def feed_source_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_feed_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Parsed rows of the newest feed file(s) only."""
-    cols = [c for c in FEED_CONTRACT_COLUMNS if not c.startswith("isin")]
+    cols = [c for c in FEED_ROW_COLUMNS if not c.startswith("isin")]
     return _wh(spark, root).latest_feed_rows.select(*cols)
 
 
@@ -609,7 +609,7 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     path = f"{warehouse_dir(spark, root)}/raw/feed"
     write_snapshot(w.feed_rows_dated, path, partition_col="feed_date")
-    return newest(spark, path, "feed_date").select(*FEED_CONTRACT_COLUMNS)
+    return newest(spark, path, "feed_date").select(*FEED_ROW_COLUMNS)
 
 
 def file_scan(spark: SparkSession, root: str) -> DataFrame:
