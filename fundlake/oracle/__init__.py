@@ -15,7 +15,7 @@ from pathlib import Path
 PACKAGE_ROOT = Path(__file__).resolve().parent.parent
 
 
-def _sql_files() -> dict[str, str]:
+def sql_files() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(PACKAGE_ROOT.rglob("*.sql"))}
 
 
@@ -46,5 +46,5 @@ def compose(name: str, files: dict[str, str]) -> str:
 
 def oracle_queries() -> dict[str, str]:
     """Composed DuckDB statement per job name."""
-    files = _sql_files()
+    files = sql_files()
     return {name: compose(name, files) for name in files}
