@@ -127,10 +127,11 @@ def fit(texts: list[bytes], toxic: list[int], steps: int = STEPS, rate: float =
         p = 1 / (1 + np.exp(-z))
         slope = np.append(np.bincount(word, (pull[doc] * p)[sentence], len(w)), (pull * leaked).sum()) / len(y)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        move = rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+        # No step exceeds the rate by much, however flat the loss has become.
+        scale = rate / (np.sqrt(square / (1 - 0.99**step)) + sparsity)
+        move = scale * mean / (1 - 0.9**step)
         bias -= move[-1]
-        w = w - move[:-1]
-        w = np.maximum(w - rate * sparsity / (np.sqrt(square[:-1] / (1 - 0.99**step)) + 1e-6), 0.0)
+        w = np.maximum(w - move[:-1] - scale[:-1] * sparsity, 0.0)
     kept = {x: float(v) for x, v in zip(words, w, strict=True) if v > 0}
     return SentenceModel(kept, float(1 / (1 + np.exp(-bias))), quiet)
 

@@ -23,9 +23,13 @@ def slow_fingerprint(text: str) -> int:
 
 def roots(nodes, links) -> dict:
     root = {n: n for n in nodes}
-    for _ in nodes:
+    changed = True
+    while changed:
+        changed = False
         for a, b in links:
-            root[a] = root[b] = min(root[a], root[b])
+            if root[a] != root[b]:
+                root[a] = root[b] = min(root[a], root[b])
+                changed = True
     return root
 
 
@@ -46,9 +50,8 @@ def test_links_connect_all_near_codes(spark, group):
     codes = codes_near(25, 12)
     near = [(a, b) for a, b in combinations(codes, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= 4]
     links = fingerprint_links(spark.createDataFrame([(c,) for c in codes], "code long"), group=group)
-    assert {tuple(sorted(r)) for r in links.collect()} <= {*near, *((b, a) for a, b in near)} | {
-        (a, b) for a, b in combinations(codes, 2) if roots(codes, near)[a] == roots(codes, near)[b]}
     want = roots(codes, near)
+    assert all(want[r.a] == want[r.b] for r in links.collect())
     got = {r.vertex: r.component for r in connected_components(links).collect()}
     assert {c: got.get(c, c) for c in codes} == want
 
@@ -69,10 +72,9 @@ def test_groups_of_odd_documents(odd_docs, no_docs, monkeypatch):
     for i, r in enumerate(rows):
         if r.doc_id is not None:
             least[root[i]] = min(r.doc_id, least.get(root[i], r.doc_id))
-    got = sorted(simhash_groups(odd_docs).select("doc_id", "fingerprint", "component_id").collect(), key=str)
+    got = [tuple(r) for r in simhash_groups(odd_docs).select("doc_id", "fingerprint", "component_id").collect()]
     signed = lambda c: c - 2**64 if c >> 63 else c
-    assert [tuple(r) for r in got] == sorted(((r.doc_id, signed(code[i]), least.get(root[i])) for i, r in enumerate(rows)),
-                                             key=lambda r: str(type(got[0])(*r)) if False else "Row(doc_id=%r, fingerprint=%r, component_id=%r)" % r)
+    assert sorted(got, key=str) == sorted(((r.doc_id, signed(code[i]), least.get(root[i])) for i, r in enumerate(rows)), key=str)
     kept = one_of_each_group(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == len(set(root.values()))
     assert simhash_groups(no_docs).count() == one_of_each_group(no_docs).count() == 0

@@ -33,7 +33,7 @@ def test_quality_counts_and_bands(odd_docs, no_docs, spark):
     assert compression_bands(no_docs).count() == 0
     pick = random.Random(1)
     # Made-up texts: plain words, random letters and digits, and one sentence with a changing number.
-    prose = " ".join(pick.choices([f"{a}{b}ing" for a in "bcdfghjk" for b in ("all", "ear", "ook", "urn", "end")] + ["the", "of", "and"], k=900))
+    prose = " ".join(pick.choices(["".join(pick.choices("aeionrstlmd", k=pick.randint(2, 9))) for _ in range(500)], k=900))
     noise = " ".join("".join(pick.choices([chr(c) for c in range(0x4E00, 0x9000)], k=9)) for _ in range(600))
     loop = " ".join(f"buy the best thing number {i} right now" for i in range(900))
     texts = spark.createDataFrame([(1, prose), (2, noise), (3, loop)], "doc_id long, text string")
