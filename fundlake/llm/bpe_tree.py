@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,8 @@ class Encoder:
 
     def __init__(self, definition: str, window: int = WINDOW_CHARS):
         self.tokenizer, self.window = loaded(definition), window
-        self.pieces = Pieces(self.tokenizer, "<i4")
+        # In this vocabulary a token that begins with a blank begins with the letter G with a dot above.
+        self.pieces = Pieces(self.tokenizer, "<i4", lambda piece: piece[0] == " " and len(piece) > 1, "", "\u0120", begins=True)
         added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.special = [re.escape(x) for x in added.values()]
         self.find_special = re.compile("|".join(self.special)).search if added else lambda text: None
@@ -61,6 +63,11 @@ class Encoder:
         packed = self.pieces.packed(text) if self.find_special(text) else self.pieces.encode(PIECE.findall(text))
         return np.frombuffer(packed, "<i4")
 
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of several texts."""
+        self.pieces.learn({p for text in texts if not self.find_special(text) for p in PIECE.findall(text)})
+        return list(map(self.encode, texts))
+
     def join(self, left: tuple[np.ndarray, str], right: tuple[np.ndarray, str]) -> tuple[np.ndarray, str]:
         """Two neighbouring encoded parts as one. Positions below are bytes from the join."""
         (a, before), (b, after) = left, right
@@ -86,6 +93,12 @@ class Encoder:
         return parts[0][0]
 
 
+@lru_cache(maxsize=2)
+def encoder_of(definition: str) -> Encoder:
+    """The encoder of a tokenizer, built once per Python process."""
+    return Encoder(definition)
+
+
 def agreed(ids: np.ndarray, starts: np.ndarray, allowed: np.ndarray, own: np.ndarray, own_starts: np.ndarray,
            pick: int) -> tuple[int, int] | None:
     """Where a window and a side share ``SHARED`` tokens in a row: the index of a middle one in each."""
@@ -109,8 +122,8 @@ def encode_texts(docs: DataFrame, definition: str, part_chars: int = PART_CHARS)
     long = F.length("text") > part_chars
 
     def whole():
-        encoder = Encoder(definition)
-        return lambda texts: [(encoder.encode(t.decode("utf-8", "replace")),) for t in texts]
+        encoder = encoder_of(definition)
+        return lambda texts: [(ids,) for ids in encoder.encode_all([t.decode("utf-8", "replace") for t in texts])]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,7 +140,7 @@ def encode_texts(docs: DataFrame, definition: str, part_chars: int = PART_CHARS)
         table = table.sort_by("part")
         ids = [np.array(x, "<i4") for x in table.column("ids").to_pylist()]
         texts = [x.decode() for x in table.column("text").to_pylist()]
-        made = Encoder(definition).tree(list(zip(ids, texts, strict=True)))
+        made = encoder_of(definition).tree(list(zip(ids, texts, strict=True)))
         return pa.table({"doc_id": table.column("doc_id").slice(0, 1), "ids": pa.array([made], pa.list_(pa.int32()))})
 
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -74,20 +74,23 @@ def latest_before(quotes: DataFrame, originals: DataFrame) -> DataFrame:
 
 
 def conversations(links: DataFrame) -> DataFrame:
-    """For ``links`` (``message_id``, ``parent_id`` or null): also the first message and the number of steps up to it.
+    """``links`` (``message_id``, ``parent_id`` or null) with ``conversation_id``, the first message, and ``depth``, the steps to it.
 
     Each round doubles the steps that a link spans, so that their number grows with the logarithm of the longest thread.
+    Messages whose link has reached the first message take no part in later rounds.
     """
     shared_dir(links.sparkSession)  # names the checkpoint folder where the session has none
-    now = links.select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"),
-                       F.col("parent_id").isNotNull().cast("int").alias("depth")).checkpoint()
-    while True:
-        above = now.where("depth > 0").select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        if not now.where("depth > 0").select("top").distinct().join(above, "top", "left_semi").take(1):
-            return now.withColumnRenamed("top", "conversation_id")
-        now = (now.join(above, "top", "left")
-               .select("message_id", "parent_id", F.coalesce("next", "top").alias("top"),
-                       (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).checkpoint())
+    links = links.checkpoint()
+    going = links.where("parent_id is not null").select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
+    done = going.limit(0)
+    while going.take(1):
+        above = done.unionByName(going).select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
+        step = (going.join(above, "top", "left")
+                .select("message_id", F.coalesce("next", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                        F.col("next").isNull().alias("first")).checkpoint())
+        done, going = done.unionByName(step.where("first").drop("first")), step.where("not first").drop("first")
+    return links.join(done, "message_id", "left").select(
+        "message_id", "parent_id", F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"))
 
 
 def quote_links(messages: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,12 @@ ENTRY = np.dtype([("offset", "<u8"), ("n_tokens", "<u4"), ("has_id", "<u4"), ("d
 WORD = re.compile(f"[^{WHITE}]+")
 
 
+@lru_cache(maxsize=2)
+def pieces_of(definition: str, size: str) -> Pieces:
+    """The tokens of words seen so far, kept once per Python process. Its last token closes every word."""
+    return Pieces(loaded(definition), size, str.isalpha, " ", "</w>", begins=False, most=1_000_000)
+
+
 class BadRecord(ValueError):
     """A record whose length or content doesn't match its checksum."""
 
@@ -83,8 +90,7 @@ def write_records(docs: DataFrame, definition: str, folder: str, end_id: int, sh
                .repartitionByRange(shards, "doc_id", "row").sortWithinPartitions("doc_id", "row"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = loaded(definition)
-        pieces, end = Pieces(tokenizer, size), np.array([end_id], size).tobytes()
+        pieces, end = pieces_of(definition, size), np.array([end_id], size).tobytes()
         store, path = opened(folder)
         context = TaskContext.get()
         name = f"tokens-{context.partitionId():06d}"
@@ -96,8 +102,9 @@ def write_records(docs: DataFrame, definition: str, folder: str, end_id: int, sh
                 ids = batch.column("doc_id").to_pylist()
                 for at in range(0, batch.num_rows, SLICE_ROWS):
                     texts = batch.column("text").slice(at, SLICE_ROWS).to_pylist()
-                    for doc_id, text in zip(ids[at : at + SLICE_ROWS], texts, strict=True):
-                        payload = pieces.encode(WORD.findall(text.decode("utf-8", "replace"))) + end
+                    encoded = pieces.encode_all([WORD.findall(t.decode("utf-8", "replace")) for t in texts])
+                    for doc_id, packed in zip(ids[at : at + SLICE_ROWS], encoded, strict=True):
+                        payload = packed + end
                         entries.append((offset, len(payload) // len(end), doc_id is not None, doc_id or 0))
                         offset += out.write(framed(payload))
         index = np.array(entries, ENTRY)

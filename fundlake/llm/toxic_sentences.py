@@ -7,7 +7,7 @@ on document labels alone therefore teaches the model which sentences are to blam
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -93,30 +93,35 @@ def fit(texts: list[bytes], toxic: list[int], steps: int = STEPS, rate: float =
     """
     y = np.array(toxic, float)
     leak = (y.sum() + 0.5) / (len(y) + 1) if len(y) else 0.5
-    plain = [[[f for w in s.split() for f in traits(w)] for s in text.translate(PLAIN).split(b"\n") if s.strip()]
-             for text in texts]
-    held = [set().union(*doc) for doc in plain]
-    docs = Counter(w for words in held for w in words)
-    bad = Counter(w for words, label in zip(held, toxic, strict=True) if label for w in words)
+    # Each word is held once, as a number with its features; a text is the numbers of its words, by sentence.
+    number: dict[bytes, int] = defaultdict(lambda: len(number))
+    plain = [[np.fromiter(map(number.__getitem__, s.split()), np.int32) for s in text.translate(PLAIN).split(b"\n")] for text in texts]
+    feature: dict[bytes, int] = defaultdict(lambda: len(feature))
+    features = [[feature[x] for x in traits(word)] for word in number]
+    counts, bad = np.zeros(len(feature)), np.zeros(len(feature))
+    for doc, label in zip(plain, toxic, strict=True):
+        held = list({f for word in np.unique(np.concatenate(doc)).tolist() for f in features[word]})
+        counts[held] += 1
+        bad[held] += label
     positives, negatives = y.sum(), len(y) - y.sum()
     if not positives or not negatives:
         return SentenceModel({}, float(min(leak, 0.99)), quiet)
-    odds = {w: np.log((bad[w] + 0.5) / (positives + 1)) - np.log((n - bad[w] + 0.5) / (negatives + 1))
-            for w, n in docs.items() if n >= min_docs}
-    # A word is a candidate if its odds stand out by over two standard errors.
-    words = [w for w, o in odds.items() if o > 2 * np.sqrt(1 / (bad[w] + 0.5) + 1 / (docs[w] - bad[w] + 0.5))]
-    number = {w: i for i, w in enumerate(words)}
+    odds = np.log((bad + 0.5) / (positives + 1)) - np.log((counts - bad + 0.5) / (negatives + 1))
+    # A feature is a candidate if its odds stand out by over two standard errors.
+    chosen = np.flatnonzero((counts >= min_docs) & (odds > 2 * np.sqrt(1 / (bad + 0.5) + 1 / (counts - bad + 0.5))))
+    place = {f: i for i, f in enumerate(chosen.tolist())}
+    telling = [[place[f] for f in some if f in place] for some in features]
     doc_of, word_of, sentence_of, n = [], [], [], 0
     for d, doc in enumerate(plain):
         for sentence in doc:
-            ids = [number[w] for w in sentence if w in number]
-            if ids:
+            if ids := [f for word in sentence.tolist() for f in telling[word]]:
                 word_of += ids
                 sentence_of += [n] * len(ids)
                 doc_of.append(d)
                 n += 1
     word, sentence, doc = (np.array(x, np.int64) for x in (word_of, sentence_of, doc_of))
-    w = np.array([odds[x] - quiet / 2 for x in words])
+    names = list(feature)
+    words, w = [names[f] for f in chosen], odds[chosen] - quiet / 2
     bias, mean, square = np.log(leak / (1 - leak)) - 1.0, np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
         z = quiet + np.bincount(sentence, w[word], n)
@@ -145,10 +150,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", usable: Colu
     """
     seen = labels.where(usable) if usable is not None else labels
     chosen = (seen.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
-              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
+              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     texts = docs.select("doc_id", utf8().alias("text")).where(F.length("text") <= longest)
-    rows = (texts.join(chosen, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most)
-            .select("text", "label").collect())
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("text", "label").limit(most).collect()
     return fit([bytes(r.text) for r in rows], [r.label for r in rows])
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -23,13 +25,20 @@ def loaded(definition: str) -> Tokenizer:
 class Pieces(dict):
     """Token ids, as packed little-endian integers, of pieces that the tokenizer never joins.
 
-    Words repeat, so most pieces are looked up rather than encoded. The memo is emptied when full,
-    which bounds its memory and changes no result.
+    Words repeat, so most pieces are looked up rather than encoded. ``learn`` encodes many new ones in one call: those
+    that ``alone`` accepts are joined by ``glue``, and the tokens that begin a piece (``begins``) or end it tell them apart.
+    The memo is emptied when full, which bounds its memory and changes no result.
     """
 
-    def __init__(self, tokenizer: Tokenizer, kind: str, most: int = 200_000, longest: int = 64):
+    def __init__(self, tokenizer: Tokenizer, kind: str, alone: Callable[[str], bool], glue: str, mark: str, begins: bool,
+                 most: int = 300_000, longest: int = 64):
         super().__init__()
-        self.tokenizer, self.kind, self.most, self.longest = tokenizer, kind, most, longest
+        self.tokenizer, self.kind, self.alone, self.glue, self.begins = tokenizer, kind, alone, glue, begins
+        self.most, self.longest = most, longest
+        vocabulary = tokenizer.get_vocab()
+        self.marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        for token, i in vocabulary.items():
+            self.marked[i] = token.startswith(mark) if begins else token.endswith(mark)
 
     def packed(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
@@ -37,10 +46,27 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.packed(piece)
         if len(piece) <= self.longest:
-            if len(self) >= self.most:
-                self.clear()
             self[piece] = ids
         return ids
 
+    def learn(self, pieces: set[str], at_once: int = 20_000) -> None:
+        if len(self) > self.most:
+            self.clear()
+        new = [p for p in pieces if p not in self and len(p) <= self.longest and self.alone(p)]
+        for at in range(0, len(new), at_once):
+            some = new[at : at + at_once]
+            ids = np.array(self.tokenizer.encode_batch_fast([self.glue.join(some)], add_special_tokens=False)[0].ids, self.kind)
+            marks = np.flatnonzero(self.marked[ids])
+            if len(marks) != len(some):  # some piece has several words; each is encoded on its own when needed
+                continue
+            edges = [*marks, len(ids)] if self.begins else [0, *(marks + 1)]
+            data, size = ids.tobytes(), ids.itemsize
+            self.update((piece, data[a * size : b * size]) for piece, (a, b) in zip(some, pairwise(edges), strict=True))
+
     def encode(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.__getitem__, pieces))
+
+    def encode_all(self, texts: list[list[str]]) -> list[bytes]:
+        """The packed ids of several texts, given as their pieces."""
+        self.learn(set().union(*texts))
+        return [self.encode(pieces) for pieces in texts]
