@@ -24,8 +24,9 @@ def txn_hash(investor_id: Column, scheme_code: Column, txn_date: Column,
 def rupee_label(total: Column) -> Column:
     """'₹1.23 Cr' from ten million up, '₹4.56 L' from a hundred thousand, else '₹7,890'."""
     dec = total.cast("decimal(38,4)")
-    crore = F.round(dec / F.lit(CRORE), 2).cast("decimal(38,2)").cast("string")
-    lakh = F.round(dec / F.lit(LAKH), 2).cast("decimal(38,2)").cast("string")
+    # Round the rupees first: the division is then exact, and no value is rounded twice.
+    crore = (F.round(dec, -5) / F.lit(CRORE)).cast("decimal(38,2)").cast("string")
+    lakh = (F.round(dec, -3) / F.lit(LAKH)).cast("decimal(38,2)").cast("string")
     whole = F.format_number(F.round(dec, 0), 0)
     return (F.when(dec >= CRORE, F.concat(F.lit("₹"), crore, F.lit(" Cr")))
             .when(dec >= LAKH, F.concat(F.lit("₹"), lakh, F.lit(" L")))

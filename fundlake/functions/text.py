@@ -10,16 +10,13 @@ PLAN_KEYWORDS = (("DIRECT", "Direct"), ("REGULAR", "Regular"), ("RETAIL", "Retai
                  ("INSTITUTIONAL", "Institutional"))
 # Option keywords, in priority order; the old name Dividend maps to IDCW.
 OPTION_KEYWORDS = (("GROWTH", "Growth"), ("IDCW", "IDCW"), ("DIVIDEND", "IDCW"), ("BONUS", "Bonus"))
-# A hyphen or en dash followed by a plan or option word ends the base fund name.
-BASE_NAME_CUT = r"(?i)\s*[-–]\s*(Direct|Regular|Retail|Institutional|Growth|IDCW|Dividend|Bonus)\b.*$"
+# Words that, right after a dash, end the base fund name.
+SUFFIX_WORDS = ("DIRECT", "REGULAR", "RETAIL", "INSTITUTIONAL", "GROWTH", "IDCW", "DIVIDEND", "BONUS")
 # Asset class implied by the sub-category when a category has no "Asset - Sub" part.
 ASSET_CLASS_HINTS = (("Gilt", "Debt Scheme"), ("Income", "Debt Scheme"),
                      ("Money Market", "Debt Scheme"), ("ELSS", "Equity Scheme"),
                      ("Growth", "Equity Scheme"))
 OTHER_ASSET_CLASS = "Other Scheme"
-# Category shapes: "Structure(Asset - Sub)" and "Structure(Sub)".
-CATEGORY_FULL = r"^(.+?)\((.+?)\s+-\s+(.+?)\)\s*$"
-CATEGORY_SHORT = r"^(.+?)\((.+?)\)\s*$"
 # ISIN placeholders meaning "no ISIN".
 MISSING_ISIN = ("-", "nan", "")
 
@@ -55,35 +52,35 @@ def option_type(name: Column) -> Column:
 
 
 def base_fund_name(name: Column) -> Column:
-    """Name cut before the first dash that introduces a plan or option word."""
-    cut = F.regexp_replace(name, BASE_NAME_CUT, "")
-    cut = strip_ws(cut)
-    cut = F.regexp_replace(cut, "[-– ]+$", "")
-    return strip_ws(cut)
+    """Name up to the first dash that a plan or option word follows, without dashes and white space at its ends.
+
+    The name is split at every dash; the parts before the first one that starts with such a word are kept.
+    """
+    parts = F.split(name, "[-–]")
+    suffix = F.transform(parts, lambda part, i: (i > 0) & F.upper(F.regexp_extract(part, r"^\s*(\w+)", 1)).isin(*SUFFIX_WORDS))
+    kept = F.array_position(suffix, True) - 1
+    size = F.aggregate(F.slice(parts, F.lit(1), F.greatest(kept, F.lit(0)).cast("int")), F.lit(-1), lambda n, part: n + F.length(part) + 1)
+    return F.btrim(F.when(kept > 0, F.substring(name, F.lit(1), size)).otherwise(name), F.lit(WHITE_SPACE + "-–"))
 
 
 def category_parts(raw: Column) -> Column:
-    """Split a raw category into struct(structure_type, asset_class, sub_category)."""
-    s = strip_ws(raw)
-    full = s.rlike(CATEGORY_FULL)
-    short = s.rlike(CATEGORY_SHORT)
-    sub_short = strip_ws(F.regexp_extract(s, CATEGORY_SHORT, 2))
-    hint = None
-    for sub, cls in ASSET_CLASS_HINTS:
-        cond = sub_short == F.lit(sub)
-        hint = F.when(cond, F.lit(cls)) if hint is None else hint.when(cond, F.lit(cls))
-    hint = hint.otherwise(F.lit(OTHER_ASSET_CLASS))
-    structure = (F.when(full, strip_ws(F.regexp_extract(s, CATEGORY_FULL, 1)))
-                 .when(short, strip_ws(F.regexp_extract(s, CATEGORY_SHORT, 1)))
-                 .otherwise(s))
-    asset = (F.when(full, strip_ws(F.regexp_extract(s, CATEGORY_FULL, 2)))
-             .when(short, hint)
-             .otherwise(F.lit(OTHER_ASSET_CLASS)))
-    sub = (F.when(full, strip_ws(F.regexp_extract(s, CATEGORY_FULL, 3)))
-           .when(short, sub_short)
-           .otherwise(s))
-    return F.struct(structure.alias("structure_type"), asset.alias("asset_class"),
-                    sub.alias("sub_category"))
+    """Split a raw category into struct(structure_type, asset_class, sub_category).
+
+    What stands in brackets at the end is "asset class - sub-category" or a sub-category alone.
+    """
+    text = strip_ws(raw)
+    opened = F.locate("(", text, 2)
+    inner = F.substring(text, opened + 1, F.length(text) - opened - 1)
+    bracketed = (opened > 0) & text.endswith(")") & (inner != "")
+    halves = F.split(inner, r"\s+-\s+", 2)
+    both = (F.size(halves) == 2) & (halves[0] != "") & (halves[1] != "")
+    sub = F.when(bracketed, strip_ws(F.when(both, halves[1]).otherwise(inner))).otherwise(text)
+    hinted = F.lit(OTHER_ASSET_CLASS)
+    for name, asset_class in ASSET_CLASS_HINTS:
+        hinted = F.when(sub == name, asset_class).otherwise(hinted)
+    asset = F.when(bracketed & both, strip_ws(halves[0])).when(bracketed, hinted).otherwise(F.lit(OTHER_ASSET_CLASS))
+    structure = F.when(bracketed, strip_ws(F.substring(text, F.lit(1), opened - 1))).otherwise(text)
+    return F.struct(structure.alias("structure_type"), asset.alias("asset_class"), sub.alias("sub_category"))
 
 
 def amc_short_name(name: Column) -> Column:

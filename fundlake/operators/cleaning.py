@@ -97,17 +97,16 @@ def unify_feed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def not_null_gate(df: DataFrame, cols=("ticker", "date", "nav"), label: str = "nav") -> DataFrame:
     """Fail the job at run time if any of ``cols`` is null.
 
-    The check is an expression inside the same plan, so it costs no extra
-    scan; the first null aborts the job before any output is committed.
+    The check is a filter that reads all of ``cols``, so it also runs for results
+    that use none of them, such as a count; the first null ends the job before
+    any output is committed. Its use of row ids keeps the optimizer from moving it
+    below the steps that still drop null rows.
     """
-    out = []
-    for c in df.columns:
-        if c in cols:
-            msg = F.lit(f"{label}: null {c} after cleaning")
-            out.append(F.when(F.col(c).isNull(), F.raise_error(msg)).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return df.select(*out)
+    passed = F.monotonically_increasing_id() >= 0
+    for c in cols:
+        failed = F.raise_error(F.lit(f"{label}: null {c} after cleaning")).cast("boolean")
+        passed = F.when(F.col(c).isNull(), failed).otherwise(passed)
+    return df.where(passed)
 
 
 def clean_quotes(ingested: DataFrame, tz: str = "Asia/Kolkata", z_threshold: float = 5.0) -> DataFrame:

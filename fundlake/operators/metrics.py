@@ -119,7 +119,8 @@ def add_alpha_treynor(m: DataFrame, bench: DataFrame | None, p: Params,
         b = bench.select(F.struct(*[F.col(f"cagr_{y}y").alias(f"c{y}") for y in years])).scalar()
         bcols = {y: b.getField(f"c{y}") for y in years}
     beta = F.col("beta")
-    treynor = F.when(beta != 0, _r((F.col("cagr_1y") - rf) / beta))
+    # The deviation is null where the last year holds too few returns for any risk-adjusted ratio.
+    treynor = F.when(F.col("std_dev_1y").isNotNull() & (beta != 0), _r((F.col("cagr_1y") - rf) / beta))
     alpha = None
     for y in sorted(years, reverse=True):
         cond = F.col(f"cagr_{y}y").isNotNull() & bcols[y].isNotNull()
@@ -178,9 +179,9 @@ def _running_state(enriched: DataFrame) -> DataFrame:
     )
 
 
-def _month_end_grid(series: DataFrame) -> DataFrame:
-    """``(scheme_code, as_of)``: each fund's month ends from its first month to the last month of all series."""
-    last = series.agg(F.max("date")).scalar()
+def _month_end_grid(series: DataFrame, until: DataFrame | None = None) -> DataFrame:
+    """``(scheme_code, as_of)``: each fund's month ends from its first month to the last month of ``until``, or of all series."""
+    last = (series if until is None else until).agg(F.max("date")).scalar()
     first = series.groupBy("scheme_code").agg(F.min("date").alias("first"))
     months = F.sequence(F.trunc("first", "month"), F.trunc(last, "month"), F.expr("interval 1 month"))
     return first.select("scheme_code", F.explode(months).alias("m")).select(
@@ -275,7 +276,7 @@ def month_end_metrics(series: DataFrame, p: Params, bench_series: DataFrame | No
            .join(_month_end_starts(series, grid, p), ["scheme_code", "as_of"], "left"))
     m = finish_metrics(agg, p)
     bench_state = _running_state(enrich_series(bench_series, bench_ret))
-    bench_grid = _month_end_grid(bench_series)
+    bench_grid = _month_end_grid(bench_series, until=series)
     bench_agg = (_month_end_state(bench_state, bench_grid)
                  .join(_month_end_windows(bench_state, p), ["scheme_code", "as_of"], "left")
                  .join(_month_end_starts(bench_series, bench_grid, p), ["scheme_code", "as_of"], "left"))

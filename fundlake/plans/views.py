@@ -94,8 +94,10 @@ def latest_holdings(fact_sip: DataFrame, as_of: Column) -> DataFrame:
 
 
 def _aum(total_units: Column, nav_price: Column) -> Column:
-    # Narrow the sum so the product keeps all 8 decimals, then round to 4.
-    return (total_units.cast("decimal(20,4)") * nav_price).cast("decimal(38,4)")
+    # Whole units times the price has four decimals, so only the product of the rest is rounded.
+    whole = F.floor(total_units)
+    rest = (total_units - whole).cast("decimal(4,4)")
+    return (whole * nav_price + F.round(rest * nav_price, 4).cast("decimal(22,4)")).cast("decimal(38,4)")
 
 
 def fund_aum(fact_sip: DataFrame, fact_nav: DataFrame, dim_fund: DataFrame, as_of: Column) -> DataFrame:

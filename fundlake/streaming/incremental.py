@@ -6,8 +6,7 @@ store records every file already loaded.  A run:
 1. lists each source folder (file names and sizes only) and keeps the files
    not in the manifest;
 2. waits, returning ``ready = false``, until each required input (feed
-   lines, quotes and transactions) has at least one new file of at least
-   ``min_bytes`` bytes;
+   lines, quotes and transactions) has a new file that holds rows;
 3. builds the warehouse layers from the new files (reference lists such as
    tickers and investor attributes are read whole) and merges them into the
    stored tables, dimensions before facts, with stable surrogate keys;
@@ -64,7 +63,7 @@ def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
 
 
 def incremental_load(spark: SparkSession, landing: dict[str, str], store_root: str,
-                     params: Params | None = None, min_bytes: int = 1024,
+                     params: Params | None = None,
                      run_date: dt.date | None = None) -> DataFrame:
     """Load the files landed since the last run; returns ``(table_name, row_count, ready)``."""
     manifest = TableStore(spark, f"{store_root.rstrip('/')}/_manifest")
@@ -75,7 +74,7 @@ def incremental_load(spark: SparkSession, landing: dict[str, str], store_root: s
         seen = {r[0] for r in loaded.select("path").collect()}
     new = {name: [(p, n) for p, n in list_files(spark, landing[name]) if p not in seen]
            for name in INCREMENTAL_INPUTS}
-    ready = all(any(n >= min_bytes for _, n in new[name]) for name in REQUIRED_INPUTS)
+    ready = all(new[name] and spark.read.parquet(*[p for p, _ in new[name]]).take(1) for name in REQUIRED_INPUTS)
     store = StarStore(spark, store_root)
     if not ready:
         return store.counts().withColumn("ready", F.lit(False))

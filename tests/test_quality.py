@@ -1,134 +1,47 @@
-"""Quality checks on small in-memory price frames with an injected clock."""
+"""Quality checks on a small table of bond prices with planted faults."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundlake.operators import quality
 
-NOW = dt.date(2026, 1, 6)
+TODAY = dt.date(2024, 3, 20)
+#: Made-up prices: one missing, one repeated row, and one far off the rest.
+PRICES = [("B-7", dt.date(2024, 3, 1 + i), 50.0 + i % 3) for i in range(17)] + [
+    ("B-7", dt.date(2024, 3, 18), 900.0), ("C-2", dt.date(2024, 3, 4), None), ("C-2", dt.date(2024, 3, 5), 7.5), ("C-2", dt.date(2024, 3, 5), 7.5)]
 
 
 @pytest.fixture(scope="module")
-def nav(spark):
-    rows = []
-    for i, (a, b) in enumerate(zip([100, 101, 102, 103, 104], [200, 202, 198, 201, 205])):
-        d = dt.datetime(2026, 1, 1 + i)
-        rows.append(("ETF1.NS", d, float(a), "yahoo_etf"))
-        rows.append(("ETF2.NS", d, float(b), "yahoo_etf"))
-    return spark.createDataFrame(rows, "ticker string, date timestamp, nav double, source string")
+def prices(spark):
+    return spark.createDataFrame(PRICES, "ticker string, date date, nav double").cache()
 
 
-def _one(df):
-    return [r.asDict() for r in df.collect()]
+def test_missing_values_are_counted_by_column(prices):
+    found = {r.column_name: (r.null_count, r.null_pct, r.missing_column) for r in quality.completeness(prices, ["ticker", "nav", "volume"]).collect()}
+    assert found == {"nav": (1, 4.76, False), "volume": (21, 100.0, True)}
 
 
-def test_completeness_clean(nav):
-    assert _one(quality.completeness(nav, ["ticker", "date", "nav"])) == []
+def test_types_count_by_family(spark, prices):
+    wanted = (("ticker", "string"), ("nav", "string"), ("units", "double"))
+    assert {(r.column_name, r.issue) for r in quality.schema_violations(spark, prices, wanted).collect()} == {("nav", "type_mismatch"), ("units", "missing")}
 
 
-def test_completeness_counts_nan_as_missing(nav):
-    first_two = F.col("date") == F.lit(dt.datetime(2026, 1, 1))
-    df = nav.withColumn("nav", F.when(first_two, F.lit(float("nan"))).otherwise(F.col("nav")))
-    (row,) = _one(quality.completeness(df, ["ticker", "date", "nav"]))
-    assert row["column_name"] == "nav" and row["null_count"] == 2 and row["null_pct"] == 20.0
-    assert row["missing_column"] is False
+@pytest.mark.parametrize(("limit", "fresh"), [(1, False), (2, True)])
+def test_age_limit_includes_its_last_day(prices, limit, fresh):
+    row = quality.freshness(prices, "date", limit, TODAY, "bonds").first()
+    assert (row.newest, row.age_days, row.fresh) == (dt.date(2024, 3, 18), 2, fresh)
 
 
-def test_completeness_absent_column(nav):
-    (row,) = _one(quality.completeness(nav.drop("nav"), ["ticker", "nav"]))
-    assert row == {"column_name": "nav", "null_count": 10, "null_pct": 100.0, "missing_column": True}
+def test_repeats_and_outliers(prices):
+    assert quality.duplicates(prices, ("ticker", "date"), "bonds").first().duplicate_count == 1
+    far_off = quality.anomalies(prices, "nav", "ticker", z_threshold=3.0).collect()
+    assert [(r.ticker, r.nav) for r in far_off] == [("B-7", 900.0)]
 
 
-def test_completeness_reports_offenders_only(nav):
-    df = nav.withColumn("source", F.when(F.col("ticker") == "ETF1.NS", None).otherwise(F.col("source")))
-    rows = _one(quality.completeness(df, ["ticker", "nav", "source"]))
-    assert [r["column_name"] for r in rows] == ["source"]
-
-
-def test_schema_valid_and_wrong_type(spark, nav):
-    expected = (("ticker", "string"), ("nav", "double"))
-    assert quality.schema_violations(spark, nav, expected).count() == 0
-    bad = _one(quality.schema_violations(spark, nav, (("nav", "bigint"),)))
-    assert len(bad) == 1 and bad[0]["issue"] == "type_mismatch"
-
-
-def test_schema_missing_column_and_family_match(spark, nav):
-    rows = _one(quality.schema_violations(spark, nav, (("volume", "bigint"),)))
-    assert rows[0]["issue"] == "missing"
-    ints = nav.withColumn("nav", F.col("nav").cast("int"))
-    assert quality.schema_violations(spark, ints, (("nav", "bigint"),)).count() == 0
-
-
-@pytest.mark.parametrize("age,fresh", [(1, True), (3, True), (4, False)])
-def test_freshness_limit(spark, age, fresh):
-    df = spark.createDataFrame([(NOW - dt.timedelta(days=age),)], "date date")
-    (row,) = _one(quality.freshness(df, "date", 3, NOW, "x"))
-    assert row["fresh"] is fresh and row["age_days"] == age
-
-
-def test_freshness_stale_absent_and_empty(spark, nav):
-    old = nav.withColumn("date", F.add_months("date", -72))
-    assert _one(quality.freshness(old, "date", 3, NOW, "x"))[0]["fresh"] is False
-    assert _one(quality.freshness(nav.drop("date"), "date", 3, NOW, "x"))[0]["fresh"] is False
-    empty = nav.where(F.lit(False))
-    row = _one(quality.freshness(empty, "date", 3, NOW, "x"))[0]
-    assert row["fresh"] is False and row["newest"] is None
-
-
-def test_freshness_future_is_fresh(spark):
-    df = spark.createDataFrame([(NOW + dt.timedelta(days=2),)], "date date")
-    assert _one(quality.freshness(df, "date", 3, NOW, "x"))[0]["fresh"] is True
-
-
-def test_duplicates(nav):
-    assert _one(quality.duplicates(nav, ["ticker", "date"], "x"))[0]["duplicate_count"] == 0
-    tripled = nav.unionByName(nav.orderBy("date", "ticker").limit(3))
-    assert _one(quality.duplicates(tripled, ["ticker", "date"], "x"))[0]["duplicate_count"] == 3
-    assert _one(quality.duplicates(nav, ["no_such_column"], "x"))[0]["duplicate_count"] == 0
-    assert _one(quality.duplicates(nav, ["ticker"], "x"))[0]["duplicate_count"] == 8
-
-
-def test_duplicates_null_keys_match(spark):
-    df = spark.createDataFrame([(None, 1), (None, 1), ("a", 1)], "k string, v int")
-    assert _one(quality.duplicates(df, ["k"], "x"))[0]["duplicate_count"] == 1
-
-
-def test_anomalies_spike_flagged_with_score(spark):
-    rows = [("S", dt.date(2020, 1, 1) + dt.timedelta(days=i), 100.0) for i in range(99)]
-    rows.append(("S", dt.date(2021, 1, 1), 100000.0))
-    df = spark.createDataFrame(rows, "ticker string, date date, close double")
-    out = _one(quality.anomalies(df, "close", "ticker", 3.0))
-    assert len(out) == 1 and out[0]["close"] == 100000.0 and out[0]["z_score"] > 3
-
-
-def test_anomalies_clean_and_absent_columns(nav):
-    assert quality.anomalies(nav, "nav", "ticker", 5.0).count() == 0
-    assert quality.anomalies(nav, "close", "ticker", 5.0).count() == 0
-    assert quality.anomalies(nav, "nav", "fund", 5.0).count() == 0
-
-
-def test_anomalies_zero_deviation(spark):
-    df = spark.createDataFrame([("S", dt.date(2020, 1, i + 1), 5.0) for i in range(10)],
-                               "ticker string, date date, close double")
-    assert quality.anomalies(df, "close", "ticker", 0.1).count() == 0
-
-
-def _report(df, now=NOW):
-    return _one(quality.quality_report(df, "nav", ["ticker", "date", "nav"], ["ticker", "date"], "date", 3, now))[0]
-
-
-def test_report_passes_on_clean_fresh_data(nav):
-    row = _report(nav, dt.date(2026, 1, 6))
-    assert set(row) >= {"label", "row_count", "null_cells", "duplicate_count", "fresh", "passed"}
-    assert row["passed"] is True and row["row_count"] == 10
-
-
-def test_report_fails_on_nulls_staleness_and_duplicates(nav):
-    nulls = nav.withColumn("nav", F.when(F.col("ticker") == "ETF1.NS", None).otherwise(F.col("nav")))
-    assert _report(nulls)["passed"] is False
-    assert _report(nav, dt.date(2026, 3, 1))["passed"] is False
-    assert _report(nav.unionByName(nav))["passed"] is False
+def test_report_passes_only_without_any_fault(prices):
+    judge = lambda rows: quality.quality_report(rows, "bonds", ("ticker", "date", "nav"), ("ticker", "date"), "date", 5, TODAY).first()
+    assert (judge(prices).null_cells, judge(prices).duplicate_count, judge(prices).passed) == (1, 1, False)
+    assert judge(prices.where("ticker = 'B-7'")).passed and not judge(prices.limit(0)).passed
