@@ -65,8 +65,10 @@ class Encoder:
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of several texts."""
-        self.pieces.learn({p for text in texts if not self.find_special(text) for p in PIECE.findall(text)})
-        return list(map(self.encode, texts))
+        cut = [None if self.find_special(text) else PIECE.findall(text) for text in texts]
+        self.pieces.learn(set().union(*(pieces for pieces in cut if pieces)))
+        return [np.frombuffer(self.pieces.packed(text) if pieces is None else self.pieces.encode(pieces), "<i4")
+                for text, pieces in zip(texts, cut, strict=True)]
 
     def join(self, left: tuple[np.ndarray, str], right: tuple[np.ndarray, str]) -> tuple[np.ndarray, str]:
         """Two neighbouring encoded parts as one. Positions below are bytes from the join."""
