@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-#: Rows that one batch hands to Python at most, so that a run of very long texts stays small in memory.
+#: Rows, and about as many bytes, that are worked on at once, so that a run of very long texts stays small in memory.
 SLICE_ROWS = 1000
+SLICE_BYTES = 4_000_000
 
 
 def utf8(column: Column | str = "text") -> Column:
@@ -35,8 +36,9 @@ def map_texts(rows: DataFrame, fields: dict[str, str], setup: Callable[[], Calla
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = setup()
         for whole in batches:
-            for at in range(0, whole.num_rows, SLICE_ROWS):
-                batch = whole.slice(at, SLICE_ROWS)
+            rows = max(1, min(SLICE_ROWS, SLICE_BYTES * whole.num_rows // max(whole.nbytes, 1)))
+            for at in range(0, whole.num_rows, rows):
+                batch = whole.slice(at, rows)
                 columns = zip(*work(batch.column(read).to_pylist()), strict=True)
                 arrays = [batch.column(c) for c in kept] + [pa.array(v, k) for v, k in zip(columns, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=[*kept, *fields])
