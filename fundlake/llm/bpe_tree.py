@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundlake.llm.texts import map_texts, utf8
+from fundlake.llm.texts import map_texts, utf8, values
 from fundlake.llm.vocabulary import WHITE, Pieces, loaded
 
 PART_CHARS = 16_384
@@ -140,7 +140,7 @@ def encode_texts(docs: DataFrame, definition: str, part_chars: int = PART_CHARS)
 
     def joined(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        ids = [np.array(x, "<i4") for x in table.column("ids").to_pylist()]
+        ids = values(table.column("ids").combine_chunks())
         texts = [x.decode() for x in table.column("text").to_pylist()]
         made = encoder_of(definition).tree(list(zip(ids, texts, strict=True)))
         return pa.table({"doc_id": table.column("doc_id").slice(0, 1), "ids": pa.array([made], pa.list_(pa.int32()))})
@@ -154,11 +154,34 @@ def encode_texts(docs: DataFrame, definition: str, part_chars: int = PART_CHARS)
         encoded.groupBy("row").applyInArrow(joined, f"doc_id {kind}, ids array<int>"))
 
 
+@lru_cache(maxsize=2)
+def token_bytes(definition: str) -> np.ndarray:
+    """The bytes that each token id stands for.
+
+    A byte-level vocabulary writes printable bytes as the letter of that number, and the others, in order, as the
+    letters from number 256 on. Special tokens stand for their own text.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    tokenizer = loaded(definition)
+    added = {i: token.content for i, token in tokenizer.get_added_tokens_decoder().items()}
+    vocabulary = tokenizer.get_vocab()
+    made = np.full(max(vocabulary.values()) + 1, b"", object)
+    for token, i in vocabulary.items():
+        made[i] = added[i].encode() if i in added else bytes(byte[letter] for letter in token)
+    return made
+
+
 def decode_ids(encoded: DataFrame, definition: str) -> DataFrame:
-    """``encoded`` with a column ``text``, decoded from ``ids``; special tokens are written out."""
+    """``encoded`` with a column ``text``, decoded from ``ids``; special tokens are written out.
+
+    Null or empty ids give an empty text. Bytes that are no UTF-8 become replacement characters.
+    """
+    checked(definition)
 
     def setup():
-        decode = loaded(definition).decode
-        return lambda rows: [(decode(ids or [], skip_special_tokens=False),) for ids in rows]
+        of = token_bytes(definition)
+        return lambda rows: [(b"".join(of[ids].tolist()).decode("utf-8", "replace"),) for ids in rows]
 
     return map_texts(encoded.withColumn("read", F.col("ids")), {"text": "string"}, setup, read="read")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,12 +22,21 @@ def utf8(column: Column | str = "text") -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
+def values(column: pa.Array) -> list:
+    """The values of a column. Lists of numbers come as numpy arrays, which takes no Python object a number."""
+    if not isinstance(column, pa.ListArray | pa.LargeListArray):
+        return column.to_pylist()
+    numbers = column.values.to_numpy(zero_copy_only=False)
+    return [numbers[begin:end] for begin, end in pairwise(column.offsets.to_numpy())]
+
+
 def map_texts(rows: DataFrame, fields: dict[str, str], setup: Callable[[], Callable[[list], list[tuple]]],
               read: str = "text") -> DataFrame:
     """Replace the column ``read`` of ``rows`` by new columns computed from it.
 
     ``setup`` runs once per task and returns a function from a list of values to a list of
-    tuples in the order of ``fields`` (name to type). All other columns of ``rows`` pass through.
+    tuples in the order of ``fields`` (name to type). ``values`` makes that list. All other columns of
+    ``rows`` pass through.
     """
     kept = [c for c in rows.columns if c != read]
     made = T.StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in fields.items()))
@@ -39,7 +49,7 @@ def map_texts(rows: DataFrame, fields: dict[str, str], setup: Callable[[], Calla
             rows = max(1, min(SLICE_ROWS, SLICE_BYTES * whole.num_rows // max(whole.nbytes, 1)))
             for at in range(0, whole.num_rows, rows):
                 batch = whole.slice(at, rows)
-                columns = zip(*work(batch.column(read).to_pylist()), strict=True)
+                columns = zip(*work(values(batch.column(read))), strict=True)
                 arrays = [batch.column(c) for c in kept] + [pa.array(v, k) for v, k in zip(columns, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=[*kept, *fields])
 

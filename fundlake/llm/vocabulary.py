@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import pairwise
@@ -12,6 +14,9 @@ from tokenizers import Tokenizer
 #: Characters that the tokenizers' patterns take as white space.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+#: A word of Latin letters, and the marks after it. Tokenizers that part letters from marks encode the two apart.
+MARKED = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-/:-@\\[-`{-~]+)")
+
 
 @lru_cache(maxsize=4)
 def loaded(definition: str) -> Tokenizer:
@@ -27,6 +32,7 @@ class Pieces(dict):
 
     Words repeat, so most pieces are looked up rather than encoded. ``learn`` encodes many new ones in one call: those
     that ``alone`` accepts are joined by ``glue``, and the tokens that begin a piece (``begins``) or end it tell them apart.
+    A word with marks after it is put together from the word and the marks, where the tokenizer parts the two.
     The memo is emptied when full, which bounds its memory and changes no result.
     """
 
@@ -39,6 +45,7 @@ class Pieces(dict):
         self.marked = np.zeros(max(vocabulary.values()) + 1, bool)
         for token, i in vocabulary.items():
             self.marked[i] = token.startswith(mark) if begins else token.endswith(mark)
+        self.parts_marks = all(self.packed(f"so{m}") == self.packed("so") + self.packed(m) for m in string.punctuation)
 
     def packed(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
@@ -52,7 +59,10 @@ class Pieces(dict):
     def learn(self, pieces: set[str], at_once: int = 20_000) -> None:
         if len(self) > self.most:
             self.clear()
-        new = [p for p in pieces if p not in self and len(p) <= self.longest and self.alone(p)]
+        unknown = [p for p in pieces if p not in self and len(p) <= self.longest]
+        cut = {p: found.groups() for p in unknown if (found := MARKED.fullmatch(p))} if self.parts_marks else {}
+        words = {word for word, _ in cut.values()}.union(p for p in unknown if p not in cut)
+        new = [p for p in words if p not in self and self.alone(p)]
         for at in range(0, len(new), at_once):
             some = new[at : at + at_once]
             ids = np.array(self.tokenizer.encode_batch_fast([self.glue.join(some)], add_special_tokens=False)[0].ids, self.kind)
@@ -62,6 +72,8 @@ class Pieces(dict):
             edges = [*marks, len(ids)] if self.begins else [0, *(marks + 1)]
             data, size = ids.tobytes(), ids.itemsize
             self.update((piece, data[a * size : b * size]) for piece, (a, b) in zip(some, pairwise(edges), strict=True))
+        for piece, (word, marks) in cut.items():
+            self[piece] = self[word] + self[marks]
 
     def encode(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.__getitem__, pieces))

@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from fundlake.llm.bpe_tree import Encoder, decode_ids, encode_texts
-from fundlake.llm.token_records import BadRecord, framed, payload_at, read_records, records_folder, write_records
+from fundlake.llm.token_records import WORD, BadRecord, framed, payload_at, pieces_of, read_records, records_folder, write_records
 from fundlake.llm.vocabulary import loaded
 
-PARTS = ["a", "b", "the", " ", "  ", "\n", "'re", "'s", "'", "é", "漢", "1", "23", "!", "<|endoftext|>", "\x1c", "\x85", "aaaa", "    ", "x" * 50]
+PARTS = ["a", "b", "the", " ", "  ", "\n", "'re", "'s", "'", "é", "漢", "1", "23", "!", "<|endoftext|>", "\x1c", "\x85", "aaaa", "    ", "x" * 50,
+         " Über", "so", ",", "...\"", "ſ"]
 
 
 def test_joined_parts_equal_the_whole(byte_bpe):
@@ -26,6 +27,21 @@ def test_joined_parts_equal_the_whole(byte_bpe):
         assert encoder.tree([(encoder.encode(x), x) for x in cut]).tolist() == want
 
 
+def test_words_known_and_new_equal_the_whole(word_bpe):
+    pieces, plain = pieces_of(word_bpe, "<u2"), loaded(word_bpe)
+    pick = random.Random(1)
+    texts = ["".join(pick.choices(PARTS, k=pick.choice([1, 5, 40]))).replace("<|endoftext|>", "") for _ in range(3_000)]
+    packed = pieces.encode_all([WORD.findall(text) for text in texts])
+    assert [np.frombuffer(x, "<u2").tolist() for x in packed] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_any_ids_are_decoded(spark, byte_bpe):
+    plain, pick = loaded(byte_bpe), random.Random(2)
+    rows = [(i, [pick.randrange(plain.get_vocab_size()) for _ in range(i % 30)]) for i in range(500)] + [(None, None)]
+    made = decode_ids(spark.createDataFrame(rows, "doc_id long, ids array<int>"), byte_bpe).collect()
+    assert {r.doc_id: r.text for r in made} == {i: plain.decode(ids or [], skip_special_tokens=False) for i, ids in rows}
+
+
 @pytest.mark.parametrize("part_chars", [50, 5_000, 10**6])
 def test_encoding_and_decoding_whole_texts(odd_docs, byte_bpe, part_chars):
     plain = loaded(byte_bpe)
