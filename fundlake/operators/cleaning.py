@@ -110,10 +110,17 @@ def not_null_gate(df: DataFrame, cols=("ticker", "date", "nav"), label: str = "n
 
 
 def clean_quotes(ingested: DataFrame, tz: str = "Asia/Kolkata", z_threshold: float = 5.0) -> DataFrame:
-    """Ingested quotes -> local trade date -> trailing null dropped -> outliers -> unified, gated."""
+    """Ingested quotes -> local trade date -> trailing null dropped -> outliers -> unified, gated.
+
+    A dropped last row has no close, so it counts in neither mean nor deviation: one aggregate per ticker serves
+    both steps.
+    """
     df = local_trade_date(ingested, "date", tz)
-    df = drop_trailing_null(df, "close", "ticker", "date")
-    df = flag_outliers(df, "close", "ticker", z_threshold)
+    close = F.when(~F.isnan("close"), F.col("close"))
+    df = _with_group_stats(df, "ticker", {"__last": F.max("date"), "__mean": F.avg(close), "__sd": F.stddev_samp(close)})
+    df = df.where(~((F.col("date") == F.col("__last")) & F.col("close").isNull()))
+    z = F.try_divide(F.col("close") - F.col("__mean"), F.when(F.col("__sd") != 0, F.col("__sd")))
+    df = df.withColumn("is_outlier", F.coalesce(F.abs(z) > z_threshold, F.lit(False)))
     return not_null_gate(unify_quotes(df), label="quotes")
 
 

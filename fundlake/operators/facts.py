@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fundlake.config import FEED_SOURCE, TXN_TYPES
@@ -61,12 +61,20 @@ def _with_fund_flag(df: DataFrame, dim_fund: DataFrame, col: str = "scheme_code"
             .withColumn("__known", F.coalesce("__known", F.lit(False))).drop("__code"))
 
 
-def fact_nav_rows(nav_input: DataFrame, dim_fund: DataFrame, calendar) -> tuple[DataFrame, DataFrame]:
-    """(loaded, rejected): one fact row per scheme-day, and every rule-rejected row."""
+def fact_nav_rows(nav_input: DataFrame, dim_fund: DataFrame, calendar,
+                  counts: Observation | None = None) -> tuple[DataFrame, DataFrame]:
+    """(loaded, rejected): one fact row per scheme-day, and every rule-rejected row.
+
+    ``source_rank`` of a loaded row is its input's precedence.  ``counts`` receives the numbers of input rows
+    ``loaded`` and ``dropped`` when the loaded rows are written.
+    """
     flagged = _with_fund_flag(nav_input, dim_fund)
     flagged = flagged.withColumn("reason", nav_reject_reason(calendar, F.col("__known")))
     rejected = flagged.where(F.col("reason").isNotNull()).select(
         "scheme_code", "date", "nav", "source", "reason")
+    if counts is not None:
+        flagged = flagged.observe(counts, F.count_if(F.col("reason").isNull()).alias("loaded"),
+                                  F.count_if(F.col("reason").isNotNull()).alias("dropped"))
     good = flagged.where(F.col("reason").isNull())
     best = (good.groupBy("scheme_code", "date")
             .agg(F.max(F.struct("rank", "file_name", "line_no", "nav", "open", "high", "low", "volume",
@@ -77,10 +85,24 @@ def fact_nav_rows(nav_input: DataFrame, dim_fund: DataFrame, calendar) -> tuple[
         F.col("p.nav").cast(dec).alias("nav"), F.col("p.open").cast(dec).alias("open_price"),
         F.col("p.high").cast(dec).alias("high_price"), F.col("p.low").cast(dec).alias("low_price"),
         F.col("p.volume").alias("volume"), F.col("p.source").alias("source"),
-        F.col("p.is_outlier").alias("is_outlier"))
+        F.col("p.is_outlier").alias("is_outlier"), F.col("p.rank").alias("source_rank"))
     return loaded, rejected
 
 
+def newest_by_precedence(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Stored and incoming NAV facts as one row per scheme-day.
+
+    The input of higher precedence wins whenever it landed, so a feed price never replaces one of the merged
+    history; between equals the incoming row wins.
+    """
+    if stored is None:
+        return incoming
+    both = stored.withColumn("__new", F.lit(0)).unionByName(incoming.withColumn("__new", F.lit(1)))
+    rest = [c for c in incoming.columns if c not in ("scheme_code", "date_key", "source_rank")]
+    best = both.groupBy("scheme_code", "date_key").agg(F.max(F.struct("source_rank", "__new", *rest)).alias("p"))
+    return best.select(*[c if c in ("scheme_code", "date_key") else F.col(f"p.{c}").alias(c) for c in incoming.columns])
+
+
 def transaction_candidates(raw: DataFrame, dim_fund: DataFrame, calendar) -> DataFrame:
     """Every landed transaction with its parsed fields, hash and first failing rule.
 

@@ -8,6 +8,8 @@ half a table, and a table is never overwritten while it is being read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -198,6 +200,10 @@ class PartitionedStore:
                 out[pname[len(prefix):]] = best
         return out
 
+    def values(self) -> list[str]:
+        """The partitions that hold a complete version."""
+        return sorted(self._current())
+
     def read(self, values: list[str] | None = None) -> DataFrame | None:
         """The current table, or only the given partitions."""
         cur = self._current()
@@ -206,24 +212,24 @@ class PartitionedStore:
             return None
         return self.spark.read.parquet(*paths)
 
-    def merge(self, incoming: DataFrame, combine) -> int:
-        """Merge ``incoming`` into the partitions it touches; returns the partitions rewritten.
+    def merge(self, incoming: DataFrame, combine, touched: list[str] | None = None) -> list[str]:
+        """Merge ``incoming`` into the partitions it touches; returns their values.
 
         ``combine(stored_or_None, incoming)`` returns the new rows of the
-        touched partitions (an upsert or an insert of unseen keys).
+        touched partitions (an upsert or an insert of unseen keys).  Their
+        values are looked up unless the caller knows them (``touched``).
         """
         incoming = incoming.withColumn("__part", self.partition.cast("string"))
-        # One value per touched partition: bounded by the partitions a load touches.
-        touched = [r[0] for r in incoming.select("__part").distinct().collect()]
+        if touched is None:
+            # One value per touched partition: bounded by the partitions a load touches.
+            touched = [r[0] for r in incoming.select("__part").where("__part IS NOT NULL").distinct().collect()]
         if not touched:
-            return 0
+            return []
         stored = self.read(touched)
         if stored is not None:
             stored = stored.withColumn("__part", self.partition.cast("string"))
         merged = combine(stored, incoming)
         fs, root, jvm = self._fs()
-        import uuid
-
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         merged.write.partitionBy("__part").parquet(staging)
         cur = self._current()
@@ -239,4 +245,13 @@ class PartitionedStore:
             fs.rename(src, dst)
             fs.create(Path(dst, "_SUCCESS")).close()
         fs.delete(Path(staging), True)
-        return len(touched)
+        return touched
+
+    def replace(self, rows: DataFrame, touched: list[str] | None = None) -> DataFrame:
+        """Write ``rows`` as the new version of the partitions they touch, and read that version back.
+
+        Earlier versions stay, so results that still read them keep working.
+        """
+        written = self.merge(rows, lambda stored, new: new, touched)
+        back = self.read(written)
+        return self.spark.createDataFrame([], rows.schema) if back is None else back

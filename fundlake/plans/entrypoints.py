@@ -14,9 +14,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.config import Params
+from fundlake.config import (MARKET_COLUMNS, METRIC_COLUMNS, RETURN_COLUMNS, RISK_ADJUSTED_COLUMNS, RISK_COLUMNS,
+                             Params)
 from fundlake.operators import quality
+from fundlake.operators.cleaning import REQUIRED_TXN_COLUMNS
+from fundlake.operators.facts import FACT_NAV_COLUMNS
 from fundlake.plans import measures, views
+from fundlake.plans.loads import StarStore
 from fundlake.plans.warehouse import Warehouse
 from fundlake.session import shared_dir
 from fundlake.sources.snapshots import write_snapshot
@@ -43,18 +47,20 @@ def warehouse_dir(spark: SparkSession, root: str) -> str:
     return f"{shared_dir(spark)}/fundlake-{tag}"
 
 
-def _snapshot_roundtrip(df: DataFrame, path: str, stamp: dt.date | None = None,
-                        partition_col: str = "snapshot_date") -> DataFrame:
-    """Write ``df`` as a dated snapshot (replacing that date) and read the written rows back."""
-    spark = df.sparkSession
-    stamp = stamp or dt.date.today()
-    write_snapshot(df, path, snapshot=stamp if partition_col == "snapshot_date" else None,
-                   partition_col=partition_col)
-    back = spark.read.parquet(path)
-    if partition_col == "snapshot_date":
-        return back.where(F.col(partition_col) == F.lit(stamp)).drop(partition_col)
-    dates = df.select(partition_col).distinct()
-    return back.join(F.broadcast(dates), partition_col, "left_semi")
+def _published(df: DataFrame, path: str, stamp: dt.date | None = None) -> DataFrame:
+    """``df`` written as today's snapshot (replacing that date) and read back."""
+    return write_snapshot(df, path, stamp or dt.date.today()).select(*df.columns)
+
+
+def _logged(report: DataFrame) -> None:
+    """Log a report of a few rows."""
+    for row in report.collect():
+        log.info("%s", row.asDict())
+
+
+def _star(spark: SparkSession, root: str, store_root: str | None) -> StarStore:
+    """The stored star schema of a landing folder, or the one below ``store_root``."""
+    return StarStore(spark, store_root or f"{warehouse_dir(spark, root)}/star")
 
 
 # ---- sources -------------------------------------------------------------
@@ -62,15 +68,11 @@ def nav_feed_parse(spark: SparkSession, root: str) -> DataFrame:
     """Parse every landed feed file, publish it partitioned by feed date, and read it back."""
     w = _wh(spark, root)
     path = f"{warehouse_dir(spark, root)}/raw/feed"
-    back = _snapshot_roundtrip(w.feed_rows_dated, path, partition_col="feed_date")
+    back = write_snapshot(w.feed_rows_dated, path, partition_col="feed_date")
+    _logged(quality.feed_profile(back))
     return back.select(*FEED_ROW_COLUMNS)
 
 
-def feed_source_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Profile of the parsed feed rows (rows, codes, houses, types, ranges)."""
-    return quality.feed_profile(_wh(spark, root).feed_rows)
-
-
 def latest_feed_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Parsed rows of the newest feed file(s) only."""
     cols = [c for c in FEED_ROW_COLUMNS if not c.startswith("isin")]
@@ -80,35 +82,40 @@ def latest_feed_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def nav_history_merge(spark: SparkSession, root: str) -> DataFrame:
     """Merge landed history chunks (latest landed wins) and publish a dated snapshot."""
     w = _wh(spark, root)
-    return _snapshot_roundtrip(w.history, f"{warehouse_dir(spark, root)}/raw/history")
+    return _published(w.history, f"{warehouse_dir(spark, root)}/raw/history")
 
 
 def quote_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Latest fetch per ticker and day, published as a dated raw snapshot."""
     w = _wh(spark, root)
-    return _snapshot_roundtrip(w.quotes, f"{warehouse_dir(spark, root)}/raw/quotes")
+    return _published(w.quotes, f"{warehouse_dir(spark, root)}/raw/quotes")
 
 
 def clean_quotes(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned quotes in the unified NAV layout, published as a processed snapshot."""
+    """Cleaned quotes in the unified NAV layout, published as a processed snapshot with a logged quality report."""
     w = _wh(spark, root)
-    return _snapshot_roundtrip(w.clean_quotes, f"{warehouse_dir(spark, root)}/processed/quotes")
+    back = _published(w.clean_quotes, f"{warehouse_dir(spark, root)}/processed/quotes")
+    _logged(quality.quality_report(back, "quotes", QUALITY_REQUIRED, QUALITY_KEY, "date", w.params.quotes_max_age, _now(w)))
+    return back
 
 
 def clean_feed_nav(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned feed rows with per-scheme outlier flags, published as a processed snapshot."""
+    """Cleaned feed rows with per-scheme outlier flags, published as a processed snapshot with a logged quality report."""
     w = _wh(spark, root)
-    out = w.clean_feed.drop("fetch_timestamp")
-    return _snapshot_roundtrip(out, f"{warehouse_dir(spark, root)}/processed/feed")
+    back = _published(w.clean_feed.drop("fetch_timestamp"), f"{warehouse_dir(spark, root)}/processed/feed")
+    _logged(quality.quality_report(back, "feed", QUALITY_REQUIRED, QUALITY_KEY, "date", w.params.feed_max_age, _now(w)))
+    return back
 
 
 def clean_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Typed, cleaned transactions, published as a processed snapshot."""
     w = _wh(spark, root)
-    missing = quality.schema_violations(spark, w.raw("fund_txns"), presence_only=True)
-    if missing.count():
-        raise ValueError("landed transactions lack required columns")
-    return _snapshot_roundtrip(w.clean_transactions, f"{warehouse_dir(spark, root)}/processed/transactions")
+    missing = set(REQUIRED_TXN_COLUMNS) - set(w.raw("fund_txns").columns)
+    if missing:
+        raise ValueError(f"landed transactions lack {sorted(missing)}")
+    back = _published(w.clean_transactions, f"{warehouse_dir(spark, root)}/processed/transactions")
+    _logged(quality.freshness(back, "transaction_date", w.params.transactions_max_age, _now(w), "transactions"))
+    return back
 
 
 def rejected_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -142,16 +149,19 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
             .select(*w.dim_date.columns, "is_trading_day"))
 
 
-def dim_amc(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).dim_amc
+def dim_amc(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored dimension after merging what has landed; keys once given never change."""
+    return _star(spark, root, store_root).load_dimension("dim_amc", _wh(spark, root))
 
 
-def dim_category(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).dim_category
+def dim_category(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored dimension after merging what has landed; keys once given never change."""
+    return _star(spark, root, store_root).load_dimension("dim_category", _wh(spark, root))
 
 
-def dim_fund(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).dim_fund.select(*FUND_DIM_COLUMNS)
+def dim_fund(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored dimension after merging what has landed; keys once given never change."""
+    return _star(spark, root, store_root).load_dimension("dim_fund", _wh(spark, root)).select(*FUND_DIM_COLUMNS)
 
 
 def scheme_name_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -161,29 +171,35 @@ def scheme_name_parse(spark: SparkSession, root: str) -> DataFrame:
     return parse(w.feed_rows, w.history)
 
 
-def dim_investor(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).dim_investor
+def dim_investor(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored dimension after merging what has landed; keys once given never change."""
+    return _star(spark, root, store_root).load_dimension("dim_investor", _wh(spark, root))
 
 
-def fact_nav(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fact_nav
+def fact_nav(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored NAV fact after merging what has landed; the numbers of loaded and dropped rows are logged."""
+    return _star(spark, root, store_root).load_nav(_wh(spark, root)).select(*FACT_NAV_COLUMNS)
 
 
 def rejected_nav(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).rejected_nav
 
 
-def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fact_transactions
+def fact_transactions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored transactions after inserting unseen ones; rejected rows are written to a quarantine table."""
+    return _star(spark, root, store_root).load_transactions(_wh(spark, root))
 
 
-def fact_sip(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fact_sip
+def fact_sip(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The stored monthly SIP fact after merging what has landed."""
+    return _star(spark, root, store_root).load_sip(_wh(spark, root).fact_transactions)
 
 
 # ---- series and metrics --------------------------------------------------
-def nav_series(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).nav_series()
+def nav_series(spark: SparkSession, root: str, sources: tuple[str, ...] | None = None,
+               codes: tuple[str, ...] | None = None) -> DataFrame:
+    """NAV series of the funds of some sources (quoted funds by default), or of some codes among them."""
+    return _wh(spark, root).nav_series(sources, codes)
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -194,30 +210,34 @@ def benchmark_align(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).benchmark_align
 
 
-def fund_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fund_metrics
+def _stored_metrics(spark: SparkSession, root: str, store_root: str | None, columns: tuple[str, ...], **params) -> DataFrame:
+    """Compute the metrics, write ``columns`` into the stored returns fact, and return them."""
+    metrics = _wh(spark, root, **{name: value for name, value in params.items() if value is not None}).fund_metrics
+    _star(spark, root, store_root).load_metrics(metrics, columns)
+    return metrics
 
 
-def return_metrics(spark: SparkSession, root: str) -> DataFrame:
-    from fundlake.config import RETURN_COLUMNS
+def fund_metrics(spark: SparkSession, root: str, sources: tuple[str, ...] | None = None, codes: tuple[str, ...] | None = None,
+                 as_of: dt.date | None = None, store_root: str | None = None) -> DataFrame:
+    """All metrics of every quoted fund, or of the given sources and codes, as of its last date or ``as_of``."""
+    return _stored_metrics(spark, root, store_root, METRIC_COLUMNS, metric_sources=sources, fund_codes=codes, as_of=as_of)
 
-    return _wh(spark, root).fund_metrics.select("scheme_code", "as_of", *RETURN_COLUMNS)
 
+def return_metrics(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return _stored_metrics(spark, root, store_root, RETURN_COLUMNS).select("scheme_code", "as_of", *RETURN_COLUMNS)
 
-def risk_metrics(spark: SparkSession, root: str) -> DataFrame:
-    from fundlake.config import RISK_COLUMNS
 
-    return _wh(spark, root).fund_metrics.select("scheme_code", "as_of", *RISK_COLUMNS)
+def risk_metrics(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return _stored_metrics(spark, root, store_root, RISK_COLUMNS).select("scheme_code", "as_of", *RISK_COLUMNS)
 
 
-def risk_adjusted_metrics(spark: SparkSession, root: str) -> DataFrame:
-    from fundlake.config import RISK_ADJUSTED_COLUMNS
+def risk_adjusted_metrics(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return _stored_metrics(spark, root, store_root, RISK_ADJUSTED_COLUMNS).select(
+        "scheme_code", "as_of", *RISK_ADJUSTED_COLUMNS)
 
-    return _wh(spark, root).fund_metrics.select("scheme_code", "as_of", *RISK_ADJUSTED_COLUMNS)
 
-
-def market_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).fund_metrics.select("scheme_code", "as_of", "beta", "alpha")
+def market_metrics(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    return _stored_metrics(spark, root, store_root, MARKET_COLUMNS).select("scheme_code", "as_of", "beta", "alpha")
 
 
 def feed_fund_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -253,13 +273,15 @@ def _aum(w: Warehouse, as_of: dt.date | None = None) -> DataFrame:
                           views.default_as_of(w.fact_nav_wide, as_of))
 
 
-def fund_aum(spark: SparkSession, root: str) -> DataFrame:
-    return _aum(_wh(spark, root))
+def fund_aum(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Assets under management of every fund at a date, by default the last one with prices."""
+    return _aum(_wh(spark, root), as_of)
 
 
-def investor_holdings(spark: SparkSession, root: str) -> DataFrame:
+def investor_holdings(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """What every investor holds at a date, by default the last one with prices."""
     w = _wh(spark, root)
-    return views.investor_holdings(w.fact_sip, w.fact_nav_wide, views.default_as_of(w.fact_nav_wide, None))
+    return views.investor_holdings(w.fact_sip, w.fact_nav_wide, views.default_as_of(w.fact_nav_wide, as_of))
 
 
 def monthly_aum(spark: SparkSession, root: str) -> DataFrame:
@@ -432,10 +454,9 @@ def dq_readiness(spark: SparkSession, root: str) -> DataFrame:
     hi_key = int(p.calendar_end.strftime("%Y%m%d"))
     bounds = cal.select(F.explode(F.array(
         F.struct(F.lit("calendar_min").alias("check"), F.col("lo").cast("long").alias("observed"),
-                 (F.col("lo") == 20150101).alias("passed")),
+                 (F.col("lo") == lo_key).alias("passed")),
         F.struct(F.lit("calendar_max").alias("check"), F.col("hi").cast("long").alias("observed"),
-                 (F.col("hi") == 20261231).alias("passed")))).alias("x")).select("x.*")
-    del lo_key, hi_key
+                 (F.col("hi") == hi_key).alias("passed")))).alias("x")).select("x.*")
     full = w.fund_metrics.where(
         F.col("cagr_1y").isNotNull() & F.col("cagr_3y").isNotNull() & F.col("cagr_5y").isNotNull()
         & F.col("std_dev_1y").isNotNull() & F.col("max_drawdown").isNotNull()).agg(
@@ -460,8 +481,6 @@ def warehouse_refresh(spark: SparkSession, root: str, store_root: str | None = N
     Returns the row count of every stored table.  Loading the same files
     again changes nothing.
     """
-    from fundlake.plans.loads import StarStore
-
     store = StarStore(spark, store_root or _new_store_root(spark, "refresh"))
     return store.load(_wh(spark, root))
 
@@ -473,18 +492,11 @@ def returns_column_upsert(spark: SparkSession, root: str, store_root: str | None
     groups are merged in turn by (scheme_code, as_of); the stored table then
     holds every metric.  Returns the stored table.
     """
-    from fundlake.config import MARKET_COLUMNS, RETURN_COLUMNS, RISK_ADJUSTED_COLUMNS, RISK_COLUMNS
-    from fundlake.operators.merge import TableStore
-    from fundlake.plans.loads import returns_upsert
-
-    # One computation of the metrics feeds all four merges.
-    shared_dir(spark)
-    metrics = _wh(spark, root).fund_metrics.checkpoint()
-    store = TableStore(spark, f"{store_root or _new_store_root(spark, 'returns')}/fact_returns")
-    out = None
+    metrics = _wh(spark, root).fund_metrics  # computed once for all four merges
+    store = StarStore(spark, store_root or _new_store_root(spark, "returns"))
     for group in (RETURN_COLUMNS, RISK_COLUMNS, MARKET_COLUMNS, RISK_ADJUSTED_COLUMNS):
-        out = returns_upsert(store, metrics, group)
-    return out
+        store.load_metrics(metrics, group)
+    return store.read("fact_returns").select("scheme_code", "as_of", *METRIC_COLUMNS)
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -624,8 +636,8 @@ def snapshot_write(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned transactions as today's snapshot twice; the rerun replaces, never appends."""
     w = _wh(spark, root)
     path = f"{warehouse_dir(spark, root)}/processed/transactions-rerun"
-    _snapshot_roundtrip(w.clean_transactions, path)
-    return _snapshot_roundtrip(w.clean_transactions, path)
+    _published(w.clean_transactions, path)
+    return _published(w.clean_transactions, path)
 
 
 def local_trade_date(spark: SparkSession, root: str) -> DataFrame:
@@ -749,7 +761,6 @@ def add_column(spark: SparkSession, root: str) -> DataFrame:
     column is added twice; the second addition changes nothing.  Returns
     the stored table.
     """
-    from fundlake.config import METRIC_COLUMNS
     from fundlake.operators.merge import TableStore, add_missing_columns
 
     w = _wh(spark, root)

@@ -19,13 +19,18 @@ the plans that read it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.config import METRIC_COLUMNS
 from fundlake.operators import dimensions, facts, merge, quality
+from fundlake.operators.checks import metric_bounds
 from fundlake.plans.warehouse import Warehouse
 
+log = logging.getLogger("fundlake.loads")
+
 TABLES = ("dim_date", "dim_amc", "dim_category", "dim_fund", "dim_investor",
           "fact_nav", "fact_transactions", "fact_sip", "fact_returns")
 # Natural keys of each stored table.
@@ -39,8 +44,13 @@ TABLE_KEYS = {
     "fact_sip": ["investor_id", "scheme_code", "month_start"],
     "fact_returns": ["scheme_code", "as_of"],
 }
-# Fund attributes an upsert never changes once stored.
-FUND_FIXED = ("fund_key", "source", "is_benchmark", "inception_date")
+# Columns besides the natural key that an upsert never changes once stored.
+FIXED_COLUMNS = {
+    "dim_amc": ("amc_key",),
+    "dim_category": ("category_key",),
+    "dim_fund": ("fund_key", "source", "is_benchmark", "inception_date"),
+    "dim_investor": ("investor_key",),
+}
 
 
 def fact_partitions() -> dict:
@@ -89,6 +99,8 @@ class StarStore:
                 # A hash includes the date, so its stored copy is in the same month.
                 new = merge.insert_if_absent(stored, rows, "transaction_hash")
                 return new if stored is None else stored.unionByName(new)
+        elif table == "fact_nav":
+            combine = facts.newest_by_precedence
         else:
             def combine(stored, rows):
                 return merge.upsert(stored, rows, TABLE_KEYS[table], update_cols)
@@ -99,53 +111,72 @@ class StarStore:
             store.publish(combine(store.read(), incoming))
         return self.read(table)
 
+    def load_dimension(self, table: str, w: Warehouse) -> DataFrame:
+        """Merge the rows that ``w`` has for one dimension; returns the stored table.
+
+        Natural keys already stored keep their surrogate keys.
+        """
+        stored = self.read(table)
+        if table == "dim_date":
+            rows = w.dim_date
+        elif table == "dim_amc":
+            rows = dimensions.dim_amc(w.feed_rows, w.history, stored)
+        elif table == "dim_category":
+            rows = dimensions.dim_category(w.feed_rows, w.history, stored)
+        elif table == "dim_fund":
+            rows = dimensions.dim_fund(w.feed_rows, w.history, w.tickers, stored)
+        else:
+            rows = dimensions.dim_investor(w.clean_transactions, w.raw("investor_attrs"), stored, w.params.key_buckets)
+        fixed = (*TABLE_KEYS[table], *FIXED_COLUMNS.get(table, ()))
+        return self._merge_publish(table, rows, [c for c in rows.columns if c not in fixed])
+
+    def load_nav(self, w: Warehouse) -> DataFrame:
+        """Upsert the NAV facts of ``w`` and log how many input rows were loaded and dropped."""
+        out = self._merge_publish("fact_nav", w.fact_nav_wide.select(*facts.FACT_NAV_COLUMNS, "source_rank"))
+        log.info("fact_nav: input rows %s", w.nav_counts.get)
+        return out
+
+    def load_transactions(self, w: Warehouse) -> DataFrame:
+        """Insert the transactions not stored yet; rejected rows go to a quarantine table with their reasons."""
+        out = self._merge_publish("fact_transactions", w.fact_transactions)
+        dropped = merge.TableStore(self.spark, f"{self.root}/rejected_transactions").publish(w.rejected_transactions)
+        log.info("fact_transactions: %d input rows dropped", dropped)
+        return out
+
+    def load_sip(self, transactions: DataFrame) -> DataFrame:
+        """Upsert the monthly SIP rows of ``transactions``, which hold all those of their investors and funds."""
+        return self._merge_publish("fact_sip", facts.fact_sip(transactions))
+
+    def load_metrics(self, metrics: DataFrame, columns=METRIC_COLUMNS) -> None:
+        """Write only ``columns`` of the returns fact; values out of range are logged, not refused.
+
+        An incoming null overwrites; other columns of stored rows keep their values.
+        """
+        rows = merge.add_missing_columns(metrics.select("scheme_code", "as_of", *columns), metrics.schema)
+        self._merge_publish("fact_returns", rows.select(*metrics.columns), list(columns))
+        odd = metric_bounds(self.spark, metrics).where(
+            (F.col("status") == "warning") & F.col("metric").isin(*columns)).count()
+        if odd:
+            log.warning("fact_returns: %d metric values out of range", odd)
+
     def load(self, w: Warehouse, metrics: bool = True) -> DataFrame:
         """Load the warehouse's layers into the store; returns the table counts."""
-        self._merge_publish("dim_date", w.dim_date)
-        self._merge_publish(
-            "dim_amc", dimensions.dim_amc(w.feed_rows, w.history, self.read("dim_amc")),
-            ["amc_short_name"])
-        self._merge_publish(
-            "dim_category", dimensions.dim_category(w.feed_rows, w.history, self.read("dim_category")),
-            ["structure_type", "asset_class", "sub_category"])
-        fund_in = dimensions.dim_fund(w.feed_rows, w.history, w.tickers, self.read("dim_fund"))
-        fund = self._merge_publish("dim_fund", fund_in,
-                                   [c for c in fund_in.columns if c not in FUND_FIXED + ("scheme_code",)])
-        inv_in = dimensions.dim_investor(w.clean_transactions, w.raw("investor_attrs"),
-                                         self.read("dim_investor"), w.params.key_buckets)
-        self._merge_publish("dim_investor", inv_in,
-                            [c for c in inv_in.columns if c not in ("investor_key", "investor_id")])
+        for table in ("dim_date", "dim_amc", "dim_category", "dim_investor"):
+            self.load_dimension(table, w)
         # Facts are built against the published fund dimension.
-        w.use_layer("dim_fund", fund)
-        self._merge_publish("fact_nav", w.fact_nav)
-        txn = self._merge_publish("fact_transactions", w.fact_transactions)
+        w.use_layer("dim_fund", self.load_dimension("dim_fund", w))
+        self.load_nav(w)
+        txn = self.load_transactions(w)
         # Holdings are recomputed from every stored transaction of the touched
         # investor-fund pairs, so a late transaction corrects later months.
         touched = w.fact_transactions.select("investor_id", "scheme_code").distinct()
         pairs_txn = txn.join(touched, ["investor_id", "scheme_code"], "left_semi")
-        self._merge_publish("fact_sip", facts.fact_sip(pairs_txn))
+        self.load_sip(pairs_txn)
         if metrics:
             w.use_layer("fact_nav_wide", self._nav_wide(w))
-            self._merge_publish("fact_returns", w.fund_metrics)
+            self.load_metrics(w.fund_metrics)
         return self.counts()
 
     def _nav_wide(self, w: Warehouse) -> DataFrame:
         nav = self.read("fact_nav")
         return nav.withColumn("date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
-
-
-def returns_upsert(store: merge.TableStore, metrics: DataFrame, columns) -> DataFrame:
-    """Merge one metric job's ``columns`` into the stored returns fact and publish it.
-
-    Other metric columns of existing rows keep their stored values; an
-    incoming null overwrites (presence, not value, decides).
-    """
-    stored = store.read()
-    incoming = metrics.select("scheme_code", "as_of", *columns)
-    if stored is None:
-        out = merge.add_missing_columns(
-            incoming, metrics.select("scheme_code", "as_of", *METRIC_COLUMNS).schema)
-    else:
-        out = merge.column_upsert(stored, incoming, ["scheme_code", "as_of"], list(columns))
-    store.publish(out.select("scheme_code", "as_of", *METRIC_COLUMNS))
-    return store.read()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from fundlake.config import FEED_SOURCE, FUND_SOURCES, Params
 from fundlake.session import run_dir
@@ -168,7 +168,8 @@ class Warehouse:
 
     @cached_property
     def _fact_nav_pair(self):
-        return facts.fact_nav_rows(self.nav_input, self.dim_fund, self.calendar)
+        self.nav_counts = Observation("nav rows")
+        return facts.fact_nav_rows(self.nav_input, self.dim_fund, self.calendar, self.nav_counts)
 
     @cached_property
     def fact_nav_wide(self) -> DataFrame:

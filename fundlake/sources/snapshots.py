@@ -1,49 +1,45 @@
-"""Dated snapshots: Parquet datasets partitioned by a date column.
+"""Dated snapshots: one partition a date, each with its own versions.
 
-A same-day rerun replaces only that day's partition (dynamic partition
-overwrite); readers of the newest snapshot prune to one partition.
+A same-day rerun writes a new version of that day's partition.  Readers take
+the newest version, and results of an earlier run keep the one they began with.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.operators.merge import PartitionedStore
+
 SNAPSHOT_COLUMN = "snapshot_date"
 
 
-def write_snapshot(df: DataFrame, path: str, snapshot: dt.date | Column | str | None = None,
-                   partition_col: str = SNAPSHOT_COLUMN) -> None:
-    """Write ``df`` into the partition(s) of ``partition_col``, replacing them.
+def _store(spark: SparkSession, path: str, partition_col: str) -> PartitionedStore:
+    return PartitionedStore(spark, path, F.col(partition_col), partition_col)
+
+
+def write_snapshot(df: DataFrame, path: str, snapshot: dt.date | None = None,
+                   partition_col: str = SNAPSHOT_COLUMN) -> DataFrame:
+    """Write ``df`` into the partition(s) of ``partition_col``, replacing them; returns the written rows.
 
     ``snapshot`` stamps every row with one date; without it the rows must
     already carry ``partition_col`` (e.g. one partition per feed date).
     """
-    if snapshot is not None:
-        value = snapshot if isinstance(snapshot, Column) else (
-            F.col(snapshot) if isinstance(snapshot, str) else F.lit(snapshot))
-        df = df.withColumn(partition_col, value.cast("date"))
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-
-
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    store = _store(df.sparkSession, path, partition_col)
+    if snapshot is None:
+        return store.replace(df)
+    return store.replace(df.withColumn(partition_col, F.lit(snapshot)), [snapshot.isoformat()])
 
 
 def latest_snapshot(spark: SparkSession, path: str, partition_col: str = SNAPSHOT_COLUMN) -> DataFrame:
-    """Rows of the newest partition only.
-
-    The newest date is one scalar read from the partition column; the
-    literal filter then prunes every older partition at the scan.
-    """
-    df = spark.read.parquet(path)
-    newest = df.agg(F.max(partition_col)).first()[0]
-    if newest is None:
+    """Rows of the newest partition only; the other partitions are not read."""
+    store = _store(spark, path, partition_col)
+    dates = store.values()
+    if not dates:
         raise FileNotFoundError(f"no snapshot under {path}")
-    return df.where(F.col(partition_col) == F.lit(newest))
+    return store.read([max(dates)])
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
