@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 from collections import Counter
@@ -42,6 +43,27 @@ def test_quality_counts_and_bands(odd_docs, no_docs, spark):
     assert same.schema == odd_docs.schema and same.exceptAll(odd_docs).count() == 0 and same.count() == odd_docs.count()
 
 
+def test_encoded_data_fails_and_prose_passes_at_every_length(spark, small):
+    pick = random.Random(4)
+
+    def encoded(size: int, kind: str) -> str:
+        """Random bytes made up for the test, as words of base64 or hexadecimal digits."""
+        data = pick.randbytes(size)
+        letters = base64.b64encode(data).decode() if kind == "base64" else data.hex()
+        width = 3 if size <= 256 else 9
+        return " ".join(letters[i : i + width] for i in range(0, len(letters), width))[:size]
+
+    prose = [r.text for r in spark.read.parquet(f"{small}/documents.parquet").orderBy("doc_id").collect() if r.text]
+    fine = [t for t in prose if not slow_counts(t)[-1] and slow_counts(t)[4] < 0.1 * len(t.split())]
+    assert {sum(len(t) > most for most in (512, 1_024, 4_096)) for t in fine} == {0, 1, 2, 3}
+    long = " ".join(t for t in fine)[:20_000]
+    bad = [encoded(n, kind) for n in (250, 500, 600, 1_000, 2_000, 4_096, 9_000, 40_000) for kind in ("base64", "hex")]
+    bad += [long + " " + encoded(20_000, kind) for kind in ("base64", "hex")]
+    rows = [(i, t) for i, t in enumerate([*bad, *fine, long])]
+    kept = {r.doc_id for r in compression_bands(spark.createDataFrame(rows, "doc_id long, text string")).where("kept").collect()}
+    assert kept == set(range(len(bad), len(rows)))
+
+
 def test_licence_phrases_and_notices(odd_docs, no_docs):
     scanner, pick = LicenceScanner(), random.Random(3)
     vocabulary = ["cc", "BY", "by", "general", "public", "license", "all", "rights", "reserved", "gnu", "the", "x-1", "é", "under"]
