@@ -3,6 +3,8 @@
 Replies carry what they answer as quoted lines (``> ...``, nested for older messages). Each quoted passage is
 normalised and hashed, and so is each passage that a message adds itself. Joining the two finds the message
 that a reply answers; following these links gives conversations in reply order, with all quotes removed.
+
+Replies often quote a part only, or answer between the quoted lines. Sentences and lines are therefore hashed too.
 """
 
 from __future__ import annotations
@@ -20,12 +22,29 @@ from fundlake.session import shared_dir, written
 MARKS = re.compile(rb"^(?:[ \t]*>)+ ?")
 #: A line that introduces a quote.
 INTRODUCES = re.compile(rb"^.{0,200}\b(?:wrote|writes|said)\s*:\s*$")
+#: Places in a normalised passage at which a sentence ends.
+SENTENCE_ENDS = re.compile(rb"(?<=[.!?]) |(?<=\xe3\x80\x82)|(?<=\xef\xbc[\x81\x9f])")
+#: Sentences and lines of fewer bytes are too common to tell where they come from.
+PART_BYTES = 12
 #: Consecutive message ids that are searched together for the last message before a reply.
 BLOCK_IDS = 1 << 16
 
 
+def normal(text: bytes) -> bytes:
+    """A text in lower case with one blank between its words."""
+    return b" ".join(text.lower().split())
+
+
+def hashes(lines: list[bytes]) -> list[int]:
+    """Hashes of a passage (even) and of the sentences and lines in it (odd); one that is a single sentence has both."""
+    whole = normal(b" ".join(lines))
+    parts = {x for x in (*SENTENCE_ENDS.split(whole), *map(normal, lines)) if len(x) >= PART_BYTES}
+    number = lambda x: xxhash.xxh64_intdigest(x) - 2**63
+    return [number(whole) & ~1, *(number(x) | 1 for x in parts)]
+
+
 def parsed(text: bytes) -> tuple[str, list[int], list[int], list[int]]:
-    """A message's own text, hashes of its own passages, and level and hash of each quoted passage.
+    """A message's own text, hashes of its own passages and their parts, and level and hash of each quoted one.
 
     A passage is a run of lines at one level without a blank line. Case, line breaks and white space don't count.
     """
@@ -47,7 +66,7 @@ def parsed(text: bytes) -> tuple[str, list[int], list[int], list[int]]:
         else:
             runs.append((level, [body]))
             last = level
-    hashed = [(level, xxhash.xxh64_intdigest(b" ".join(b" ".join(x).lower().split())) - 2**63) for level, x in runs]
+    hashed = [(level, h) for level, x in runs for h in hashes(x)]
     quoted = [(level, h) for level, h in hashed if level]
     return (b"\n".join(own).strip().decode("utf-8", "replace"), [h for level, h in hashed if not level],
             [level for level, _ in quoted], [h for _, h in quoted])
@@ -97,8 +116,8 @@ def quote_links(messages: DataFrame) -> DataFrame:
     """Every message with its conversation, place in it, and text without quotes.
 
     ``messages`` has ``message_id`` (later messages have larger ones) and ``text``. A reply's ``parent_id`` is the latest earlier
-    message that wrote the passage which the reply quotes at the lowest level; of several, the one with most quoted passages,
-    then the latest. Order by ``conversation_id``, ``depth``, ``message_id`` puts every message before its replies.
+    message that wrote the passage, or a sentence or line of it, which the reply quotes at the lowest level; of several, the
+    one with most whole passages, then with most parts, then the latest. Order by ``conversation_id``, ``depth``, ``message_id`` puts every message before its replies.
 
     Messages without a known quote start a conversation, also those with a null or empty text. Repeated ids count once, with
     the greatest text; rows without id are not messages and are left out. Other columns are not read.
@@ -109,8 +128,9 @@ def quote_links(messages: DataFrame) -> DataFrame:
     originals = read.select("message_id", F.explode(F.array_distinct("own")).alias("passage"))
     quotes = read.select("message_id", F.inline(F.arrays_zip(F.col("levels").alias("level"), F.col("quoted").alias("passage"))))
     found = latest_before(quotes, originals).where("source is not null")
-    votes = found.groupBy("message_id", "level", "source").count()
-    parent = votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "count", "source")).getField("source").alias("parent_id"))
+    votes = found.groupBy("message_id", "level", "source").agg(
+        F.count_if(F.col("passage").bitwiseAND(1) == 0).alias("passages"), F.count("*").alias("count"))
+    parent = votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "passages", "count", "source")).getField("source").alias("parent_id"))
     threads = conversations(read.select("message_id").join(parent, "message_id", "left"))
     return (threads.join(read.select("message_id", "own_text"), "message_id")
             .select("conversation_id", "depth", "message_id", "parent_id", F.col("own_text").alias("text")))

@@ -71,6 +71,15 @@ def test_quotes_become_conversations(spark):
         1: (None, 1, 0), 2: (1, 1, 1), 3: (None, 3, 0), 4: (2, 1, 2), 5: (1, 1, 1), 6: (None, 6, 0), 7: (6, 6, 1), 8: (None, 8, 0), 9: (None, 9, 0), 10: (None, 10, 0)}
     assert got[2].text == "Yes, at noon." and got[3].text == "Something else" and got[9].text == ""
     assert parsed(b"")[0] == "" and parsed(b"> a\n> b\nc")[2] == [1]
+    # Mails made up for the test: a trimmed quote, answers between quoted lines, and a whole passage against a later part.
+    parts = [
+        (1, "The hall is free on Friday. Bring your own chairs.\nShall I book it for\nthe whole evening?"), (2, "Good.\n> Bring your own chairs."),
+        (3, "> Shall I book it for\nYes.\n> the whole evening?\nUntil ten."), (4, "Who has a key?"), (5, "Hello all. Who has a key? Bye."),
+        (6, "I have.\n> Who has a key?"),
+    ]
+    cut = {r.message_id: r for r in quote_links(spark.createDataFrame(parts, "message_id long, text string")).collect()}
+    assert {i: r.parent_id for i, r in cut.items()} == {1: None, 2: 1, 3: 1, 4: None, 5: None, 6: 4}
+    assert cut[3].text == "Yes.\nUntil ten."
     chain = [(0, "line 0")] + [(i, f"line {i}\n> line {i - 1}") for i in range(1, 40)]
     deep = quote_links(spark.createDataFrame(chain, "message_id long, text string"))
     assert all((r.conversation_id, r.depth) == (0, r.message_id) for r in deep.collect())
