@@ -50,20 +50,23 @@ def ruled(host: Column, path: Column, rules: dict[str, str]) -> tuple[Column, Co
 
 
 def path_templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (``host``, ``path``, ``n``, ``labelled``, ``good``; a row for each path) with the column ``template``."""
+    """``paths`` (``host``, ``path``, ``n``, ``labelled``, ``good``; a row for each path) with the column ``template``.
+
+    The tree is generalised from the root down, so that the values below a wildcard are counted for all its branches together.
+    """
     plain = F.regexp_replace(F.regexp_replace("path", "^/", ""), "[0-9]+", "#")
-    segments = F.split(plain, "/", DEPTH)
-    steps = F.transform(segments, lambda s, i: F.struct(i.alias("depth"), F.array_join(F.slice(segments, F.lit(1), i), "/").alias("above"), s.alias("segment")))
-    stepped = paths.select("*", F.inline(steps))
-    values = stepped.groupBy("host", "depth", "above", "segment").agg(F.sum("n").alias("pages"))
-    nodes = values.groupBy("host", "depth", "above").agg(F.count("*").alias("n_values"), F.sum("pages").alias("all_pages"))
-    rare = (values.join(nodes.where(F.col("n_values") >= MANY_VALUES), ["host", "depth", "above"])
-            .where(F.col("pages") < RARE * F.col("all_pages")).select("host", "depth", "above", "segment", F.lit("*").alias("wildcard")))
-    return (stepped.join(rare, ["host", "depth", "above", "segment"], "left")
-            .groupBy("host", "path").agg(
-                F.first("n").alias("n"), F.first("labelled").alias("labelled"), F.first("good").alias("good"),
-                F.array_sort(F.collect_list(F.struct("depth", F.coalesce("wildcard", "segment").alias("segment")))).alias("steps"))
-            .select("host", "path", "n", "labelled", "good", F.concat(F.lit("/"), F.array_join("steps.segment", "/")).alias("template")))
+    known = written(paths.select("*", F.split(plain, "/", DEPTH).alias("segments"), F.lit("").alias("template")), "url-segments")
+    node = ["host", "template"]
+    for depth in range(known.agg(F.max(F.size("segments"))).first()[0] or 0):
+        stepped = known.withColumn("segment", F.get("segments", F.lit(depth)))
+        values = stepped.where("segment is not null").groupBy(*node, "segment").agg(F.sum("n").alias("pages"))
+        nodes = values.groupBy(*node).agg(F.count("*").alias("n_values"), F.sum("pages").alias("all_pages"))
+        rare = (values.join(nodes.where(F.col("n_values") >= MANY_VALUES), node)
+                .where(F.col("pages") < RARE * F.col("all_pages")).select(*node, "segment", F.lit("*").alias("wildcard")))
+        longer = F.concat("template", F.lit("/"), F.coalesce("wildcard", "segment"))
+        known = written(stepped.join(rare, [*node, "segment"], "left")
+                        .select(*paths.columns, "segments", F.coalesce(longer, "template").alias("template")), "url-levels")
+    return known.drop("segments")
 
 
 def merged_templates(paths: DataFrame, prior: float) -> DataFrame:
@@ -73,9 +76,12 @@ def merged_templates(paths: DataFrame, prior: float) -> DataFrame:
     one = one.withColumn("siblings", F.regexp_replace("template", r"/[^/*#]+((?:/[^/]*[*#][^/]*|/)*)$", "/~$1"))
     pooled = one.groupBy("host", "siblings").agg(F.sum("labelled").alias("all_labelled"), F.sum("good").alias("all_good"))
     smooth = lambda good, n: (F.col(good) + PRIOR_PAGES * prior) / (F.col(n) + PRIOR_PAGES)
-    share = smooth("all_good", "all_labelled")
-    error = F.sqrt(share * (1 - share) / (F.col("labelled") + PRIOR_PAGES)) + 1e-9
-    alike = F.abs(smooth("good", "labelled") - share) <= SIMILAR * error
+    # The shares are compared without the prior. One good and one bad page more on each side keep the error of few pages above 0.
+    share = lambda good, n: (F.col(good) + 1) / (F.col(n) + 2)
+    spread = lambda good, n: share(good, n) * (1 - share(good, n)) / (F.col(n) + 2)
+    error = F.sqrt(spread("good", "labelled") + spread("all_good", "all_labelled"))
+    apart = F.abs(share("good", "labelled") - share("all_good", "all_labelled"))
+    alike = (F.col("labelled") <= 1) | (apart <= SIMILAR * error)  # a single page can't tell
     joined = one.join(pooled, ["host", "siblings"]).withColumn("merged", F.when(alike, F.col("siblings")).otherwise(F.col("template")))
     purity = joined.groupBy("host", "merged").agg(F.sum("labelled").alias("sum_labelled"), F.sum("good").alias("sum_good"))
     return (joined.select("host", "template", "merged").join(purity, ["host", "merged"])

@@ -57,6 +57,13 @@ def test_url_parts_rules_and_templates(spark):
     assert {r.page_id for r in found if r.verdict == "block"} == {*range(100, 160), 201}
     assert url_templates(spark.createDataFrame([], "page_id long, url string"), URL_RULES).count() == 0
 
+    word = lambda: "".join(random.Random(next(seeds)).choices("abcdefghij", k=9))
+    seeds = iter(range(10_000))
+    users = [(i, f"http://club.org/u/{user}/{word()}", False) for i, user in enumerate(u for u in [word() for _ in range(100)] for _ in range(3))]
+    fine = [(1_000 + i, f"http://club.org/news/{word()}", True) for i in range(2_700)]
+    judged = url_templates(spark.createDataFrame(users + fine, "page_id long, url string, good boolean"), {}, F.col("good")).collect()
+    assert {r.page_id for r in judged if r.verdict == "block"} == set(range(300))
+
 
 def test_quotes_become_conversations(spark):
     # Mails made up for the test.
