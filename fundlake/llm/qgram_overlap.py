@@ -1,6 +1,7 @@
 """Benchmark passages in documents, found by the q-gram lemma and verified by alignment.
 
-Every benchmark item is cut into overlapping windows. A region of a document within ``e`` edits of a window of
+Every benchmark item is cut into overlapping windows, one of them from each word, so that an excerpt holds a window wherever
+it begins. A region of a document within ``e`` edits of a window of
 ``w`` characters shares at least ``w + 1 - q * (e + 1)`` q-grams with it, and these lie on neighbouring diagonals
 (place in the document minus place in the window). Shared q-grams are therefore counted in overlapping bands of
 diagonals; only regions that reach the bound are aligned.
@@ -19,11 +20,14 @@ from fundlake.llm.texts import documents, map_texts
 
 Q = 12
 WINDOW = 100
+#: Words of the shortest excerpt that must be found, and characters between windows within a longer word.
+WORDS = 13
+STEP = 25
 #: Edits allowed for each character of a window.
 EDIT_RATE = 0.06
 #: Benchmark text held by a task at once; a larger benchmark is searched in blocks of this size.
 BLOCK_BYTES = 4_000_000
-#: Positions of documents whose q-grams are held at once.
+#: Positions of documents whose q-grams are held at once, and places of these in windows that are counted at once.
 SPAN = 1 << 20
 #: Bits of a hash that choose a place in the table of known q-grams.
 TABLE_BITS = 22
@@ -63,6 +67,24 @@ def edits(window: bytes, region: bytes, most: int) -> tuple[int, int] | None:
     return (int(row[end]), end) if row[end] <= most else None
 
 
+def windows_of(text: bytes) -> list[bytes]:
+    """The windows of an item: ``WORDS`` words from each word on, and ``WINDOW`` characters at every half of that.
+
+    None is longer than ``WINDOW``. A text without blanks, or with very long words, has windows that begin within words.
+    """
+    spans = {(at, at + WINDOW) for at in (*range(0, len(text) - WINDOW, WINDOW // 2), max(0, len(text) - WINDOW))}
+    starts, at = [], 0
+    for word in text.split(b" "):
+        starts.append(at)
+        at += len(word) + 1
+    ends = [*(s - 1 for s in starts[1:]), len(text)]
+    for first, last in zip(starts, ends[WORDS - 1 :], strict=False):
+        spans.add((first, min(last, first + WINDOW)))
+    for first, last in zip(starts, ends, strict=True):
+        spans.update((at, at + WINDOW) for at in range(first + STEP, min(last, len(text) - WINDOW), STEP))
+    return list(dict.fromkeys(text[begin:end] for begin, end in sorted(spans)))
+
+
 class GramIndex:
     """The q-grams of all windows of some benchmark items."""
 
@@ -70,8 +92,7 @@ class GramIndex:
         self.items = [i for i, _ in items]
         self.windows, self.item, budgets, grams, window, offset = [], [], [], [], [], []
         for number, (_, text) in enumerate(items):
-            for at in sorted({*range(0, len(text) - WINDOW, WINDOW // 2), max(0, len(text) - WINDOW)}):
-                part = text[at : at + WINDOW]
+            for part in windows_of(text):
                 if len(part) < Q:
                     continue
                 # Fewer edits where a short window would share no q-gram with its copy otherwise.
@@ -111,14 +132,22 @@ class GramIndex:
         if len(at) < least:
             return
         # Any region that reaches the bound has that many hits within the length of a window and its edits.
-        dense = at[least - 1 :] - at[: len(at) - least + 1] <= WINDOW + int(self.budget.max())
+        reach = WINDOW + int(self.budget.max())
+        dense = at[least - 1 :] - at[: len(at) - least + 1] <= reach
         steps = np.zeros(len(at) + 1, np.int64)
         np.add.at(steps, np.flatnonzero(dense), 1)
         np.add.at(steps, np.flatnonzero(dense) + least, -1)
         inside = np.cumsum(steps[:-1]) > 0
         at, gram = at[inside], gram[inside]
-        for some in np.array_split(np.arange(len(at)), len(at) // SPAN + 1):
-            yield from self.banded(at[some], gram[some])
+        places = np.cumsum(self.last[gram] - self.first[gram])
+        begin = 0
+        while begin < len(at):
+            done = int(places[begin - 1]) if begin else 0
+            end = max(begin + 1, int(np.searchsorted(places, done + SPAN, "right")))
+            # A block goes on for the length of a window, so that it holds every region that begins in it whole.
+            stop = int(np.searchsorted(at, at[end - 1] + reach, "right"))
+            yield from self.banded(at[begin:stop], gram[begin:stop])
+            begin = end
 
     def banded(self, at: np.ndarray, gram: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Count the hits of each window in overlapping bands of diagonals."""
@@ -184,7 +213,7 @@ def item_blocks(benchmark: DataFrame, most: int = BLOCK_BYTES) -> Iterator[tuple
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` and ``matches``, the benchmark items of which a whole text holds a passage.
 
-    A passage is a window of ``WINDOW`` characters, or a whole shorter item, with ``EDIT_RATE`` edits for each
+    A passage is a window of ``WORDS`` words or ``WINDOW`` characters, or a whole shorter item, with ``EDIT_RATE`` edits for each
     character at most; case and white space don't count. A match has ``item_id``, the number of its ``windows`` found, the
     ``edits`` of the worst, and the first and last word of the text that they touch, from 0. Items shorter than ``Q``
     characters can't be told from chance and match nothing. Null and empty texts have no matches, nor has any text if

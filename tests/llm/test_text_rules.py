@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fundlake.llm import queries
+from fundlake.llm import qgram_overlap, queries
 from fundlake.llm.compression_bands import compression_bands
 from fundlake.llm.licence_automaton import PHRASES, TEMPLATES, LicenceScanner, licence_spans
 from fundlake.llm.qgram_overlap import GramIndex, benchmark_overlaps, edits, plain
@@ -101,6 +101,20 @@ def test_benchmark_passages_are_found_within_the_edit_budget(spark, odd_docs, no
     assert benchmark_overlaps(no_docs, benchmark).count() == 0
 
 
+def test_excerpts_are_found_wherever_they_begin(monkeypatch):
+    pick = random.Random(8)
+    line = lambda n: " ".join("".join(pick.choices("abcdefghijklmno", k=pick.randint(2, 9))) for _ in range(n))
+    item = line(45)
+    words = item.split()
+    texts = [f"{line(20)} {' '.join(words[i : i + 13])} {line(20)}".encode() for i in range(33)]
+    index = GramIndex(((1, item.encode()),))
+    found = index.matches(texts)
+    assert [[m["item_id"] for m in x] for x in found] == [[1]] * 33
+    assert index.matches([line(2_000).encode()]) == [[]]
+    monkeypatch.setattr(qgram_overlap, "SPAN", 50)  # blocks of hits end within passages
+    assert index.matches(texts) == found
+
+
 def test_every_region_within_budget_becomes_a_candidate():
     pick = random.Random(11)
     letters = "abcdefgh "
