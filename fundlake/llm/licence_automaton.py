@@ -3,7 +3,8 @@
 The automaton holds every run of words of every licence template. A text streams through it word by word,
 which gives the longest run that ends at each word and also stands in some template (its matching statistics).
 Long runs of one template that follow each other closely are chained into a span, and the share of the
-template that the span covers tells how certain the finding is.
+template that the span covers tells how certain the finding is. Notices of related licences differ in a few words:
+a span must hold those of its template, and where spans of different licences overlap, the one that covers most words stays.
 """
 
 from __future__ import annotations
@@ -46,8 +47,63 @@ TEMPLATES = (
         details."""),
     ("mpl-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("gpl-2.0", """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License
+        as published by the Free Software Foundation; either version 2 of the License, or (at your option) any
+        later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more
+        details."""),
+    ("lgpl-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License
+        as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any
+        later version. This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more
+        details."""),
+    ("lgpl-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License
+        as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+        later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more
+        details."""),
+    ("agpl-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License
+        as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
+        later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+        implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Affero General Public License for more
+        details."""),
+    ("gpl-2.0", "Licensed under the GNU General Public License, version 2."),
+    ("lgpl-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    ("lgpl-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("agpl-3.0", "Licensed under the GNU Affero General Public License, version 3."),
+    ("gpl-2.0", "Licensed under the GNU General Public License v2.0."),
+    ("gpl-3.0", "Licensed under the GNU General Public License v3.0."),
+    ("lgpl-2.1", "Licensed under the GNU Lesser General Public License v2.1."),
+    ("lgpl-3.0", "Licensed under the GNU Lesser General Public License v3.0."),
+    ("agpl-3.0", "Licensed under the GNU Affero General Public License v3.0."),
+    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies."""),
+    ("unlicense", """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use,
+        compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial
+        or non-commercial, and by any means."""),
+    ("epl-2.0", """This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which
+        is available at https://www.eclipse.org/legal/epl-2.0/"""),
+    ("epl-1.0", """All rights reserved. This program and the accompanying materials are made available under the terms of the Eclipse
+        Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"""),
+    ("cc0-1.0", """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this
+        work."""),
+    ("cc0-1.0", "Licensed under CC0 1.0 Universal."),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0."),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
 )
 
+#: Phrases that tell related licences and their versions apart. A span must hold each that its template has.
+TELLING = ("gnu general", "gnu lesser", "gnu affero", "version 2 of the", "version 2 1 of the", "version 3 of the",
+           "public license version 2", "public license version 2 1", "public license version 3", "public license v2",
+           "public license v3", "eclipse public license 2",
+           "eclipse public license v1", "attribution 4", "attribution sharealike", "attribution noncommercial 4",
+           "attribution noncommercial sharealike", "by sa", "by nc", "by nc sa", "by nc nd")
+
 #: A run of fewer words is no evidence, unless it is a whole template.
 MIN_RUN = 5
 #: Words that may stand between two runs of one span, such as a changed name.
@@ -131,6 +187,8 @@ class LicenceScanner:
         number: dict[bytes, int] = defaultdict(lambda: len(number))
         self.sequences = [[number[w] for w in words_of(t.encode())] for t in (*phrases, *(text for _, text in templates))]
         self.number = dict(number)
+        joined = [self.joined(words_of(t.encode())) for t in (*phrases, *(text for _, text in templates))]
+        self.telling = [[p for p in (f" {x} ".encode() for x in TELLING) if p in text] for text in joined]
         self.automaton = a = SuffixAutomaton(self.sequences)
         #: For each state the phrases that its runs end with.
         self.phrases: list[list[int]] = [[] for _ in a.length]
@@ -143,6 +201,11 @@ class LicenceScanner:
             self.phrases[state] += self.phrases[a.link[state]]
         self.least = min([min_run, *map(len, self.sequences[self.n_phrases :])])
 
+    @staticmethod
+    def joined(words: list[bytes]) -> bytes:
+        """Words with a blank around each, in which phrases can be searched."""
+        return b" " + b" ".join(words) + b" "
+
     def runs(self, words: list[bytes]):
         """The long runs that can't grow, as (end, length, state), and every place of a phrase, as (start, phrase)."""
         a, get, least = self.automaton, self.number.get, self.least
@@ -172,8 +235,8 @@ class LicenceScanner:
             runs.append((len(words), length, state))
         return runs, places
 
-    def spans(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-        """Chains of long runs that cover enough of a template: (label, start, end, share covered)."""
+    def spans(self, runs: list[tuple[int, int, int]], words: list[bytes]) -> list[tuple[str, int, int, float]]:
+        """Chains of long runs that cover enough of a template, and its telling phrases: (label, start, end, share covered)."""
         chains: dict[int, list[list[int]]] = defaultdict(list)
         for end, length, state in runs:
             for number, at in self.automaton.ends[state].items():
@@ -187,15 +250,22 @@ class LicenceScanner:
                     known[-1][1:] = [end, covered, at]
                 else:
                     known.append([start, end, length, at])
-        return [(self.labels[number], start, end, min(1.0, covered / len(self.sequences[number])))
-                for number, found in chains.items() for start, end, covered, _ in found
-                if covered >= self.min_cover * len(self.sequences[number])]
+        enough = [(covered, min(1.0, covered / len(self.sequences[number])), start, end, self.labels[number])
+                  for number, found in chains.items() for start, end, covered, _ in found
+                  if covered >= self.min_cover * len(self.sequences[number])
+                  and (not self.telling[number] or all(p in self.joined(words[start:end]) for p in self.telling[number]))]
+        kept, owner = [], {}  # the label that each word belongs to
+        for _, share, start, end, label in sorted(enough, reverse=True):
+            if all(owner.get(at, label) == label for at in range(start, end)):
+                kept.append((label, start, end, share))
+                owner.update(dict.fromkeys(range(start, end), label))
+        return kept
 
     def scan(self, text: bytes) -> tuple:
         """The values of :func:`licence_spans` for one text."""
         words = words_of(text)
         runs, places = self.runs(words)
-        spans = self.spans(runs)
+        spans = self.spans(runs, words)
         starts = [start for start, _ in places]
         base = {self.labels[phrase] for _, phrase in places}
         score = max([share for *_, share in spans] + [0.5 * bool(base)])

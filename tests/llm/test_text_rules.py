@@ -79,6 +79,7 @@ def test_licence_phrases_and_notices(odd_docs, no_docs):
     for label, text in TEMPLATES:
         changed = f"some words first {text} and more after".replace("software", "library")
         assert label in scanner.scan(changed.encode())[5].split(",")
+        assert {x.split(":")[0] for x in scanner.scan(changed.encode())[7]} == {label}
     assert scanner.scan(b"the rights to use this software and the license are here")[5] == ""
     assert licence_spans(odd_docs).where("n_base = 0 and labels = ''").count() == odd_docs.count()
     assert licence_spans(no_docs).count() == 0
