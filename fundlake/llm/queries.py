@@ -18,15 +18,23 @@ from fundlake.llm.licence_automaton import licence_spans
 from fundlake.llm.qgram_overlap import benchmark_overlaps
 from fundlake.llm.ring_shards import ring_shards
 from fundlake.llm.simhash_index import simhash_groups
+from fundlake.llm.target_sampling import target_sample
+from fundlake.llm.token_counts import token_counts
 from fundlake.llm.token_records import read_records, records_folder, write_records
 from fundlake.llm.toxic_sentences import toxic_sentences, train
 from fundlake.llm.url_templates import url_templates
+from fundlake.llm.vector_codes import codebooks_digest, label_errors, vector_codes
+from fundlake.session import written
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 SHARDS = 40
 #: One document in this many is held out from training.
 FOLDS = 5
 END_ID = 2
+#: Percentage of the documents that is drawn for a target corpus.
+DRAWN = 25
+#: Tokens that fit into the training context.
+CONTEXT = 2048
 #: Share of symbols in a page's source from which the page counts as a bad one.
 JUNK = 0.04
 
@@ -109,3 +117,20 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and compression ratios of every document, and whether it is fit for training."""
     return compression_bands(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio", "outside")
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How like the benchmark every document is, and the rank of those drawn for training."""
+    return target_sample(table(spark, folder, "documents"), table(spark, folder, "benchmark"), DRAWN)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every embedding with its error, the error of its label and a digest of the codebooks."""
+    codes, codebooks = vector_codes(table(spark, folder, "embeddings"))
+    return label_errors(written(codes, "vector-codes")).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def context_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The bytes and tokens of every document, and whether it is longer than the training context."""
+    return token_counts(table(spark, folder, "documents"), tokenizer("word_bpe_49k"), CONTEXT)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 #: Rows, and about as many bytes, that are worked on at once, so that a run of very long texts stays small in memory.
 SLICE_ROWS = 1000
 SLICE_BYTES = 4_000_000
+#: Longer texts are cut into blocks of about this size where an operator can work on one after the other.
+BLOCK_BYTES = 1 << 20
+BLANK = re.compile(rb"[\t-\r ]")
 
 
 def utf8(column: Column | str = "text") -> Column:
@@ -73,3 +78,32 @@ def rows_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], conditi
 def each(one: Callable[[bytes], tuple]) -> Callable[[list], list[tuple]]:
     """A batch function that applies ``one`` to every value."""
     return lambda values: [one(v) for v in values]
+
+
+def blocks(text: bytes, size: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """A text in blocks that end with white space, so that no word is cut. Only a word that long makes a block longer."""
+    at = 0
+    while at < len(text):
+        blank = BLANK.search(text, at + size)
+        end = blank.end() if blank else len(text)
+        yield text[at:end]
+        at = end
+
+
+def totals(rows: DataFrame, counted: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum over all rows of an array of whole numbers that ``counted`` makes of each batch.
+
+    Every task adds up its own batches first. The array has one length whatever the data, so only that much reaches the
+    driver. No rows give an empty array.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                more = counted(batch).astype(np.int64)
+                total = more if total is None else total + more
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], names=["at", "n"])
+
+    sums = rows.mapInArrow(run, "at int, n long").groupBy("at").agg(F.sum("n").alias("n")).collect()
+    return np.array([n for _, n in sorted(sums)], np.int64)
