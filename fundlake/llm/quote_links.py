@@ -92,6 +92,25 @@ def latest_before(quotes: DataFrame, originals: DataFrame) -> DataFrame:
     return near.join(far, ["passage", "block"]).select("passage", "message_id", "level", F.coalesce("source", "older").alias("source"))
 
 
+def sources_of_all(quotes: DataFrame, originals: DataFrame, read: DataFrame) -> DataFrame:
+    """``message_id`` and ``whole``, the last earlier message that wrote everything the reply quotes at its lowest level.
+
+    Quotes that nobody wrote don't count. Replies that quote the same are searched as one, among the writers of the rarest
+    passage only; whoever wrote all of it is then looked up like the writer of a single passage.
+    """
+    writers = originals.groupBy("passage").count()
+    levels = (quotes.join(writers, "passage").groupBy("message_id", "level")
+              .agg(F.sort_array(F.collect_set(F.struct("count", "passage"))).alias("found")))
+    lowest = levels.groupBy("message_id").agg(F.min(F.struct("level", "found")).alias("q")).select(
+        "message_id", "q.level", F.col("q.found.passage").alias("passages"))
+    several = lowest.where(F.size("passages") > 1).withColumn("all", F.xxhash64("passages"))
+    once = several.groupBy("all").agg(F.first("passages").alias("passages"))
+    complete = (once.withColumn("passage", F.col("passages")[0]).join(originals, "passage").join(read.select("message_id", "own"), "message_id")
+                .where(F.size(F.array_except("passages", "own")) == 0).select(F.col("all").alias("passage"), "message_id"))
+    asked = several.select(F.col("all").alias("passage"), "message_id", "level")
+    return latest_before(asked, complete).where("source is not null").select("message_id", F.col("source").alias("whole"))
+
+
 def conversations(links: DataFrame) -> DataFrame:
     """``links`` (``message_id``, ``parent_id`` or null) with ``conversation_id``, the first message, and ``depth``, the steps to it.
 
@@ -116,8 +135,9 @@ def quote_links(messages: DataFrame) -> DataFrame:
     """Every message with its conversation, place in it, and text without quotes.
 
     ``messages`` has ``message_id`` (later messages have larger ones) and ``text``. A reply's ``parent_id`` is the latest earlier
-    message that wrote the passage, or a sentence or line of it, which the reply quotes at the lowest level; of several, the
-    one with most whole passages, then with most parts, then the latest. Order by ``conversation_id``, ``depth``, ``message_id`` puts every message before its replies.
+    message that wrote everything which the reply quotes at the lowest level. If no message did, each quoted passage, and each
+    sentence or line of it, stands for its latest earlier writer; the one with most whole passages counts, then with most
+    parts, then the latest. Order by ``conversation_id``, ``depth``, ``message_id`` puts every message before its replies.
 
     Messages without a known quote start a conversation, also those with a null or empty text. Repeated ids count once, with
     the greatest text; rows without id are not messages and are left out. Other columns are not read.
@@ -130,7 +150,9 @@ def quote_links(messages: DataFrame) -> DataFrame:
     found = latest_before(quotes, originals).where("source is not null")
     votes = found.groupBy("message_id", "level", "source").agg(
         F.count_if(F.col("passage").bitwiseAND(1) == 0).alias("passages"), F.count("*").alias("count"))
-    parent = votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "passages", "count", "source")).getField("source").alias("parent_id"))
+    parent = votes.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "passages", "count", "source")).getField("source").alias("source"))
+    parent = parent.join(sources_of_all(quotes, originals, read), "message_id", "left").select(
+        "message_id", F.coalesce("whole", "source").alias("parent_id"))
     threads = conversations(read.select("message_id").join(parent, "message_id", "left"))
     return (threads.join(read.select("message_id", "own_text"), "message_id")
             .select("conversation_id", "depth", "message_id", "parent_id", F.col("own_text").alias("text")))

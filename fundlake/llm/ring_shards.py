@@ -13,22 +13,30 @@ from __future__ import annotations
 import json
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.session import written
 
 #: Points of each shard on the ring.
 POINTS = 64
-#: Parts in which the rows of each arc are numbered, by separate tasks.
-PARTS = 8
+#: The rows of each arc are numbered in blocks, by separate tasks: of a million rows of a task's output at most.
+BLOCK_BITS = 20
+
+
+def cell_of(number: Column, cells: int) -> Column:
+    """The cell of a hash value on a ring of ``cells`` (a power of two). More cells only make the places finer."""
+    return F.shiftrightunsigned(number, 65 - cells.bit_length())
 
 
 def ring_owners(spark: SparkSession, shards: int, points: int) -> tuple[list[int], list[int]]:
-    """The ring as equal cells: the arc of each cell, and the shard that each arc leads to."""
+    """The ring as equal cells: the arc of each cell, and the shard that each arc leads to.
+
+    A shard's points don't depend on the number of shards, so one more shard only takes arcs from others.
+    """
     cells = 16 << (shards * points - 1).bit_length()
-    at = F.pmod(F.xxhash64(F.lit("shard"), F.col("id")), F.lit(cells))
-    nodes = spark.range(shards * points).select(at.alias("cell"), (F.col("id") % shards).alias("shard")).collect()
+    nodes = spark.range(shards * points).select(
+        cell_of(F.xxhash64(F.lit("shard"), F.col("id")), cells).alias("cell"), F.floor(F.col("id") / points).alias("shard")).collect()
     owner = {r["cell"]: r["shard"] for r in sorted(nodes, key=lambda r: (r["cell"], -r["shard"]))}
     ends = sorted(owner)
     arcs = [arc for arc, (a, b) in enumerate(pairwise([-1, *ends])) for _ in range(b - a)]
@@ -59,23 +67,23 @@ def routed(counts: list[int], owners: list[int], shares: list[int]) -> list[tupl
     return plan
 
 
-def ring_shards(rows: DataFrame, shards: int, key: str = "doc_id", points: int = POINTS, parts: int = PARTS) -> DataFrame:
+def ring_shards(rows: DataFrame, shards: int, key: str = "doc_id", points: int = POINTS) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, 2, ... within the shard).
 
     Shard sizes differ by one row at most. All other columns stay; columns named ``shard`` or ``slot`` are
     replaced. The rows are written once to the shared folder, so pass only the columns that you need.
 
-    Null, repeated and fully equal keys are placed like any other: rows are numbered in parts by their place
-    in the written table, so that copies of one row do not meet in one task. An empty table gives an empty one.
+    One more shard moves few rows besides those that it takes. Null, repeated and fully equal keys are placed like any other: rows
+    are numbered in blocks by their place in the written table, so that copies of one row do not meet in one task. An empty table gives an empty one.
     """
     spark = rows.sparkSession
     rows = rows.drop("shard", "slot")
     arcs, owners = ring_owners(spark, shards, points)
-    cell = F.pmod(F.xxhash64(F.lit("row"), key), F.lit(len(arcs))).cast("int")
+    cell = cell_of(F.xxhash64(F.lit("row"), key), len(arcs)).cast("int")
     arc_of = F.from_json(F.lit(json.dumps(arcs)), "array<int>")
     numbered = F.monotonically_increasing_id()
     placed = written(rows.select(F.struct(*rows.columns).alias("row"), F.element_at(arc_of, cell + 1).alias("arc"),
-                                 numbered.alias("number"), F.pmod(numbered, F.lit(parts)).alias("part")), "ring")
+                                 numbered.alias("number"), F.shiftright(numbered, BLOCK_BITS).alias("part")), "ring")
 
     sizes = placed.groupBy("arc", "part").count()
     counted = {r["arc"]: r["n"] for r in sizes.groupBy("arc").agg(F.sum("count").alias("n")).collect()}
@@ -86,11 +94,11 @@ def ring_shards(rows: DataFrame, shards: int, key: str = "doc_id", points: int =
     moves = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps([dict(zip(names, p, strict=True)) for p in plan])),
                                                        "array<struct<arc:int,first:long,end:long,shard:int,slot:long>>")))
 
-    # Both tables have a few rows for each point of the ring, however many rows are placed.
+    # A row for each arc and block.
     before = Window.partitionBy("arc").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("arc", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     within = F.row_number().over(Window.partitionBy("arc", "part").orderBy("number")) - 1
-    return (placed.withColumn("within", within).join(F.broadcast(starts), ["arc", "part"])
-            .withColumn("at", F.col("start") + F.col("within")).join(F.broadcast(moves), "arc")
+    return (placed.withColumn("within", within).join(starts, ["arc", "part"])
+            .withColumn("at", F.col("start") + F.col("within")).join(F.broadcast(moves), "arc")  # a few rows for each point of the ring
             .where("at >= first and at < end")
             .select("row.*", "shard", (F.col("slot") + F.col("at") - F.col("first")).alias("slot")))

@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 #: Characters that the tokenizers' patterns take as white space.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-#: A word of Latin letters, and the marks after it. Tokenizers that part letters from marks encode the two apart.
-MARKED = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-/:-@\\[-`{-~]+)")
+#: A word of Latin letters, and the marks after it. Tokenizers that part letters from marks encode the two apart. The capital I
+#: with a dot is left out: its lower case has a mark of its own, which joins those after it.
+MARKED = re.compile("( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([!-/:-@\\[-`{-~]+)")
 
 
 @lru_cache(maxsize=4)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundlake.llm.queries import URL_RULES
@@ -24,6 +25,14 @@ def test_shards_are_even_and_slots_have_no_gaps(spark, odd_docs, no_docs):
     assert ring_shards(odd_docs, 3).count() == odd_docs.count() and ring_shards(no_docs, 3).count() == 0
 
 
+@pytest.mark.parametrize("shards", [32, 40])
+def test_one_more_shard_moves_few_rows(spark, shards):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"))
+    before, after = ({r.doc_id: r.shard for r in ring_shards(rows, n).collect()} for n in (shards, shards + 1))
+    moved = [i for i in before if before[i] != after[i]]
+    assert 20_000 // (shards + 1) <= len(moved) < 2_000
+
+
 def test_only_overflow_leaves_its_shard():
     pick = random.Random(2)
     owners = [pick.randrange(5) for _ in range(60)]
@@ -65,6 +74,21 @@ def test_url_parts_rules_and_templates(spark):
     assert {r.page_id for r in judged if r.verdict == "block"} == set(range(300))
 
 
+def test_the_parent_wrote_all_that_is_quoted(spark):
+    """Random threads, made up for the test, in which passages repeat, against a search of all earlier messages."""
+    pick = random.Random(6)
+    passages = [f"passage number {i} of the thread" for i in range(12)]
+    wrote, mails, parents = {}, [], {}
+    for at in range(400):
+        wrote[at] = set(pick.sample(passages, pick.randrange(1, 5)))
+        quoted = sorted(pick.sample(sorted(wrote[pick.randrange(at)]), 1)) if at and pick.random() < 0.2 else sorted(wrote[pick.randrange(at)]) if at else []
+        fits = [m for m in range(at) if quoted and wrote[m].issuperset(quoted)]
+        parents[at] = max(fits, default=None)
+        mails.append((at, "\n\n".join([*(f"> {q}" for q in quoted), *sorted(wrote[at])])))
+    got = quote_links(spark.createDataFrame(mails, "message_id long, text string").repartition(4)).collect()
+    assert {r.message_id: r.parent_id for r in got} == parents
+
+
 def test_quotes_become_conversations(spark):
     # Mails made up for the test.
     mails = [

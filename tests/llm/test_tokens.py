@@ -35,6 +35,13 @@ def test_words_known_and_new_equal_the_whole(word_bpe):
     assert [np.frombuffer(x, "<u2").tolist() for x in packed] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_every_letter_before_a_mark_equals_the_library(word_bpe):
+    pieces, plain = pieces_of(word_bpe, "<u2"), loaded(word_bpe)
+    words = [f"{before}{chr(i)}{mark}" for i in range(0xC0, 0x250) for before in ("", "K") for mark in (".", "!", "'s")]
+    packed = pieces.encode_all([[word] for word in words])
+    assert [np.frombuffer(x, "<u2").tolist() for x in packed] == [plain.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_any_ids_are_decoded(spark, byte_bpe):
     plain, pick = loaded(byte_bpe), random.Random(2)
     rows = [(i, [pick.randrange(plain.get_vocab_size()) for _ in range(i % 30)]) for i in range(500)] + [(None, None)]
