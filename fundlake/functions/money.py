@@ -14,9 +14,10 @@ def txn_hash(investor_id: Column, scheme_code: Column, txn_date: Column,
     """Lower-case hex SHA-256 of the transaction's content fields joined by '|'.
 
     The date is written yyyy-MM-dd and the amount rounded half up to exactly
-    two decimals, so identical same-day transactions share a hash.
+    two decimals, so identical same-day transactions share a hash.  An amount
+    of more digits than a decimal holds is written as the number it is.
     """
-    amount_text = amount.cast("decimal(18,2)").cast("string")
+    amount_text = F.coalesce(amount.try_cast("decimal(38,2)").cast("string"), amount.cast("string"))
     return F.sha2(F.concat_ws("|", investor_id, scheme_code,
                               F.date_format(txn_date, "yyyy-MM-dd"), amount_text, txn_type), 256)
 

@@ -110,17 +110,16 @@ def not_null_gate(df: DataFrame, cols=("ticker", "date", "nav"), label: str = "n
 
 
 def clean_quotes(ingested: DataFrame, tz: str = "Asia/Kolkata", z_threshold: float = 5.0) -> DataFrame:
-    """Ingested quotes -> local trade date -> trailing null dropped -> outliers -> unified, gated.
+    """Ingested quotes -> trailing null dropped -> local trade date -> outliers -> unified, gated.
 
     A dropped last row has no close, so it counts in neither mean nor deviation: one aggregate per ticker serves
-    both steps.
+    both steps. The last row is found by its instant, as two instants may fall on one local date.
     """
-    df = local_trade_date(ingested, "date", tz)
     close = F.when(~F.isnan("close"), F.col("close"))
-    df = _with_group_stats(df, "ticker", {"__last": F.max("date"), "__mean": F.avg(close), "__sd": F.stddev_samp(close)})
+    df = _with_group_stats(ingested, "ticker", {"__last": F.max("date"), "__mean": F.avg(close), "__sd": F.stddev_samp(close)})
     df = df.where(~((F.col("date") == F.col("__last")) & F.col("close").isNull()))
     z = F.try_divide(F.col("close") - F.col("__mean"), F.when(F.col("__sd") != 0, F.col("__sd")))
-    df = df.withColumn("is_outlier", F.coalesce(F.abs(z) > z_threshold, F.lit(False)))
+    df = local_trade_date(df.withColumn("is_outlier", F.coalesce(F.abs(z) > z_threshold, F.lit(False))), "date", tz)
     return not_null_gate(unify_quotes(df), label="quotes")
 
 
@@ -195,11 +194,6 @@ def missing_to_null(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
         if c in targets else F.col(c) for c in df.columns])
 
 
-def positive_nav(df: DataFrame, col: str = "nav") -> DataFrame:
-    """Rows whose NAV is set, finite and positive."""
-    return df.where(F.col(col).isNotNull() & ~F.isnan(col) & (F.col(col) > 0))
-
-
 def equity_scheme_pool(snapshot: DataFrame, min_matches: int = 30) -> DataFrame:
     """Equity schemes of a feed snapshot, or every scheme when fewer than ``min_matches`` are.
 

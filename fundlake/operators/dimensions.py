@@ -93,6 +93,19 @@ def feed_scheme_attributes(feed_rows: DataFrame, history: DataFrame) -> DataFram
                        "a.isin_div_payout", "a.isin_div_reinvestment")
 
 
+def feed_labels(feed_rows: DataFrame, history: DataFrame) -> DataFrame:
+    """``amc_name`` and ``raw_category`` of every feed scheme: of each the latest-dated text that isn't empty, or null."""
+    def dated(df: DataFrame, rank: int) -> DataFrame:
+        latest = {name: F.struct("date", F.lit(rank).alias("rank"), strip_ws(c).alias("text"))
+                  for name, c in (("amc_name", "amc"), ("raw_category", "scheme_type"))}
+        return df.select(strip_ws("scheme_code").alias("scheme_code"),
+                         *[F.when(x.text != "", x).alias(name) for name, x in latest.items()])
+
+    rows = dated(feed_rows, 1).unionByName(dated(history, 2))
+    return rows.groupBy("scheme_code").agg(F.max("amc_name").getField("text").alias("amc_name"),
+                                           F.max("raw_category").getField("text").alias("raw_category"))
+
+
 FUND_COLUMNS = ("fund_key", "scheme_code", "fund_name", "base_fund_name", "plan_type", "option_type",
                 "amc_name", "sub_category", "isin_growth", "isin_idcw", "source", "is_benchmark",
                 "is_active", "inception_date", "raw_category")

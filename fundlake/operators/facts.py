@@ -15,10 +15,20 @@ from fundlake.operators.cleaning import missing_field, typed_transactions
 # Precedence when several inputs carry the same scheme-day: quotes, then the
 # merged history, then the daily feed (latest file and line first).
 QUOTE_RANK, HISTORY_RANK, FEED_RANK = 3, 2, 1
+# Types of the prices and amounts of the facts.
+PRICE, AMOUNT = "decimal(18,4)", "decimal(18,2)"
 FACT_NAV_COLUMNS = ("scheme_code", "date_key", "nav", "open_price", "high_price", "low_price", "volume",
                     "source", "is_outlier")
 
 
+def quote_input(clean_quotes: DataFrame) -> DataFrame:
+    """Cleaned quotes in the layout of the NAV fact's input."""
+    return clean_quotes.select(
+        F.col("ticker").alias("scheme_code"), "date", "nav", "open", "high", "low", "volume", "source",
+        "is_outlier", F.lit(QUOTE_RANK).alias("rank"), F.lit(None).cast("string").alias("file_name"),
+        F.lit(None).cast("long").alias("line_no"))
+
+
 def nav_fact_input(clean_quotes: DataFrame, clean_feed_rows: DataFrame, history: DataFrame) -> DataFrame:
     """Union of the three NAV inputs in one layout with a precedence rank.
 
@@ -26,9 +36,7 @@ def nav_fact_input(clean_quotes: DataFrame, clean_feed_rows: DataFrame, history:
     ``line_no``.
     """
     null_d, null_l, null_s = (F.lit(None).cast(t) for t in ("double", "long", "string"))
-    q = clean_quotes.select(
-        F.col("ticker").alias("scheme_code"), "date", "nav", "open", "high", "low", "volume", "source",
-        "is_outlier", F.lit(QUOTE_RANK).alias("rank"), null_s.alias("file_name"), null_l.alias("line_no"))
+    q = quote_input(clean_quotes)
     f = clean_feed_rows.select(
         F.col("ticker").alias("scheme_code"), "date", "nav", "open", "high", "low", "volume", "source",
         "is_outlier", F.lit(FEED_RANK).alias("rank"), "file_name", "line_no")
@@ -46,7 +54,8 @@ def nav_reject_reason(calendar: tuple[dt.date, dt.date], known_fund: Column) ->
     out_cal = F.col("date").isNull() | (F.col("date") < F.lit(start)) | (F.col("date") > F.lit(end))
     return (F.when(bad_nav, F.lit("non_positive_nav"))
             .when(out_cal, F.lit("date_outside_calendar"))
-            .when(~known_fund, F.lit("unknown_fund")))
+            .when(~known_fund, F.lit("unknown_fund"))
+            .when(F.col("nav").try_cast(PRICE).isNull(), F.lit("nav_out_of_range")))
 
 
 def _with_fund_flag(df: DataFrame, dim_fund: DataFrame, col: str = "scheme_code") -> DataFrame:
@@ -61,15 +70,20 @@ def _with_fund_flag(df: DataFrame, dim_fund: DataFrame, col: str = "scheme_code"
             .withColumn("__known", F.coalesce("__known", F.lit(False))).drop("__code"))
 
 
+def judged_navs(nav_input: DataFrame, dim_fund: DataFrame, calendar) -> DataFrame:
+    """``nav_input`` with the ``reason`` why a row doesn't load, or null."""
+    flagged = _with_fund_flag(nav_input, dim_fund)
+    return flagged.withColumn("reason", nav_reject_reason(calendar, F.col("__known")))
+
+
 def fact_nav_rows(nav_input: DataFrame, dim_fund: DataFrame, calendar,
                   counts: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """(loaded, rejected): one fact row per scheme-day, and every rule-rejected row.
 
-    ``source_rank`` of a loaded row is its input's precedence.  ``counts`` receives the numbers of input rows
+    ``source_rank`` of a loaded row is its input's precedence, ``price`` its NAV before rounding.  ``counts`` receives the numbers of input rows
     ``loaded`` and ``dropped`` when the loaded rows are written.
     """
-    flagged = _with_fund_flag(nav_input, dim_fund)
-    flagged = flagged.withColumn("reason", nav_reject_reason(calendar, F.col("__known")))
+    flagged = judged_navs(nav_input, dim_fund, calendar)
     rejected = flagged.where(F.col("reason").isNotNull()).select(
         "scheme_code", "date", "nav", "source", "reason")
     if counts is not None:
@@ -79,16 +93,33 @@ def fact_nav_rows(nav_input: DataFrame, dim_fund: DataFrame, calendar,
     best = (good.groupBy("scheme_code", "date")
             .agg(F.max(F.struct("rank", "file_name", "line_no", "nav", "open", "high", "low", "volume",
                                 "source", "is_outlier")).alias("p")))
-    dec = "decimal(18,4)"
     loaded = best.select(
         "scheme_code", "date", date_key(F.col("date")).alias("date_key"),
-        F.col("p.nav").cast(dec).alias("nav"), F.col("p.open").cast(dec).alias("open_price"),
-        F.col("p.high").cast(dec).alias("high_price"), F.col("p.low").cast(dec).alias("low_price"),
+        F.col("p.nav").cast(PRICE).alias("nav"), F.col("p.open").try_cast(PRICE).alias("open_price"),
+        F.col("p.high").try_cast(PRICE).alias("high_price"), F.col("p.low").try_cast(PRICE).alias("low_price"),
         F.col("p.volume").alias("volume"), F.col("p.source").alias("source"),
-        F.col("p.is_outlier").alias("is_outlier"), F.col("p.rank").alias("source_rank"))
+        F.col("p.is_outlier").alias("is_outlier"), F.col("p.rank").alias("source_rank"),
+        F.col("p.nav").alias("price"))
     return loaded, rejected
 
 
+def load_audit(nav_input: DataFrame, rejected_navs: DataFrame, candidates: DataFrame, rejected_txns: DataFrame) -> DataFrame:
+    """The number of input rows of both fact loads by outcome: loaded, superseded by a better row of the same day, or why not.
+
+    ``nav_input`` and ``candidates`` are the rows that load or are superseded, the others those written to quarantine. Copies are
+    counted by key first, so one repeated key is no burden.
+    """
+    def outcomes(table: str, good: DataFrame, keys: list[str], spare: str, rejected: DataFrame) -> DataFrame:
+        copies = good.groupBy(*keys).count()
+        kept = copies.agg(F.count("*").alias("loaded"), F.sum(F.col("count") - 1).alias(spare))
+        kept = kept.select(F.inline(F.array(*[F.struct(F.lit(c).alias("outcome"), F.col(c).alias("row_count")) for c in kept.columns])))
+        counts = kept.unionByName(rejected.groupBy(F.col("reason").alias("outcome")).agg(F.count("*").alias("row_count")))
+        return counts.groupBy(F.lit(table).alias("table_name"), "outcome").agg(F.sum("row_count").alias("row_count")).where("row_count > 0")
+
+    return outcomes("fact_nav", nav_input, ["scheme_code", "date"], "superseded", rejected_navs).unionByName(
+        outcomes("fact_transactions", candidates, ["transaction_hash"], "duplicate", rejected_txns))
+
+
 def newest_by_precedence(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Stored and incoming NAV facts as one row per scheme-day.
 
@@ -107,7 +138,8 @@ def transaction_candidates(raw: DataFrame, dim_fund: DataFrame, calendar) -> Dat
     """Every landed transaction with its parsed fields, hash and first failing rule.
 
     Rules in order: missing field, non-positive amount, unknown type, date
-    outside the calendar, unknown fund.  Duplicates are decided later.
+    outside the calendar, unknown fund, an amount too large for its column.
+    Duplicates are decided later.
     """
     start, end = calendar
     # A row id taken right at the scan: stable when a lost task is recomputed.
@@ -118,7 +150,8 @@ def transaction_candidates(raw: DataFrame, dim_fund: DataFrame, calendar) -> Dat
               .when(F.col("amount") <= 0, F.lit("non_positive_amount"))
               .when(~F.col("transaction_type").isin(*TXN_TYPES), F.lit("unknown_type"))
               .when((d < F.lit(start)) | (d > F.lit(end)), F.lit("date_outside_calendar"))
-              .when(~F.col("__known"), F.lit("unknown_fund")))
+              .when(~F.col("__known"), F.lit("unknown_fund"))
+              .when(F.col("amount").try_cast(AMOUNT).isNull(), F.lit("amount_out_of_range")))
     h = txn_hash(F.col("investor_id"), F.col("scheme_code"), F.col("transaction_date"),
                  F.col("amount"), F.col("transaction_type"))
     return typed.select("*", reason.alias("reason"),
@@ -135,9 +168,9 @@ def first_per_hash(valid: DataFrame) -> DataFrame:
         F.col("p.scheme_code").alias("scheme_code"),
         F.to_date("p.transaction_date").alias("transaction_date"),
         F.col("p.transaction_type").alias("transaction_type"),
-        F.col("p.amount").cast("decimal(18,2)").alias("amount"),
-        F.col("p.units").cast("decimal(18,4)").alias("units"),
-        F.col("p.nav_at_transaction").cast("decimal(18,4)").alias("nav_at_transaction"),
+        F.col("p.amount").cast(AMOUNT).alias("amount"),
+        F.col("p.units").try_cast(PRICE).alias("units"),
+        F.col("p.nav_at_transaction").try_cast(PRICE).alias("nav_at_transaction"),
         F.col("p.batch_date").alias("first_batch_date"))
 
 

@@ -1,80 +1,54 @@
-"""Repeatable writes on plain Parquet: versioned tables, upserts and inserts.
+"""Repeatable merges into stored Parquet tables.
 
-A table is a folder of versions ``v=00000001``, ``v=00000002`` ...; a
-version is complete once Spark has written its ``_SUCCESS`` marker.
-Readers take the newest complete version, so a failed write never exposes
-half a table, and a table is never overwritten while it is being read.
+A stored table is a folder that Spark's own writer partitions by one column. A merge reads the partitions that the new
+rows touch and overwrites these alone, which Spark does when the whole write has succeeded. A load that fails before
+that changes nothing, and running it again gives the same table. Insert-only tables grow by plain appends.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-VERSION_PREFIX = "v="
+from fundlake.session import written
 
+PART = "part"
 
-class TableStore:
-    """A versioned Parquet table rooted at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table below ``path`` with its partition column, or None where nothing has been stored yet."""
+    parts = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*=*")
+    found = parts.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(parts)
+    return spark.read.parquet(path) if found else None
 
-    def _fs(self):
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root.getFileSystem(self.spark._jsc.hadoopConfiguration()), root, jvm
 
-    def versions(self) -> list[int]:
-        fs, root, jvm = self._fs()
-        if not fs.exists(root):
-            return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(VERSION_PREFIX):
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    out.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(out)
+def write_parts(rows: DataFrame, path: str, part: str = PART, mode: str = "overwrite") -> None:
+    """Write ``rows`` into their partitions: in place of what these hold, or with mode ``append`` beside it.
 
-    def current_path(self) -> str | None:
-        v = self.versions()
-        return f"{self.path}/{VERSION_PREFIX}{v[-1]:08d}" if v else None
-
-    def read(self, schema: StructType | None = None) -> DataFrame | None:
-        p = self.current_path()
-        if p is None:
-            return None
-        df = self.spark.read.parquet(p)
-        return df
-
-    def publish(self, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
-        """Write ``df`` as the next version and return the rows written.
+    Rows are dealt by partition first, and large partitions are split, so that files are neither tiny nor huge.
+    """
+    (rows.hint("rebalance", part).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
 
-        The count is an observed metric of the write itself, not a second
-        pass.  To count an input branch instead, observe it before building
-        ``df`` (see :func:`counted`).
-        """
-        obs = Observation("rows")
-        df = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        v = self.versions()
-        nxt = (v[-1] + 1) if v else 1
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{VERSION_PREFIX}{nxt:08d}")
-        return int(obs.get.get("n", 0))
 
+def merge_parts(rows: DataFrame, path: str, part: Column, combine: Callable[[DataFrame, DataFrame], DataFrame],
+                append: bool = False) -> DataFrame:
+    """Merge ``rows`` into the table below ``path`` and return the table.
 
-def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """``df`` with a row count that is filled in when a later action runs it."""
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("n")), obs
+    ``combine(stored, rows)`` gives the new content of the partitions that ``rows`` touch, or with ``append`` the rows to
+    add to them. Only these partitions are read. Each value of ``part``, a whole number, is one partition.
+    """
+    spark = rows.sparkSession
+    stored, rows = stored_table(spark, path), rows.withColumn(PART, part.cast("int"))
+    if stored is None:
+        write_parts(rows, path)
+    else:
+        rows = written(rows, "incoming")
+        touched = [r[0] for r in rows.select(PART).distinct().collect()]  # a value for each month or the like
+        write_parts(combine(stored.where(F.col(PART).isin(touched)), rows), path, mode="append" if append else "overwrite")
+    return spark.read.schema(rows.schema).parquet(path) if stored is None else spark.read.parquet(path)
 
 
 def upsert(target: DataFrame | None, incoming: DataFrame, keys: list[str],
@@ -149,109 +123,9 @@ def add_missing_columns(df: DataFrame, schema: StructType) -> DataFrame:
     return df
 
 
-class PartitionedStore:
-    """A Parquet table stored as independently versioned partitions.
-
-    Layout: ``<path>/part=<value>/v=00000001/...``.  Each partition keeps
-    its own versions; a version is complete once it holds a ``_SUCCESS``
-    marker, and readers take the newest complete version of every
-    partition.  A merge therefore rewrites only the partitions its incoming
-    rows touch (for a daily load: the current month plus any month a late
-    row falls in), never the whole table.  The partition value is also a
-    data column, so the files are complete on their own.
-
-    Partitions touched by one merge are written by one Spark job into a
-    staging folder and then moved into place one by one; a crash between
-    moves leaves some partitions merged and others not, and rerunning the
-    same (idempotent) merge completes it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, partition: Column, name: str = "part"):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.partition = partition
-        self.name = name
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root.getFileSystem(self.spark._jsc.hadoopConfiguration()), root, jvm
-
-    def _current(self) -> dict[str, tuple[int, str]]:
-        """Newest complete version of every partition: value -> (version, path)."""
-        fs, root, jvm = self._fs()
-        if not fs.exists(root):
-            return {}
-        out = {}
-        prefix = f"{self.name}="
-        for part in fs.listStatus(root):
-            pname = part.getPath().getName()
-            if not (part.isDirectory() and pname.startswith(prefix)):
-                continue
-            best = None
-            for ver in fs.listStatus(part.getPath()):
-                vname = ver.getPath().getName()
-                if ver.isDirectory() and vname.startswith(VERSION_PREFIX) and fs.exists(
-                        jvm.org.apache.hadoop.fs.Path(ver.getPath(), "_SUCCESS")):
-                    n = int(vname[len(VERSION_PREFIX):])
-                    if best is None or n > best[0]:
-                        best = (n, ver.getPath().toString())
-            if best:
-                out[pname[len(prefix):]] = best
-        return out
-
-    def values(self) -> list[str]:
-        """The partitions that hold a complete version."""
-        return sorted(self._current())
-
-    def read(self, values: list[str] | None = None) -> DataFrame | None:
-        """The current table, or only the given partitions."""
-        cur = self._current()
-        paths = [p for v, (_, p) in cur.items() if values is None or v in values]
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
-
-    def merge(self, incoming: DataFrame, combine, touched: list[str] | None = None) -> list[str]:
-        """Merge ``incoming`` into the partitions it touches; returns their values.
-
-        ``combine(stored_or_None, incoming)`` returns the new rows of the
-        touched partitions (an upsert or an insert of unseen keys).  Their
-        values are looked up unless the caller knows them (``touched``).
-        """
-        incoming = incoming.withColumn("__part", self.partition.cast("string"))
-        if touched is None:
-            # One value per touched partition: bounded by the partitions a load touches.
-            touched = [r[0] for r in incoming.select("__part").where("__part IS NOT NULL").distinct().collect()]
-        if not touched:
-            return []
-        stored = self.read(touched)
-        if stored is not None:
-            stored = stored.withColumn("__part", self.partition.cast("string"))
-        merged = combine(stored, incoming)
-        fs, root, jvm = self._fs()
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        merged.write.partitionBy("__part").parquet(staging)
-        cur = self._current()
-        Path = jvm.org.apache.hadoop.fs.Path
-        for value in touched:
-            src = Path(f"{staging}/__part={value}")
-            if not fs.exists(src):
-                continue
-            nxt = cur.get(value, (0, None))[0] + 1
-            dst_part = Path(f"{self.path}/{self.name}={value}")
-            fs.mkdirs(dst_part)
-            dst = Path(dst_part, f"{VERSION_PREFIX}{nxt:08d}")
-            fs.rename(src, dst)
-            fs.create(Path(dst, "_SUCCESS")).close()
-        fs.delete(Path(staging), True)
-        return touched
-
-    def replace(self, rows: DataFrame, touched: list[str] | None = None) -> DataFrame:
-        """Write ``rows`` as the new version of the partitions they touch, and read that version back.
-
-        Earlier versions stay, so results that still read them keep working.
-        """
-        written = self.merge(rows, lambda stored, new: new, touched)
-        back = self.read(written)
-        return self.spark.createDataFrame([], rows.schema) if back is None else back
+def add_table_columns(spark: SparkSession, table: str, schema: StructType) -> None:
+    """Add the columns of ``schema`` that a catalog table lacks; its stored rows are null there (idempotent)."""
+    present = spark.table(table).columns
+    missing = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name not in present]
+    if missing:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(missing)})")

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from fundlake.config import (MARKET_COLUMNS, METRIC_COLUMNS, RETURN_COLUMNS, RISK_ADJUSTED_COLUMNS, RISK_COLUMNS,
                              Params)
-from fundlake.operators import quality
+from fundlake.operators import facts, investors, quality, rolling
 from fundlake.operators.cleaning import REQUIRED_TXN_COLUMNS
 from fundlake.operators.facts import FACT_NAV_COLUMNS
 from fundlake.plans import measures, views
 from fundlake.plans.loads import StarStore
 from fundlake.plans.warehouse import Warehouse
-from fundlake.session import shared_dir
+from fundlake.session import shared_dir, written
 from fundlake.sources.snapshots import write_snapshot
 
 log = logging.getLogger("fundlake.jobs")
@@ -477,7 +477,7 @@ def warehouse_refresh(spark: SparkSession, root: str, store_root: str | None = N
     """Full load from landed files into the stored star schema and returns fact.
 
     Dimensions, then facts, then all thirteen metrics are merged into the
-    versioned tables below ``store_root`` (a fresh folder by default).
+    tables below ``store_root`` (a fresh folder by default).
     Returns the row count of every stored table.  Loading the same files
     again changes nothing.
     """
@@ -534,12 +534,10 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bulk_copy(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Copy landed transactions into a typed warehouse table in two steps.
+    """Copy landed transactions into a typed warehouse table, partitioned by landing month, in two steps.
 
-    First every batch landed before the last batch month is appended; then
-    the rows of the last batch month are deleted (pre-copy predicate) and
-    that month is copied again, as a rerun of a day's copy would.  Values are
-    cast to the processed transaction schema.  Returns one report row per
+    First every batch landed before the last month is appended; then the last month is copied with its old rows replaced, as
+    a rerun of a day's copy would. Values are cast to the processed transaction schema. Returns one report row per
     step: rows copied and rows in the table afterwards.
     """
     from pyspark.sql.types import StructType
@@ -553,9 +551,9 @@ def bulk_copy(spark: SparkSession, root: str, target: str | None = None) -> Data
     typed = w.clean_transactions
     last_month = w.raw("fund_txns").agg(F.trunc(F.max("batch_date"), "month")).first()[0]
     path = target or f"{_new_store_root(spark, 'copy')}/transactions"
-    first = copy(spark, typed.where(F.col("batch_date") < last_month), path, schema)
-    again = copy(spark, typed.where(F.col("batch_date") >= last_month), path, schema,
-                 pre_copy=f"batch_date >= DATE'{last_month:%Y-%m-%d}'")
+    month = F.date_format("batch_date", "yyyyMM").cast("int")
+    first = copy(typed.where(F.col("batch_date") < last_month), path, schema, month)
+    again = copy(typed.where(F.col("batch_date") >= last_month), path, schema, month, "replace")
     return (first.select(F.lit("initial").alias("step"), "*")
             .unionByName(again.select(F.lit("rerun_last_month").alias("step"), "*")))
 
@@ -684,9 +682,10 @@ def dq_not_null_gate(spark: SparkSession, root: str) -> DataFrame:
         quality.cleaned_summary(w.clean_feed, "feed"))
 
 
-def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
+def resolve_keys(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Transactions with their date, fund and investor surrogate keys, or the first key that is missing.
 
+    The keys are those of the stored dimensions, into which new funds and investors are merged first.
     Keys are looked up in the order date, fund, investor; ``reject_reason``
     names the first lookup that failed (null when all resolve).
     """
@@ -695,8 +694,9 @@ def resolve_keys(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     t = w.clean_transactions.where(F.col("transaction_type") != "Unknown")
     dates = w.dim_date.select("date_key", F.lit(True).alias("__d"))
-    funds = w.dim_fund.select("scheme_code", "fund_key")
-    invs = w.dim_investor.select("investor_id", "investor_key")
+    store = _star(spark, root, store_root)
+    funds = store.load_dimension("dim_fund", w).select("scheme_code", "fund_key")
+    invs = store.load_dimension("dim_investor", w).select("investor_id", "investor_key")
     j = (t.withColumn("date_key", date_key(F.to_date("transaction_date")))
          .join(dates, "date_key", "left").join(funds, "scheme_code", "left").join(invs, "investor_id", "left"))
     reason = (F.when(F.col("__d").isNull(), F.lit("unmapped_date"))
@@ -758,15 +758,59 @@ def add_column(spark: SparkSession, root: str) -> DataFrame:
     """Add a missing nullable column to a stored table, idempotently.
 
     The returns fact is stored without its ``alpha`` column, then the
-    column is added twice; the second addition changes nothing.  Returns
-    the stored table.
+    column is added twice; the second addition changes nothing.  Stored rows are null in the new column, and
+    their files stay as they are.  Returns the stored table.
     """
-    from fundlake.operators.merge import TableStore, add_missing_columns
+    from fundlake.operators.merge import add_table_columns
 
-    w = _wh(spark, root)
-    full = w.fund_metrics.select("scheme_code", "as_of", *METRIC_COLUMNS)
-    store = TableStore(spark, f"{_new_store_root(spark, 'add-column')}/fact_returns")
-    store.publish(full.drop("alpha"))
+    full = _wh(spark, root).fund_metrics.select("scheme_code", "as_of", *METRIC_COLUMNS)
+    path = f"{_new_store_root(spark, 'add-column')}/fact_returns"
+    full.drop("alpha").write.parquet(path)
+    name = f"returns_{hashlib.sha1(path.encode()).hexdigest()[:12]}"
+    spark.catalog.createTable(name, path)
     for _ in range(2):
-        store.publish(add_missing_columns(store.read(), full.schema).select(*full.columns))
-    return store.read()
+        add_table_columns(spark, name, full.schema)
+    return spark.table(name).select(*full.columns)
+
+
+# ---- analyses ------------------------------------------------------------
+def rolling_returns(spark: SparkSession, root: str) -> DataFrame:
+    """The spread of every fund's rolling 1, 3 and 5-year returns and how often they beat the benchmark's.
+
+    The rolling returns themselves are written as a table of the landing folder's warehouse.
+    """
+    w = _wh(spark, root)
+    return rolling.rolling_summary(w.rolling_returns, w.params.benchmark)
+
+
+def investor_returns(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Every investor's money in and out, market value, gain and money-weighted yearly return."""
+    w = _wh(spark, root)
+    day = views.default_as_of(w.fact_nav_wide, as_of)
+    return investors.investor_returns(w.fact_transactions, views.latest_nav_price(w.fact_nav_wide, day), day)
+
+
+def sip_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many investors of each starting month still pay their plans in every later month."""
+    return investors.sip_retention(_wh(spark, root).fact_transactions)
+
+
+def kpi_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """The headline measures by fund house, category and investor attribute, beside the overall figures."""
+    w = _wh(spark, root)
+    holdings = views.investor_holdings(w.fact_sip, w.fact_nav_wide, views.default_as_of(w.fact_nav_wide, None))
+    return investors.kpi_breakdown(w.fact_transactions, holdings, w.feed_labels, w.dim_investor, w.feed_fund_metrics)
+
+
+def feed_category_aum(spark: SparkSession, root: str) -> DataFrame:
+    """Assets under management of the feed schemes by category at every month end."""
+    w = _wh(spark, root)
+    return views.feed_category_aum(views.monthly_aum(w.fact_sip, w.fact_nav_wide), w.feed_labels)
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every input row of the NAV and transaction loads; rejected rows are written with their reasons."""
+    w = _wh(spark, root)
+    candidates = written(w.txn_candidates, "transactions")
+    rejected = written(facts.rejected_transactions(candidates).where("reason != 'duplicate'"), "rejected-transactions")
+    return facts.load_audit(w.accepted_navs, written(w.rejected_nav, "rejected-navs"), candidates.where("reason is null"), rejected)

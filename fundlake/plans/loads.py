@@ -1,8 +1,6 @@
-"""Repeatable loads of the star schema into versioned Parquet tables.
+"""Repeatable loads of the star schema into stored Parquet tables.
 
-Every table lives in its own :class:`~fundlake.operators.merge.TableStore`
-below one store folder.  A load merges the newly built rows into the stored
-version and publishes the result as the next version:
+A load merges the newly built rows into each stored table:
 
 * dimensions are upserted by their natural key, keeping stored surrogate
   keys and giving new natural keys numbers above the stored maximum;
@@ -12,9 +10,8 @@ version and publishes the result as the next version:
   overwrite values, nothing is deleted);
 * transaction facts are insert-only by content hash.
 
-Dimensions are published before facts, and the facts are built from the
-published dimensions, so each published table also cuts the lineage of
-the plans that read it.
+Dimensions are stored before facts, and the facts are built from the stored dimensions. Each merge can be run again, so a load
+that failed anywhere is completed by running it once more.
 """
 
 from __future__ import annotations
@@ -28,6 +25,7 @@ from fundlake.config import METRIC_COLUMNS
 from fundlake.operators import dimensions, facts, merge, quality
 from fundlake.operators.checks import metric_bounds
 from fundlake.plans.warehouse import Warehouse
+from fundlake.session import written
 
 log = logging.getLogger("fundlake.loads")
 
@@ -53,63 +51,63 @@ FIXED_COLUMNS = {
 }
 
 
-def fact_partitions() -> dict:
-    """Month partition of each fact, so a load rewrites only the months it touches."""
-    return {
-        "fact_nav": F.floor(F.col("date_key") / 100),
-        "fact_transactions": F.date_format("transaction_date", "yyyyMM"),
-        "fact_sip": F.date_format("month_start", "yyyyMM"),
-        "fact_returns": F.date_format("as_of", "yyyyMM"),
-    }
+MONTH = "yyyyMM"
+#: The month by which each fact is partitioned, so that a load rewrites only the months it touches. Dimensions are one partition.
+PARTITIONS = {
+    "fact_nav": lambda: F.floor(F.col("date_key") / 100),
+    "nav_prices": lambda: F.date_format("date", MONTH),
+    "fact_transactions": lambda: F.date_format("transaction_date", MONTH),
+    "rejected_transactions": lambda: F.date_format("batch_date", MONTH),
+    "fact_sip": lambda: F.date_format("month_start", MONTH),
+    "fact_returns": lambda: F.date_format("as_of", MONTH),
+}
+# What an entry of the stored prices is known by: feed lines may repeat a scheme's day, quotes don't.
+PRICE_KEYS = ("scheme_code", "source_rank", "date", "file_name", "line_no")
 
 
 class StarStore:
-    """The nine warehouse tables below ``root``.
-
-    Dimensions (bounded by the market and the investor base) are versioned
-    whole; facts are versioned per month partition.
-    """
+    """The warehouse tables below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, z_threshold: float = 5.0):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.stores = {}
-        parts = fact_partitions()
-        for t in TABLES:
-            if t in parts:
-                self.stores[t] = merge.PartitionedStore(spark, f"{self.root}/{t}", parts[t], "month")
-            else:
-                self.stores[t] = merge.TableStore(spark, f"{self.root}/{t}")
+        self.z_threshold = z_threshold
+
+    def _stored(self, table: str) -> DataFrame | None:
+        stored = merge.stored_table(self.spark, f"{self.root}/{table}")
+        return None if stored is None else stored.drop(merge.PART)
 
     def read(self, table: str) -> DataFrame | None:
-        return self.stores[table].read()
+        """A stored table, or None where it has never been written."""
+        stored = self._stored(table)
+        return self._flagged(stored) if table == "fact_nav" and stored is not None else stored
+
+    def _flagged(self, navs: DataFrame) -> DataFrame:
+        """NAV facts with ``is_outlier``, judged by all stored prices of the series.
+
+        Every new price moves the mean and deviation of its series and may change the flag of any older one. So the flag is
+        not stored, and a fact loaded in daily steps has the flags of one loaded at once.
+        """
+        price = F.when(~F.isnan("price"), F.col("price"))
+        series = self._stored("nav_prices").groupBy("scheme_code", "source_rank").agg(
+            F.avg(price).alias("mean"), F.stddev_samp(price).alias("deviation"))
+        z = F.try_divide(F.col("price") - F.col("mean"), F.col("deviation"))
+        return (navs.join(series, ["scheme_code", "source_rank"], "left")
+                .withColumn("is_outlier", F.coalesce(F.abs(z) > self.z_threshold, F.lit(False))).drop("mean", "deviation"))
 
     def counts(self) -> DataFrame:
         """Row count of every stored table (0 for a table never written)."""
-        parts = {}
-        for t in TABLES:
-            df = self.read(t)
-            parts[t] = df if df is not None else self.spark.createDataFrame([], "x int")
-        return quality.table_counts(parts)
-
-    def _merge_publish(self, table: str, incoming: DataFrame, update_cols=None) -> DataFrame:
-        store = self.stores[table]
-        if table == "fact_transactions":
-            def combine(stored, rows):
-                # A hash includes the date, so its stored copy is in the same month.
-                new = merge.insert_if_absent(stored, rows, "transaction_hash")
-                return new if stored is None else stored.unionByName(new)
-        elif table == "fact_nav":
-            combine = facts.newest_by_precedence
-        else:
-            def combine(stored, rows):
-                return merge.upsert(stored, rows, TABLE_KEYS[table], update_cols)
-        if isinstance(store, merge.PartitionedStore):
-            cols = incoming.columns
-            store.merge(incoming, lambda st, rows: combine(st, rows).select(*cols, "__part"))
-        else:
-            store.publish(combine(store.read(), incoming))
-        return self.read(table)
+        stored = {t: self._stored(t) for t in TABLES}
+        none = self.spark.createDataFrame([], "x int")
+        return quality.table_counts({t: none if df is None else df for t, df in stored.items()})
+
+    def _merge(self, table: str, rows: DataFrame, combine, append: bool = False) -> None:
+        part = PARTITIONS.get(table, lambda: F.lit(0))()
+        merge.merge_parts(rows, f"{self.root}/{table}", part, combine, append)
+
+    def _upsert(self, table: str, rows: DataFrame, update_cols=None) -> None:
+        names = [*rows.columns, merge.PART]
+        self._merge(table, rows, lambda stored, new: merge.upsert(stored, new, TABLE_KEYS[table], update_cols).select(*names))
 
     def load_dimension(self, table: str, w: Warehouse) -> DataFrame:
         """Merge the rows that ``w`` has for one dimension; returns the stored table.
@@ -128,24 +126,47 @@ class StarStore:
         else:
             rows = dimensions.dim_investor(w.clean_transactions, w.raw("investor_attrs"), stored, w.params.key_buckets)
         fixed = (*TABLE_KEYS[table], *FIXED_COLUMNS.get(table, ()))
-        return self._merge_publish(table, rows, [c for c in rows.columns if c not in fixed])
+        self._upsert(table, rows, [c for c in rows.columns if c not in fixed])
+        return self.read(table)
 
     def load_nav(self, w: Warehouse) -> DataFrame:
-        """Upsert the NAV facts of ``w`` and log how many input rows were loaded and dropped."""
-        out = self._merge_publish("fact_nav", w.fact_nav_wide.select(*facts.FACT_NAV_COLUMNS, "source_rank"))
+        """Upsert the NAV facts of ``w`` and log how many input rows were loaded and dropped.
+
+        The prices that outliers are judged by are stored before the facts.
+        """
+        def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.withColumn("new", F.lit(0)).unionByName(new.withColumn("new", F.lit(1)))
+            return both.groupBy(*PRICE_KEYS, merge.PART).agg(F.max_by("price", "new").alias("price"))
+
+        self._merge("nav_prices", w.judged_prices, latest)
+        columns = [c for c in facts.FACT_NAV_COLUMNS if c != "is_outlier"]
+        self._merge("fact_nav", w.fact_nav_rows.select(*columns, "source_rank", "price"), facts.newest_by_precedence)
         log.info("fact_nav: input rows %s", w.nav_counts.get)
-        return out
+        return self.read("fact_nav")
 
     def load_transactions(self, w: Warehouse) -> DataFrame:
-        """Insert the transactions not stored yet; rejected rows go to a quarantine table with their reasons."""
-        out = self._merge_publish("fact_transactions", w.fact_transactions)
-        dropped = merge.TableStore(self.spark, f"{self.root}/rejected_transactions").publish(w.rejected_transactions)
-        log.info("fact_transactions: %d input rows dropped", dropped)
-        return out
+        """Insert the transactions not stored yet; rejected rows go to a quarantine table with their reasons.
+
+        Running a load again replaces the quarantined rows of its landing days.
+        """
+        landed = written(w.txn_candidates, "transactions")
+
+        def unseen(stored: DataFrame, new: DataFrame) -> DataFrame:
+            # A hash includes the date, so its stored copy is in the same month.
+            return new.join(stored.select("transaction_hash"), "transaction_hash", "left_anti")
+
+        def quarantined(stored: DataFrame, new: DataFrame) -> DataFrame:
+            days = landed.select("batch_date").distinct()
+            return stored.join(days, "batch_date", "left_anti").select(*new.columns).unionByName(new)
+
+        self._merge("fact_transactions", facts.fact_transactions(landed).drop("first_batch_date"), unseen, append=True)
+        self._merge("rejected_transactions", facts.rejected_transactions(landed), quarantined)
+        return self.read("fact_transactions")
 
     def load_sip(self, transactions: DataFrame) -> DataFrame:
         """Upsert the monthly SIP rows of ``transactions``, which hold all those of their investors and funds."""
-        return self._merge_publish("fact_sip", facts.fact_sip(transactions))
+        self._upsert("fact_sip", facts.fact_sip(transactions))
+        return self.read("fact_sip")
 
     def load_metrics(self, metrics: DataFrame, columns=METRIC_COLUMNS) -> None:
         """Write only ``columns`` of the returns fact; values out of range are logged, not refused.
@@ -153,7 +174,7 @@ class StarStore:
         An incoming null overwrites; other columns of stored rows keep their values.
         """
         rows = merge.add_missing_columns(metrics.select("scheme_code", "as_of", *columns), metrics.schema)
-        self._merge_publish("fact_returns", rows.select(*metrics.columns), list(columns))
+        self._upsert("fact_returns", rows.select(*metrics.columns), list(columns))
         odd = metric_bounds(self.spark, metrics).where(
             (F.col("status") == "warning") & F.col("metric").isin(*columns)).count()
         if odd:
@@ -166,17 +187,18 @@ class StarStore:
         # Facts are built against the published fund dimension.
         w.use_layer("dim_fund", self.load_dimension("dim_fund", w))
         self.load_nav(w)
-        txn = self.load_transactions(w)
-        # Holdings are recomputed from every stored transaction of the touched
-        # investor-fund pairs, so a late transaction corrects later months.
-        touched = w.fact_transactions.select("investor_id", "scheme_code").distinct()
-        pairs_txn = txn.join(touched, ["investor_id", "scheme_code"], "left_semi")
-        self.load_sip(pairs_txn)
+        txn, first = self.load_transactions(w), self._stored("fact_sip") is None
+        if not first:
+            # Holdings are recomputed from every stored transaction of the touched
+            # investor-fund pairs, so a late transaction corrects later months.
+            touched = w.txn_candidates.where("reason is null").select("investor_id", "scheme_code").distinct()
+            txn = txn.join(touched, ["investor_id", "scheme_code"], "left_semi")
+        self.load_sip(txn)
         if metrics:
-            w.use_layer("fact_nav_wide", self._nav_wide(w))
+            w.use_layer("fact_nav_wide", self.dated_navs())
             self.load_metrics(w.fund_metrics)
         return self.counts()
 
-    def _nav_wide(self, w: Warehouse) -> DataFrame:
-        nav = self.read("fact_nav")
-        return nav.withColumn("date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+    def dated_navs(self) -> DataFrame:
+        """The stored NAV facts with their date, without outlier flags."""
+        return self._stored("fact_nav").withColumn("date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.config import METRIC_COLUMNS, RISK_PROFILES
+from fundlake.functions.text import category_parts
 from fundlake.operators.joins import latest_on_or_before
 
 # Volatility tiers: (upper bound, exclusive) -> label; at or above the last bound: Very High.
@@ -171,6 +172,19 @@ def monthly_aum(fact_sip: DataFrame, fact_nav: DataFrame) -> DataFrame:
                       _aum(F.col("total_units"), F.col("nav_price")).alias("aum_inr"))
 
 
+def feed_category_aum(monthly: DataFrame, labels: DataFrame) -> DataFrame:
+    """Month-end AUM of the feed schemes by category; schemes without any category form a group of nulls.
+
+    ``labels`` holds every feed scheme with its latest category, which counts for all months.
+    """
+    category = category_parts(F.col("raw_category"))
+    known = F.col("raw_category").isNotNull()
+    schemes = labels.select("scheme_code", *[F.when(known, part).alias(name) for name, part in (
+        ("structure_type", category.structure_type), ("asset_class", category.asset_class), ("sub_category", category.sub_category))])
+    return monthly.join(schemes, "scheme_code").groupBy("as_of", "structure_type", "asset_class", "sub_category").agg(
+        F.count("*").alias("scheme_count"), F.sum("aum_inr").cast("decimal(38,4)").alias("aum_inr"))
+
+
 def top_funds_by_category(metrics: DataFrame, dim_fund: DataFrame, sub_category: str,
                           metric: str = "cagr_3y", top_n: int = 10) -> DataFrame:
     """Top ``top_n`` funds of one sub-category by ``metric``, descending, nulls excluded."""

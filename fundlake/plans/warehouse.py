@@ -12,10 +12,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from fundlake.config import FEED_SOURCE, FUND_SOURCES, Params
+from fundlake.config import BENCHMARK_SOURCE, FEED_SOURCE, FUND_SOURCES, Params
+from fundlake.functions.text import strip_ws
 from fundlake.session import run_dir
-from fundlake.operators import cleaning, dimensions, facts, joins, metrics
+from fundlake.operators import cleaning, dimensions, facts, joins, metrics, rolling
 from fundlake.sources.feed import latest_feed_lines, parse_feed
 from fundlake.sources.history import merge_history
 from fundlake.sources.landing import Landing
@@ -112,8 +114,8 @@ class Warehouse:
     @cached_property
     def quotes_trimmed(self) -> DataFrame:
         """Ingested quotes on local trade dates, unsettled last rows dropped."""
-        df = cleaning.local_trade_date(self.quotes, "date", self.params.local_tz)
-        return cleaning.drop_trailing_null(df, "close", "ticker", "date")
+        df = cleaning.drop_trailing_null(self.quotes, "close", "ticker", "date")
+        return cleaning.local_trade_date(df, "date", self.params.local_tz)
 
     @cached_property
     def clean_quotes(self) -> DataFrame:
@@ -161,6 +163,11 @@ class Warehouse:
         return dimensions.dim_investor(self.clean_transactions, self.raw("investor_attrs"),
                                        buckets=self.params.key_buckets)
 
+    @cached_property
+    def feed_labels(self) -> DataFrame:
+        """The fund house and category of every feed scheme: of each the latest text that isn't empty."""
+        return dimensions.feed_labels(self.feed_rows, self.history)
+
     # ---- facts ----------------------------------------------------------
     @cached_property
     def nav_input(self) -> DataFrame:
@@ -171,10 +178,24 @@ class Warehouse:
         self.nav_counts = Observation("nav rows")
         return facts.fact_nav_rows(self.nav_input, self.dim_fund, self.calendar, self.nav_counts)
 
+    @property
+    def fact_nav_rows(self) -> DataFrame:
+        """NAV facts with their trade date, as a plan for a single reader."""
+        return self._fact_nav_pair[0]
+
     @cached_property
     def fact_nav_wide(self) -> DataFrame:
         """NAV facts with the trade date kept beside the integer date key."""
-        return self._keep(self._fact_nav_pair[0], "fact-nav")
+        return self._keep(self.fact_nav_rows, "fact-nav")
+
+    @property
+    def judged_prices(self) -> DataFrame:
+        """Every cleaned quote and feed price, from which the outliers of a series follow."""
+        quotes = self.quotes_trimmed.select(
+            F.col("ticker").alias("scheme_code"), F.lit(facts.QUOTE_RANK).alias("source_rank"), "date",
+            F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("close").alias("price"))
+        return quotes.unionByName(self.feed_rows.select(
+            "scheme_code", F.lit(facts.FEED_RANK).alias("source_rank"), "date", "file_name", "line_no", F.col("nav").alias("price")))
 
     @cached_property
     def fact_nav(self) -> DataFrame:
@@ -184,6 +205,11 @@ class Warehouse:
     def rejected_nav(self) -> DataFrame:
         return self._fact_nav_pair[1]
 
+    @property
+    def accepted_navs(self) -> DataFrame:
+        """Input rows of the NAV fact that pass every rule, before one is kept for each scheme and day."""
+        return facts.judged_navs(self.nav_input, self.dim_fund, self.calendar).where("reason is null")
+
     @cached_property
     def txn_candidates(self) -> DataFrame:
         return facts.transaction_candidates(self.raw("fund_txns"), self.dim_fund, self.calendar)
@@ -205,10 +231,27 @@ class Warehouse:
         return facts.fact_sip(self.fact_transactions)
 
     # ---- series and metrics ---------------------------------------------
+    @cached_property
+    def quoted_series(self) -> DataFrame:
+        """The NAV series of all quoted funds, built from their quotes alone.
+
+        The feeds tell only whether a ticker is also the code of one of their schemes, which then goes before the ticker.
+        """
+        lines = self.feed_lines.select(strip_ws(F.split_part("line", F.lit(";"), F.lit(1))).alias("scheme_code"))
+        codes = self.raw("feed_nav").select(strip_ws("scheme_code").alias("scheme_code")).unionByName(lines)
+        funds = self.tickers.select(F.col("ticker").alias("scheme_code"), "source", (F.col("source") == BENCHMARK_SOURCE).alias("is_benchmark"))
+        funds = funds.join(codes, "scheme_code", "left_anti")
+        navs = facts.fact_nav_rows(facts.quote_input(self.clean_quotes), funds, self.calendar)[0]
+        return self._keep(joins.nav_series(navs, funds, self.params.quote_sources), "quoted-series")
+
     def nav_series(self, sources=None, codes=None) -> DataFrame:
-        p = self.params
-        return joins.nav_series(self.fact_nav_wide, self.dim_fund, sources or p.metric_sources,
-                                codes if codes is not None else p.fund_codes)
+        """NAV series of the funds of some sources. Quoted funds don't need the NAV fact of the whole market."""
+        sources = sources or self.params.metric_sources
+        codes = codes if codes is not None else self.params.fund_codes
+        if "fact_nav_wide" in self.__dict__ or not set(sources) <= set(self.params.quote_sources):
+            return joins.nav_series(self.fact_nav_wide, self.dim_fund, sources, codes)
+        series = self.quoted_series.where(F.col("source").isin(*sources))
+        return series.where(F.col("scheme_code").isin(*codes)) if codes else series
 
     @cached_property
     def daily_returns(self) -> DataFrame:
@@ -218,11 +261,16 @@ class Warehouse:
     def benchmark_align(self) -> DataFrame:
         return joins.benchmark_align(self.daily_returns, self.params.benchmark)
 
+    @cached_property
+    def rolling_returns(self) -> DataFrame:
+        """The rolling return of every fund of any source, date and horizon, written as a table."""
+        series = self.fact_nav_wide.select("scheme_code", "date", "nav")
+        return self._keep(rolling.rolling_returns(series, self.params), "rolling-returns")
+
     @cached_property
     def benchmark_series(self) -> DataFrame:
         """The benchmark's own series, taken before any fund or source filter."""
-        return joins.nav_series(self.fact_nav_wide, self.dim_fund, self.params.quote_sources,
-                                [self.params.benchmark])
+        return self.nav_series(self.params.quote_sources, [self.params.benchmark])
 
     def metrics_for(self, sources=None, codes=None) -> DataFrame:
         series = self.nav_series(sources, codes)

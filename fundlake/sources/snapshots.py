@@ -1,8 +1,4 @@
-"""Dated snapshots: one partition a date, each with its own versions.
-
-A same-day rerun writes a new version of that day's partition.  Readers take
-the newest version, and results of an earlier run keep the one they began with.
-"""
+"""Dated snapshots: one partition a date, which a rerun of that date replaces."""
 
 from __future__ import annotations
 
@@ -11,15 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.operators.merge import PartitionedStore
+from fundlake.operators.merge import stored_table, write_parts
 
 SNAPSHOT_COLUMN = "snapshot_date"
 
 
-def _store(spark: SparkSession, path: str, partition_col: str) -> PartitionedStore:
-    return PartitionedStore(spark, path, F.col(partition_col), partition_col)
-
-
 def write_snapshot(df: DataFrame, path: str, snapshot: dt.date | None = None,
                    partition_col: str = SNAPSHOT_COLUMN) -> DataFrame:
     """Write ``df`` into the partition(s) of ``partition_col``, replacing them; returns the written rows.
@@ -27,19 +19,21 @@ def write_snapshot(df: DataFrame, path: str, snapshot: dt.date | None = None,
     ``snapshot`` stamps every row with one date; without it the rows must
     already carry ``partition_col`` (e.g. one partition per feed date).
     """
-    store = _store(df.sparkSession, path, partition_col)
     if snapshot is None:
-        return store.replace(df)
-    return store.replace(df.withColumn(partition_col, F.lit(snapshot)), [snapshot.isoformat()])
+        dates = [r[0] for r in df.select(partition_col).distinct().collect()]  # one a feed day
+    else:
+        df, dates = df.withColumn(partition_col, F.lit(snapshot)), [snapshot]
+    write_parts(df, path, partition_col)
+    return df.sparkSession.read.schema(df.schema).parquet(path).where(F.col(partition_col).isin(dates))
 
 
 def latest_snapshot(spark: SparkSession, path: str, partition_col: str = SNAPSHOT_COLUMN) -> DataFrame:
     """Rows of the newest partition only; the other partitions are not read."""
-    store = _store(spark, path, partition_col)
-    dates = store.values()
-    if not dates:
+    snapshots = stored_table(spark, path)
+    if snapshots is None:
         raise FileNotFoundError(f"no snapshot under {path}")
-    return store.read([max(dates)])
+    newest = snapshots.agg(F.max(partition_col)).first()[0]
+    return snapshots.where(F.col(partition_col) == newest)
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:

@@ -109,15 +109,17 @@ def test_beta_needs_one_hundred_pairs(spark, days, beta):
 
 def test_treynor_and_alpha_from_rounded_inputs(spark):
     m = spark.createDataFrame(
-        [("F", dt.date(2024, 1, 1), -2.43, None, 10.19, 0.8938), ("G", dt.date(2024, 1, 1), 5.0, None, None, 0.0)],
-        "scheme_code string, as_of date, cagr_1y double, cagr_3y double, cagr_5y double, beta double")
-    for c in ("return_1y", "return_3y", "return_5y", "std_dev_1y", "max_drawdown", "sharpe_ratio", "sortino_ratio"):
+        [("F", dt.date(2024, 1, 1), -2.43, None, 10.19, 0.8938, 12.0), ("G", dt.date(2024, 1, 1), 5.0, None, None, 0.0, 12.0),
+         ("H", dt.date(2024, 1, 1), -2.43, None, 10.19, 0.8938, None)],
+        "scheme_code string, as_of date, cagr_1y double, cagr_3y double, cagr_5y double, beta double, std_dev_1y double")
+    for c in ("return_1y", "return_3y", "return_5y", "max_drawdown", "sharpe_ratio", "sortino_ratio"):
         m = m.withColumn(c, F.lit(None).cast("double"))
     bench = spark.createDataFrame([(7.0, None, 8.94)], "cagr_1y double, cagr_3y double, cagr_5y double")
     out = {r["scheme_code"]: r for r in metrics.add_alpha_treynor(m, bench, P).collect()}
     assert out["F"]["treynor_ratio"] == pytest.approx(-9.9911, abs=1e-4)
     assert out["F"]["alpha"] == pytest.approx(1.5091, abs=1e-4)
     assert out["G"]["treynor_ratio"] is None
+    assert out["H"]["treynor_ratio"] is None and out["H"]["alpha"] == out["F"]["alpha"]  # too few returns for a ratio
 
 
 def _facts(spark, rows):

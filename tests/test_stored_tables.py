@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from fundlake.operators import merge
 from fundlake.operators.facts import newest_by_precedence
 from fundlake.plans.loads import StarStore
 from fundlake.plans.warehouse import Warehouse
@@ -34,12 +36,12 @@ def test_feed_prices_never_replace_history(spark):
     assert made == {"a": 10, "b": 19, "c": 29, "d": 40, "e": 50}
 
 
-def test_a_result_outlasts_the_next_snapshot_of_its_day(spark):
+def test_a_rerun_replaces_the_snapshot_of_its_day(spark):
     path, day = run_dir(spark, "snapshots"), dt.date(2024, 5, 1)
-    first = write_snapshot(spark.range(3), path, day)
+    assert write_snapshot(spark.range(3), path, day).count() == 3
     second = write_snapshot(spark.range(5), path, day)
     write_snapshot(spark.range(7), path, dt.date(2024, 4, 30))
-    assert (first.count(), second.count(), latest_snapshot(spark, path).count()) == (3, 5, 5)
+    assert (second.count(), latest_snapshot(spark, path).count()) == (5, 5)
     assert write_snapshot(spark.range(0), run_dir(spark, "snapshots"), day).count() == 0
 
 
@@ -51,3 +53,96 @@ def test_metric_groups_write_their_own_columns(spark, tiny):
     stored = store.read("fact_returns").select("scheme_code", "beta", "max_drawdown", "alpha")
     want = metrics.select("scheme_code", "beta", "max_drawdown", F.lit(None).cast("double").alias("alpha"))
     assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0
+
+
+def test_a_merge_that_fails_changes_nothing_and_can_be_repeated(spark, monkeypatch):
+    path, part = run_dir(spark, "merge"), F.floor(F.col("id") / 4)
+
+    def load(rows):
+        return merge.merge_parts(rows, path, part, lambda stored, new: merge.upsert(stored, new, ["id"]))
+
+    def broken(rows, *rest, **more):
+        """Fails in a task after others have written their files."""
+        bad = F.when(F.col("id") == 9, F.raise_error(F.lit("lost"))).otherwise(F.col("v"))
+        return whole(rows.withColumn("v", bad.cast("int")), *rest, **more)
+
+    first, later = spark.range(12).withColumn("v", F.lit(1)), spark.range(8, 14).withColumn("v", F.lit(2))
+    whole = merge.write_parts
+    for rows, before in ((first, None), (later, 12)):
+        monkeypatch.setattr(merge, "write_parts", broken)
+        with pytest.raises(Exception, match="lost"):
+            load(rows)
+        stored = merge.stored_table(spark, path)
+        assert (stored and stored.where("v = 1").count()) == before
+        # What a job that ended before its commit leaves behind.
+        spark.range(3).write.parquet(f"{path}/.spark-staging-lost/part=1")
+        spark.range(3).write.parquet(f"{path}/_temporary/0/part=1") if before else None
+        monkeypatch.setattr(merge, "write_parts", whole)
+        load(rows)
+        load(rows)
+        spark._jvm.org.apache.hadoop.fs.FileSystem.get(spark._jsc.hadoopConfiguration()).delete(
+            spark._jvm.org.apache.hadoop.fs.Path(f"{path}/.spark-staging-lost"), True)
+    assert sorted(merge.stored_table(spark, path).select("id", "v").collect()) == [(i, 1 if i < 8 else 2) for i in range(14)]
+
+
+def test_a_full_load_that_failed_is_completed_by_the_next(spark, tiny, monkeypatch):
+    store, whole = StarStore(spark, run_dir(spark, "load")), merge.write_parts
+
+    def stopped(rows, path, *rest, **more):
+        whole(rows, path, *rest, **more)
+        if path.endswith("fact_transactions"):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(merge, "write_parts", stopped)
+    with pytest.raises(RuntimeError):
+        store.load(Warehouse(spark, tiny))
+    monkeypatch.setattr(merge, "write_parts", whole)
+    made = {r.table_name: r.row_count for r in store.load(Warehouse(spark, tiny)).collect()}
+    w = Warehouse(spark, tiny)
+    want = {"fact_nav": w.fact_nav, "fact_transactions": w.fact_transactions, "fact_sip": w.fact_sip, "fact_returns": w.fund_metrics}
+    for table, rows in want.items():
+        stored = store.read(table).select(*rows.columns)
+        assert made[table] == rows.count() and stored.exceptAll(rows).count() == 0, table
+
+
+def test_an_append_leaves_files_alone_and_a_rerun_replaces_its_month(spark):
+    from fundlake.sources.jdbc import bulk_copy
+
+    rows = spark.createDataFrame([(1, 202401, float("nan")), (2, 202401, 2.0), (3, 202402, float("inf"))], "id int, month int, v double")
+    path, schema = run_dir(spark, "copy"), rows.schema
+    copy = lambda df, mode: tuple(bulk_copy(df, path, schema, F.col("month"), mode).first())
+    files = lambda: set(spark.read.parquet(path).select("_metadata.file_name").distinct().collect())
+    assert copy(rows, "append") == (3, 3)
+    before = files()
+    assert copy(rows.where("id = 1"), "append") == (1, 4) and before < files()
+    assert copy(rows.where("month = 202401"), "replace") == (2, 3)
+    assert spark.read.parquet(path).where("v is null").count() == 2
+    assert copy(rows.limit(1), "truncate") == (1, 1)
+
+
+def test_oversized_and_infinite_values_are_rejected_with_a_reason(spark, tiny):
+    w = Warehouse(spark, tiny)
+    good = w.raw("fund_txns").where("amount rlike '^[0-9.]+$' and transaction_type = 'SIP' and transaction_date rlike '^2[0-9-]{9}$'").limit(1)
+    # Amounts made up for the test.
+    landed = good.withColumn("amount", F.explode(F.array(F.lit("1" * 21), F.lit("9" * 50), F.lit("5"))))
+    from fundlake.operators import facts
+    found = facts.transaction_candidates(landed, w.dim_fund, w.calendar)
+    assert sorted(r.reason or "" for r in found.collect()) == ["", "amount_out_of_range", "amount_out_of_range"]
+    assert facts.fact_transactions(found).count() == 1
+    code = w.dim_fund.first().scheme_code
+    navs = spark.createDataFrame([(code, dt.date(2024, 1, 1), x) for x in (float("inf"), 1e20, float("nan"), 7.0)], "scheme_code string, date date, nav double")
+    assert [r.reason for r in facts.judged_navs(navs, w.dim_fund, w.calendar).orderBy("nav").collect()] == [
+        None, "nav_out_of_range", "nav_out_of_range", "non_positive_nav"]
+
+
+def test_keys_are_those_of_the_stored_dimensions(spark, tiny):
+    from fundlake.plans.entrypoints import resolve_keys
+
+    root = run_dir(spark, "resolve")
+    store = StarStore(spark, root)
+    rows = store.load_dimension("dim_fund", Warehouse(spark, tiny))
+    # A scheme made up for the test was stored first, so no key is what a new numbering would give.
+    merge.write_parts(rows.withColumn("fund_key", F.col("fund_key") + 500).withColumn("part", F.lit(0)), f"{root}/dim_fund")
+    keys = dict(store.read("dim_fund").select("scheme_code", "fund_key").collect())
+    found = resolve_keys(spark, tiny, root).where("fund_key is not null").select("scheme_code", "fund_key").distinct().collect()
+    assert found and all(keys[r.scheme_code] == r.fund_key > 500 for r in found)
