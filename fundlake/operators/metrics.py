@@ -162,6 +162,60 @@ def split_metrics(metrics: DataFrame, columns) -> DataFrame:
     return metrics.select("scheme_code", "as_of", *columns)
 
 
+STATE = ("as_of", "last_nav", "n_rows", "peak", "min_dd", "n_pairs", "mean_bench", "mean_fund", "sxx", "sxy")
+
+
+def whole_state(enriched: DataFrame) -> DataFrame:
+    """What later days need to know of a fund's whole history: one row a fund, with the columns ``STATE``."""
+    pair = ("r", "r_bench")
+    return enriched.groupBy("scheme_code").agg(
+        F.max("date").alias("as_of"), F.max_by("nav", "date").alias("last_nav"), F.count("*").alias("n_rows"),
+        F.max(F.when(F.col("rn") >= 2, F.col("nav"))).alias("peak"), F.min("dd").alias("min_dd"), F.regr_count(*pair).alias("n_pairs"),
+        F.regr_avgx(*pair).alias("mean_bench"), F.regr_avgy(*pair).alias("mean_fund"), F.regr_sxx(*pair).alias("sxx"),
+        F.regr_sxy(*pair).alias("sxy"))
+
+
+def advanced_state(state: DataFrame, later: DataFrame, bench_returns: DataFrame) -> DataFrame:
+    """``state`` of the funds in ``later``, moved on by their rows there, which are all dated after the state's.
+
+    The peak and the regression's sums of the new days are joined to those of the days before.
+    """
+    seed = state.select("scheme_code", F.col("as_of").alias("date"), F.col("last_nav").alias("nav"))
+    rows = later.select("scheme_code", "date", "nav").unionByName(seed.join(later.select("scheme_code").distinct(), "scheme_code", "left_semi"))
+    old = state.select("scheme_code", *[F.col(c).alias(f"old_{c}") for c in STATE])
+    run = series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (rows.join(old, "scheme_code").withColumn("r", F.col("nav") / F.lag("nav").over(series_window()) - 1)
+            .where("date > old_as_of").withColumn("peak", F.greatest("old_peak", F.max("nav").over(run)))
+            .join(F.broadcast(bench_returns), "date", "left"))
+    new = whole_state(rows.withColumn("rn", F.lit(2)).withColumn("dd", F.col("nav") / F.col("peak") - 1)).join(old, "scheme_code")
+    n1, n2 = F.col("old_n_pairs"), F.col("n_pairs")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    n = F.when(n1 + n2 > 0, n1 + n2)
+    share = n1 * n2 / n
+    apart = {c: zero(f"mean_{c}") - zero(f"old_mean_{c}") for c in ("bench", "fund")}
+    mean = lambda c: (zero(f"mean_{c}") * n2 + zero(f"old_mean_{c}") * n1) / n
+    return new.select(
+        "scheme_code", "as_of", "last_nav", (F.col("n_rows") + F.col("old_n_rows")).alias("n_rows"), F.greatest("peak", "old_peak").alias("peak"),
+        F.least("min_dd", "old_min_dd").alias("min_dd"), (n1 + n2).alias("n_pairs"), mean("bench").alias("mean_bench"), mean("fund").alias("mean_fund"),
+        (zero("sxx") + zero("old_sxx") + apart["bench"] * apart["bench"] * share).alias("sxx"),
+        (zero("sxy") + zero("old_sxy") + apart["bench"] * apart["fund"] * share).alias("sxy"))
+
+
+def metrics_from_state(state: DataFrame, recent: DataFrame, p: Params) -> DataFrame:
+    """All metrics but alpha and the Treynor ratio from ``state`` and the rows of ``recent``.
+
+    ``recent`` needs each fund's rows of the trailing year and those near the starts of the trailing returns; more do no harm.
+    """
+    rows = recent.select("scheme_code", "date", "nav").join(state.select("scheme_code", "as_of"), "scheme_code").where("date <= as_of")
+    w = series_window()
+    rows = (rows.withColumn("prev_date", F.lag("date").over(w)).withColumn("r", F.col("nav") / F.lag("nav").over(w) - 1)
+            .withColumn("dd", F.lit(None).cast("double")).withColumn("r_bench", F.lit(None).cast("double")))
+    known = ("n_rows", "last_nav", "min_dd", "slope", "n_pairs")
+    windows = rows.groupBy("scheme_code", "as_of").agg(*metric_aggregates(p)).drop(*known)
+    slope = F.try_divide("sxy", F.when(F.col("sxx") != 0, F.col("sxx"))).alias("slope")
+    return finish_metrics(windows.join(state.select("scheme_code", slope, *[c for c in known if c != "slope"]), "scheme_code"), p)
+
+
 def _running_state(enriched: DataFrame) -> DataFrame:
     """Per row: the whole-history aggregates of its fund up to and including that row.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlake.config import (MARKET_COLUMNS, METRIC_COLUMNS, RETURN_COLUMNS, RISK_ADJUSTED_COLUMNS, RISK_COLUMNS,
                              Params)
-from fundlake.operators import facts, investors, quality, rolling
+from fundlake.operators import facts, forecast, investors, quality, rolling
 from fundlake.operators.cleaning import REQUIRED_TXN_COLUMNS
 from fundlake.operators.facts import FACT_NAV_COLUMNS
 from fundlake.plans import measures, views
@@ -814,3 +814,31 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     candidates = written(w.txn_candidates, "transactions")
     rejected = written(facts.rejected_transactions(candidates).where("reason != 'duplicate'"), "rejected-transactions")
     return facts.load_audit(w.accepted_navs, written(w.rejected_nav, "rejected-navs"), candidates.where("reason is null"), rejected)
+
+
+def nightly_metrics_update(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Every metric that the newest delivery of prices changed, with its old and new value and date.
+
+    The delivery is the newest feed file and the history chunks and quotes fetched last. The metrics of everything landed before
+    are stored first, in a folder of their own unless ``store_root`` names one; then the delivery is applied to them.
+    """
+    from fundlake.plans.nightly import start_metrics, update_metrics
+
+    w = _wh(spark, root)
+    landed_on = {"feed_lines": F.col("feed_date"), "feed_nav": F.to_date("fetch_timestamp"), "price_quotes": F.to_date("fetch_timestamp")}
+    before, delivery = ({"quote_tickers": w.tickers} for _ in range(2))
+    for name, day in landed_on.items():
+        newest = w.raw(name).agg(F.max(day)).first()[0]
+        before[name], delivery[name] = w.raw(name).where(day < F.lit(newest)), w.raw(name).where(day == F.lit(newest))
+    store = StarStore(spark, store_root or _new_store_root(spark, "nightly"))
+    start_metrics(store, Warehouse.of(spark, before, w.params))
+    return update_metrics(store, Warehouse.of(spark, delivery, w.params))
+
+
+def nav_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Every fund's NAV 30, 60 and 90 days ahead with intervals, and the same from 90 days ago for comparison.
+
+    The fitted models are written as a table, from which the forecasts are made.
+    """
+    series = _wh(spark, root).fact_nav_wide
+    return forecast.forecast_navs(written(forecast.fit_walks(series), "forecast-models"), series)

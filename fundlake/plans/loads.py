@@ -199,6 +199,12 @@ class StarStore:
             self.load_metrics(w.fund_metrics)
         return self.counts()
 
-    def dated_navs(self) -> DataFrame:
-        """The stored NAV facts with their date, without outlier flags."""
-        return self._stored("fact_nav").withColumn("date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+    def dated_navs(self, months: list[int] | None = None) -> DataFrame:
+        """The stored NAV facts with their date, without outlier flags; of some months (like 202401) only these are read."""
+        stored = merge.stored_table(self.spark, f"{self.root}/fact_nav")
+        stored = stored if months is None else stored.where(F.col(merge.PART).isin(months))
+        return stored.drop(merge.PART).withColumn("date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"))
+
+    def replace_rows(self, table: str, rows: DataFrame, key: str) -> None:
+        """Put ``rows`` in the place of those with the same ``key`` in a table of one partition."""
+        self._merge(table, rows, lambda stored, new: stored.join(new.select(key), key, "left_anti").select(*new.columns).unionByName(new))

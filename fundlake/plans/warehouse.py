@@ -20,7 +20,7 @@ from fundlake.session import run_dir
 from fundlake.operators import cleaning, dimensions, facts, joins, metrics, rolling
 from fundlake.sources.feed import latest_feed_lines, parse_feed
 from fundlake.sources.history import merge_history
-from fundlake.sources.landing import Landing
+from fundlake.sources.landing import FrameLanding, Landing
 from fundlake.sources.quotes import ingest_quotes
 
 
@@ -35,6 +35,13 @@ class Warehouse:
         self.materialize = materialize
         self.written: list[str] = []
 
+    @classmethod
+    def of(cls, spark: SparkSession, frames: dict[str, DataFrame], params: Params | None = None) -> Warehouse:
+        """A warehouse over given landed tables instead of a folder."""
+        made = cls(spark, "<frames>", params)
+        made.landing = FrameLanding(frames)
+        return made
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Materialize a layer that several branches of later plans read.
 

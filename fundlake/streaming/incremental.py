@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.config import Params
-from fundlake.operators.merge import TableStore
+from fundlake.operators.merge import stored_table
 from fundlake.plans.loads import StarStore
 from fundlake.plans.warehouse import Warehouse
 
@@ -33,17 +33,6 @@ INCREMENTAL_INPUTS = ("feed_lines", "feed_nav", "price_quotes", "fund_txns")
 REFERENCE_INPUTS = ("quote_tickers", "investor_attrs")
 
 
-class FrameLanding:
-    """A landing whose tables are given DataFrames."""
-
-    def __init__(self, frames: dict[str, DataFrame]):
-        self.frames = frames
-        self.root = "<frames>"
-
-    def table(self, name: str) -> DataFrame:
-        return self.frames[name]
-
-
 def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
     """``(path, bytes)`` of the data files below ``folder`` (metadata only)."""
     jvm = spark._jvm
@@ -66,12 +55,10 @@ def incremental_load(spark: SparkSession, landing: dict[str, str], store_root: s
                      params: Params | None = None,
                      run_date: dt.date | None = None) -> DataFrame:
     """Load the files landed since the last run; returns ``(table_name, row_count, ready)``."""
-    manifest = TableStore(spark, f"{store_root.rstrip('/')}/_manifest")
-    loaded = manifest.read()
-    seen = set()
-    if loaded is not None:
-        # The manifest holds one row per loaded file: bounded by the file count.
-        seen = {r[0] for r in loaded.select("path").collect()}
+    manifest = f"{store_root.rstrip('/')}/load_manifest"
+    loaded = stored_table(spark, manifest)
+    # One row per loaded file: bounded by the file count.
+    seen = set() if loaded is None else {r[0] for r in loaded.select("path").collect()}
     new = {name: [(p, n) for p, n in list_files(spark, landing[name]) if p not in seen]
            for name in INCREMENTAL_INPUTS}
     ready = all(new[name] and spark.read.parquet(*[p for p, _ in new[name]]).take(1) for name in REQUIRED_INPUTS)
@@ -88,11 +75,9 @@ def incremental_load(spark: SparkSession, landing: dict[str, str], store_root: s
             frames[name] = spark.createDataFrame([], full.schema)
     for name in REFERENCE_INPUTS:
         frames[name] = spark.read.parquet(landing[name])
-    w = Warehouse(spark, "<frames>", params)
-    w.landing = FrameLanding(frames)
-    counts = store.load(w)
+    counts = store.load(Warehouse.of(spark, frames, params))
     stamp = run_date or dt.date.today()
     rows = [(p, n, name, stamp) for name in INCREMENTAL_INPUTS for p, n in new[name]]
     batch = spark.createDataFrame(rows, "path string, bytes long, source string, run_date date")
-    manifest.publish(batch if loaded is None else loaded.unionByName(batch))
+    batch.write.mode("append").partitionBy("run_date").parquet(manifest)
     return counts.withColumn("ready", F.lit(True))

@@ -15,6 +15,7 @@ from fundlake.operators.rolling import rolling_returns
 from fundlake.plans import entrypoints as jobs
 from fundlake.plans import sql_functions
 from fundlake.plans.warehouse import Warehouse
+from fundlake.session import run_dir, written
 
 
 def test_a_rolling_return_is_the_metric_of_that_date(spark):
@@ -107,3 +108,59 @@ def test_sql_functions_equal_the_jobs(spark, tiny):
     category = jobs.top_funds_by_category(spark, tiny).first().sub_category
     top = jobs.top_funds_by_category(spark, tiny, category, "cagr_1y", 3)
     assert top.count() and same(spark.sql(f"SELECT * FROM top_funds_by_category('{category}', 'cagr_1y', 3)"), top)
+
+
+def test_a_delivery_brings_metrics_to_those_of_a_full_computation(spark, tiny):
+    from fundlake.plans.loads import StarStore
+    from fundlake.plans.nightly import STATE_TABLE, changed_metrics
+
+    root = run_dir(spark, "nightly")
+    changes = jobs.nightly_metrics_update(spark, tiny, root)
+    w = Warehouse(spark, tiny)
+    full = w.fund_metrics.unionByName(w.feed_fund_metrics)
+    store = StarStore(spark, root)
+    assert changes.count() and changed_metrics(store.read(STATE_TABLE), full).count() == 0
+
+
+def test_state_moved_on_day_by_day_equals_the_whole(spark):
+    from fundlake.operators import metrics as m
+
+    pick, start = np.random.default_rng(2), dt.date(2023, 1, 2)
+    rows = [(f, start + dt.timedelta(d), float(n)) for f in ("^B", "F", "G")
+            for d, n in enumerate(np.cumprod(1 + pick.normal(0, 0.01, 460)) * 50)]
+    series = spark.createDataFrame(rows, "scheme_code string, date date, nav double")
+    p = Params(benchmark="^B")
+    bench = m.benchmark_returns(m.daily_returns(series), "^B")
+    cut = [start + dt.timedelta(d) for d in (400, 401, 430, 460)]
+    state = written(m.whole_state(m.enrich_series(series.where(F.col("date") < F.lit(cut[0])), bench)), "state")
+    for low, high in zip(cut, cut[1:]):
+        state = written(m.advanced_state(state, series.where((F.col("date") >= F.lit(low)) & (F.col("date") < F.lit(high))), bench), "state")
+    made = m.metrics_from_state(state, series.where(F.col("date") > F.lit(cut[-1] - dt.timedelta(420))), p)
+    want = m.fund_metrics(series, p).select(*made.columns)
+    for a, b in zip(made.select(*want.columns).orderBy("scheme_code").collect(), want.orderBy("scheme_code").collect(), strict=True):
+        assert a.asDict() == pytest.approx(b.asDict(), abs=2e-4)
+
+
+def test_forecasts_hold_in_the_back_test(spark, small):
+    larger = small.replace("sf0.01", "sf0.1")  # the smaller folder has too few funds to judge by
+    rows = jobs.nav_forecast(spark, larger)
+    ordered = F.expr("0 < lower_95 and lower_95 <= lower_80 and lower_80 <= nav_forecast and nav_forecast <= upper_80 and upper_80 <= upper_95")
+    assert rows.where(~ordered).count() == 0
+    navs = Warehouse(spark, larger).fact_nav_wide.select("scheme_code", "date", F.col("nav").cast("double").alias("nav"))
+    tested = rows.where("actual_nav is not null")
+    last = tested.join(navs, "scheme_code").where("date <= origin").groupBy("scheme_code", "origin", "horizon_days").agg(F.max_by("nav", "date").alias("last"))
+    made = tested.join(last, ["scheme_code", "origin", "horizon_days"]).toPandas()
+    assert made.scheme_code.nunique() >= 50
+    error, plain = ((made[c] / made.actual_nav - 1).abs().median() for c in ("nav_forecast", "last"))
+    inside = {n: made.actual_nav.between(made[f"lower_{n}"], made[f"upper_{n}"]).mean() for n in (80, 95)}
+    assert error <= 1.25 * plain and 0.6 <= inside[80] <= 0.95 and inside[95] >= 0.8
+
+
+def test_a_forecast_learns_only_from_the_past(spark):
+    from fundlake.operators.forecast import fit_walks
+
+    pick, start = np.random.default_rng(3), dt.date(2024, 1, 1)
+    rows = [("F", start + dt.timedelta(d), float(n)) for d, n in enumerate(np.cumprod(1 + pick.normal(0, 0.01, 400)) * 50)]
+    other = [(f, d, n * 3 if d > start + dt.timedelta(309) else n) for f, d, n in rows]
+    fitted = [fit_walks(spark.createDataFrame(x, "scheme_code string, date date, nav double")).where("back_test").collect() for x in (rows, other)]
+    assert fitted[0] == fitted[1] and len(fitted[0]) == 1 and fitted[0][0].n_rows == 310
