@@ -44,7 +44,7 @@ def _wh(spark: SparkSession, root: str, **params) -> Warehouse:
 def warehouse_dir(spark: SparkSession, root: str) -> str:
     """Folder for tables and snapshots written from one landing folder."""
     tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/fundlake-{tag}"
+    return f"{shared_dir(spark)}/fundlake-tables-{tag}"
 
 
 def _published(df: DataFrame, path: str, stamp: dt.date | None = None) -> DataFrame:

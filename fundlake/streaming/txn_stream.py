@@ -8,7 +8,8 @@ Nothing in a batch reads earlier batches, so a batch costs only its own
 rows however long the log grows.
 
 The fact table is the log reduced to one row per hash, the earliest landed
-row winning; the rows it leaves out are the duplicates.  So:
+row winning; the rows it leaves out are the duplicates, which go to a quarantine
+folder of their own at the end of each run.  So:
 
 * rows already loaded are never changed by a later batch (a later batch
   has later landing dates);
@@ -81,4 +82,5 @@ def run_transaction_stream(spark: SparkSession, landing_dir: str, schema: Struct
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    duplicate_rows(spark, log_dir).write.mode("overwrite").parquet(f"{reject_dir}/batch=duplicates")
     return current_transactions(spark, log_dir)
