@@ -11,7 +11,7 @@ from fundlake.config import BENCHMARK_SOURCE, FEED_SOURCE, INVESTOR_SEGMENTS, RI
 from fundlake.functions.dates import date_key, financial_quarter, financial_year
 from fundlake.functions.text import (amc_short_name, base_fund_name, category_parts,
                                      missing_isin_to_null, option_type, plan_type, strip_ws)
-from fundlake.operators.keys import assign_keys
+from fundlake.operators.keys import assign_keys, numbered
 
 
 def dim_date(spark: SparkSession, start: dt.date, end: dt.date, fy_start_month: int = 4) -> DataFrame:
@@ -147,12 +147,9 @@ def dim_fund(feed_rows: DataFrame, history: DataFrame, tickers: DataFrame,
     rows = fund_rows(feed_rows, history, tickers)
     order = rows.select("scheme_code", F.when(F.col("source") == FEED_SOURCE, 0).otherwise(1).alias("o"))
     if existing is None:
-        from pyspark.sql import Window
-
-        keyed = order.select("scheme_code", F.row_number().over(
-            Window.orderBy("o", "scheme_code")).cast("long").alias("fund_key"))
+        keyed = numbered(order, ["o", "scheme_code"], "fund_key").drop("o")
     else:
-        keyed = assign_keys(order, "scheme_code", "fund_key", existing, "ordered")
+        keyed = assign_keys(order, "scheme_code", "fund_key", existing, "ranged")
     return rows.join(keyed, "scheme_code").select(*FUND_COLUMNS)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlake.config import (MARKET_COLUMNS, METRIC_COLUMNS, RETURN_COLUMNS, RISK_ADJUSTED_COLUMNS, RISK_COLUMNS,
                              Params)
-from fundlake.operators import facts, forecast, investors, quality, rolling
+from fundlake.operators import churn, facts, forecast, fund_history, investors, quality, rolling, simulation, tax_lots
 from fundlake.operators.cleaning import REQUIRED_TXN_COLUMNS
 from fundlake.operators.facts import FACT_NAV_COLUMNS
 from fundlake.plans import measures, views
@@ -514,8 +514,8 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
     history_codes = w.history.select("scheme_code")
     all_codes = w.dim_fund.select("scheme_code")
-    funds1 = assign_keys(history_codes, "scheme_code", "fund_key", None, "ordered")
-    funds2 = assign_keys(all_codes, "scheme_code", "fund_key", funds1, "ordered")
+    funds1 = assign_keys(history_codes, "scheme_code", "fund_key", None, "ranged")
+    funds2 = assign_keys(all_codes, "scheme_code", "fund_key", funds1, "ranged")
     txn = w.clean_transactions
     last_month = txn.agg(F.trunc(F.max("batch_date"), "month")).scalar()
     early = txn.where(F.col("batch_date") < last_month).select("investor_id")
@@ -842,3 +842,32 @@ def nav_forecast(spark: SparkSession, root: str) -> DataFrame:
     """
     series = _wh(spark, root).fact_nav_wide
     return forecast.forecast_navs(written(forecast.fit_walks(series), "forecast-models"), series)
+
+
+def drawdown_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a fund stood below its earlier peak, with its depth and the time to recover."""
+    return fund_history.drawdown_episodes(_wh(spark, root).fact_nav_wide)
+
+
+def benchmark_tracking(spark: SparkSession, root: str) -> DataFrame:
+    """How closely every fund followed the benchmark in its last year, and its share of rising and falling markets."""
+    w = _wh(spark, root)
+    return fund_history.benchmark_tracking(w.fact_nav_wide, w.params)
+
+
+def capital_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Realised gains of every investor for their tax statement, first in, first out."""
+    return tax_lots.capital_gains(_wh(spark, root).fact_transactions)
+
+
+def portfolio_simulation(spark: SparkSession, root: str) -> DataFrame:
+    """The range of values of every investor's portfolio a year ahead and the chance of a loss."""
+    w = _wh(spark, root)
+    day = views.default_as_of(w.fact_nav_wide, None)
+    returns = written(fund_history.window_returns(w.fact_nav_wide, w.params, day), "window-returns")
+    return simulation.portfolio_simulation(views.investor_holdings(w.fact_sip, w.fact_nav_wide, day), returns, w.params)
+
+
+def sip_churn(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every investor with a running monthly plan is to stop paying, and the same from three months ago with the outcome."""
+    return churn.sip_churn(_wh(spark, root).fact_transactions)

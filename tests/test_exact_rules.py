@@ -53,3 +53,15 @@ def test_metrics_after_the_benchmark_ended_and_with_a_sparse_last_year(spark):
     last = {r.scheme_code: r for r in made.where(F.col("as_of") == made.agg(F.max("as_of")).first()[0]).collect()}
     assert last["full"].alpha is not None and last["full"].treynor_ratio is not None
     assert last["sparse"].sharpe_ratio is None and last["sparse"].treynor_ratio is None
+
+
+def test_numbers_follow_the_order_in_every_range(spark):
+    from fundlake.operators.keys import assign_keys, numbered
+
+    rows = spark.range(5000).select((F.col("id") % 3).alias("kind"), F.sha2(F.col("id").cast("string"), 256).alias("code"))
+    made = [(r.kind, r.code) for r in numbered(rows, ["kind", "code"], "n").orderBy("n").collect()]
+    assert made == sorted(made) and len(made) == 5000
+    first = assign_keys(rows.where("kind = 0"), "code", "n", None, "ranged")
+    both = assign_keys(rows, "code", "n", first, "ranged")
+    assert sorted(r.n for r in both.collect()) == list(range(1, 5001)) and first.exceptAll(both).count() == 0
+    assert numbered(rows.where("false"), ["code"], "n").count() == 0
