@@ -9,13 +9,13 @@ Fixed rules for hosts and paths go first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.session import written
 
-#: Segments that are told apart; all further ones count as one.
-DEPTH = 8
 #: Values that a node must have, and the share of its pages that a value must stay below, to become a wildcard.
 MANY_VALUES = 8
 RARE = 0.1
@@ -53,20 +53,26 @@ def path_templates(paths: DataFrame) -> DataFrame:
     """``paths`` (``host``, ``path``, ``n``, ``labelled``, ``good``; a row for each path) with the column ``template``.
 
     The tree is generalised from the root down, so that the values below a wildcard are counted for all its branches together.
+    A node with fewer paths than a wildcard needs values can hold none further down either. Its paths keep their other
+    segments and are done, so only crowded parts of the tree are followed to the end, however deep they are.
     """
     plain = F.regexp_replace(F.regexp_replace("path", "^/", ""), "[0-9]+", "#")
-    known = written(paths.select("*", F.split(plain, "/", DEPTH).alias("segments"), F.lit("").alias("template")), "url-segments")
-    node = ["host", "template"]
-    for depth in range(known.agg(F.max(F.size("segments"))).first()[0] or 0):
-        stepped = known.withColumn("segment", F.get("segments", F.lit(depth)))
-        values = stepped.where("segment is not null").groupBy(*node, "segment").agg(F.sum("n").alias("pages"))
-        nodes = values.groupBy(*node).agg(F.count("*").alias("n_values"), F.sum("pages").alias("all_pages"))
-        rare = (values.join(nodes.where(F.col("n_values") >= MANY_VALUES), node)
-                .where(F.col("pages") < RARE * F.col("all_pages")).select(*node, "segment", F.lit("*").alias("wildcard")))
-        longer = F.concat("template", F.lit("/"), F.coalesce("wildcard", "segment"))
-        known = written(stepped.join(rare, [*node, "segment"], "left")
-                        .select(*paths.columns, "segments", F.coalesce(longer, "template").alias("template")), "url-levels")
-    return known.drop("segments")
+    node, done, depth = ["host", "template"], [], 0
+    going = written(paths.select("*", F.split(plain, "/").alias("segments"), F.lit("").alias("template")), "url-segments")
+    while not going.isEmpty():
+        stepped = going.withColumn("segment", F.get("segments", F.lit(depth)))
+        values = stepped.groupBy(*node, "segment").agg(F.sum("n").alias("pages"), F.count("*").alias("n_paths"))
+        nodes = values.groupBy(*node).agg(F.count("*").alias("n_values"), F.sum("pages").alias("all_pages"), F.sum("n_paths").alias("all_paths"))
+        rare = (F.col("n_values") >= MANY_VALUES) & (F.col("pages") < RARE * F.col("all_pages"))
+        steps = (values.join(nodes.where(F.col("all_paths") >= MANY_VALUES), node)
+                 .select(*node, "segment", F.when(rare, "*").otherwise(F.col("segment")).alias("step")))
+        rest = F.array_join(F.slice("segments", F.lit(depth + 1), F.size("segments")), "/")
+        ends = F.col("step").isNull() | (F.size("segments") == depth + 1)
+        level = written(stepped.join(steps, [*node, "segment"], "left").select(
+            *paths.columns, "segments", F.concat("template", F.lit("/"), F.coalesce("step", rest)).alias("template"), ends.alias("ends")), "url-levels")
+        done.append(level.where("ends").select(*paths.columns, "template"))
+        going, depth = level.where("not ends").drop("ends"), depth + 1
+    return reduce(DataFrame.unionByName, done) if done else going.drop("segments")
 
 
 def merged_templates(paths: DataFrame, prior: float) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import defaultdict
 
@@ -49,6 +50,17 @@ def slow_verdict(host: str, path: str) -> str | None:
     return max(fits, key=len, default=None)
 
 
+def test_variable_segments_far_down_a_path_are_generalised(spark):
+    deep = "x://a.org/" + "/".join("bcdefghijklm")
+    words = ["".join(w) for w in itertools.permutations("pqrst", 3)]  # each is rare
+    pages = [(n, f"{deep}/{w}/end", False) for n, w in enumerate(words)] + [(100 + n, f"x://a.org/b/c/{n}", True) for n in range(100)]
+    pages.append((300, "x://b.org/" + "/".join("a" * 3000), None))  # nothing to generalise, so its depth costs nothing
+    found = {r.page_id: r for r in url_templates(spark.createDataFrame(pages, "page_id long, url string, good boolean"), {}, F.col("good")).collect()}
+    assert {r.verdict for n, r in found.items() if n < len(words)} == {"block"} and len(found) == len(pages)
+    assert {r.verdict for n, r in found.items() if n >= 100} == {"allow"} and found[0].template == found[59].template
+    assert found[300].template.count("/") == 3000
+
+
 def test_url_parts_rules_and_templates(spark):
     urls = [None, "", "no scheme/net/", "http://A.Example.NET/en/1?x=/a", "ftp://example.com", "http://example.com/de/#/b", "x://net", "x://net/?q",
             "https://www.planet/a", "http://m.example.org/fr/é?u://v", "a://b://c/d", "http://example.org?x/y"]
