@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlake.config import (MARKET_COLUMNS, METRIC_COLUMNS, RETURN_COLUMNS, RISK_ADJUSTED_COLUMNS, RISK_COLUMNS,
                              Params)
-from fundlake.operators import churn, facts, forecast, fund_history, investors, quality, rolling, simulation, tax_lots
+from fundlake.operators import churn, facts, forecast, frontier, fund_history, investors, quality, rolling, simulation, tax_lots
 from fundlake.operators.cleaning import REQUIRED_TXN_COLUMNS
 from fundlake.operators.facts import FACT_NAV_COLUMNS
 from fundlake.plans import measures, views
@@ -871,3 +871,12 @@ def portfolio_simulation(spark: SparkSession, root: str) -> DataFrame:
 def sip_churn(spark: SparkSession, root: str) -> DataFrame:
     """How likely every investor with a running monthly plan is to stop paying, and the same from three months ago with the outcome."""
     return churn.sip_churn(_wh(spark, root).fact_transactions)
+
+
+def efficient_frontier(spark: SparkSession, root: str) -> DataFrame:
+    """The mixes of funds with the least risk at 21 levels of return; benchmarks and outlying prices are left out."""
+    w = _wh(spark, root)
+    navs = w.fact_nav_wide.where("not coalesce(is_outlier, false)")
+    funds = w.dim_fund.where("not is_benchmark").select("scheme_code")
+    returns = fund_history.window_returns(navs, w.params, views.default_as_of(navs, None)).join(funds, "scheme_code", "left_semi")
+    return frontier.efficient_frontier(returns, w.params)
