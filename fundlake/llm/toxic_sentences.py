@@ -26,7 +26,11 @@ MIN_DOCS = 4
 QUIET = -11.0
 STEPS = 300
 RATE = 0.1
-SPARSITY = 2e-4
+#: How strongly weights are drawn to where the counts of their feature put them.
+TETHER = 1e-3
+#: Standard errors taken off a feature's log-odds before they count as evidence, and the weight that each unit left gives.
+ERRORS = 3.0
+EVIDENCE = 3.0
 
 #: Leading bytes of a word that count as features beside the word itself, so that its other forms are known too.
 STEMS = (4, 5, 6)
@@ -84,12 +88,13 @@ class SentenceModel:
         return score
 
 
-def fit(texts: list[bytes], toxic: list[int], steps: int = STEPS, rate: float = RATE, sparsity: float = SPARSITY,
+def fit(texts: list[bytes], toxic: list[int], steps: int = STEPS, rate: float = RATE, tether: float = TETHER,
         min_docs: int = MIN_DOCS, quiet: float = QUIET) -> SentenceModel:
     """Fit a model to labelled texts by proximal gradient steps on the likelihood of the noisy-or.
 
     Words start from the log-odds of documents that hold them, so that the first steps already single out
-    sentences. Without a toxic or without a harmless text the model knows the smoothed share only.
+    sentences. Toxic words often stand together, where one of them explains the label and the others would get no weight.
+    Each weight is therefore drawn to what the counts of its feature prove alone, which is nothing for most. Without a toxic or without a harmless text the model knows the smoothed share only.
     """
     y = np.array(toxic, float)
     leak = (y.sum() + 0.5) / (len(y) + 1) if len(y) else 0.5
@@ -107,8 +112,10 @@ def fit(texts: list[bytes], toxic: list[int], steps: int = STEPS, rate: float =
     if not positives or not negatives:
         return SentenceModel({}, float(min(leak, 0.99)), quiet)
     odds = np.log((bad + 0.5) / (positives + 1)) - np.log((counts - bad + 0.5) / (negatives + 1))
+    error = np.sqrt(1 / (bad + 0.5) + 1 / (counts - bad + 0.5))
     # A feature is a candidate if its odds stand out by over two standard errors.
-    chosen = np.flatnonzero((counts >= min_docs) & (odds > 2 * np.sqrt(1 / (bad + 0.5) + 1 / (counts - bad + 0.5))))
+    chosen = np.flatnonzero((counts >= min_docs) & (odds > 2 * error))
+    proven = EVIDENCE * np.maximum(odds - ERRORS * error, 0.0)[chosen]
     place = {f: i for i, f in enumerate(chosen.tolist())}
     telling = [[place[f] for f in some if f in place] for some in features]
     doc_of, word_of, sentence_of, n = [], [], [], 0
@@ -133,10 +140,11 @@ def fit(texts: list[bytes], toxic: list[int], steps: int = STEPS, rate: float =
         slope = np.append(np.bincount(word, (pull[doc] * p)[sentence], len(w)), (pull * leaked).sum()) / len(y)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         # No step exceeds the rate by much, however flat the loss has become.
-        scale = rate / (np.sqrt(square / (1 - 0.99**step)) + sparsity)
+        scale = rate / (np.sqrt(square / (1 - 0.99**step)) + tether)
         move = scale * mean / (1 - 0.9**step)
         bias -= move[-1]
-        w = np.maximum(w - move[:-1] - scale[:-1] * sparsity, 0.0)
+        away = w - move[:-1] - proven
+        w = np.maximum(proven + np.sign(away) * np.maximum(np.abs(away) - scale[:-1] * tether, 0.0), 0.0)
     kept = {x: float(v) for x, v in zip(words, w, strict=True) if v > 0}
     return SentenceModel(kept, float(1 / (1 + np.exp(-bias))), quiet)
 
