@@ -19,6 +19,20 @@ from fundlake.llm.texts import documents, each, map_texts
 #: Short phrases that count wherever they stand.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+#: Identifiers that source files name on a line of their own, and the licences meant. Endings such as "-only" don't matter.
+SPDX = {"MIT": "mit", "Apache-2.0": "apache-2.0", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "ISC": "isc", "Unlicense": "unlicense",
+        "GPL-2.0": "gpl-2.0", "GPL-3.0": "gpl-3.0", "LGPL-2.1": "lgpl-2.1", "LGPL-3.0": "lgpl-3.0", "AGPL-3.0": "agpl-3.0",
+        "MPL-2.0": "mpl-2.0", "EPL-1.0": "epl-1.0", "EPL-2.0": "epl-2.0", "CC0-1.0": "cc0-1.0", "CC-BY-4.0": "cc-by",
+        "CC-BY-SA-4.0": "cc-by-sa", "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-ND-4.0": "cc-by-nd", "CC-BY-NC-SA-4.0": "cc-by-nc-sa",
+        "CC-BY-NC-ND-4.0": "cc-by-nc-nd"}
+
+#: The Creative Commons licences by the names that their notices give them.
+COMMONS = {"Attribution": "cc-by", "Attribution-ShareAlike": "cc-by-sa", "Attribution-NonCommercial": "cc-by-nc",
+           "Attribution-NoDerivatives": "cc-by-nd", "Attribution-NoDerivs": "cc-by-nd",
+           "Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa", "Attribution-NonCommercial-NoDerivatives": "cc-by-nc-nd",
+           "Attribution-NonCommercial-NoDerivs": "cc-by-nc-nd"}
+VERSIONS = ("2.0 Generic", "2.5 Generic", "3.0 Unported", "4.0 International")
+
 #: Notices by which public licences are applied to a work.
 TEMPLATES = (
     ("apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
@@ -31,7 +45,11 @@ TEMPLATES = (
         rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
         persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
         this permission notice shall be included in all copies or substantial portions of the Software."""),
-    ("mit", "Released under the MIT License."),
+    ("mit", "under the MIT License"),
+    ("bsd", "under the BSD License"),
+    ("isc", "under the ISC License"),
+    ("apache-2.0", "under the Apache 2.0 License"),
+    ("mpl-2.0", "under the Mozilla Public License 2.0"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("gpl-3.0", "Licensed under the GNU General Public License, version 3."),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
@@ -91,18 +109,21 @@ TEMPLATES = (
     ("cc-by-sa", "Licensed under CC BY-SA 4.0."),
     ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0."),
     ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("cc-by-nc-sa", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    *((label, f"This work is licensed under a Creative Commons {name} {version} License.")
+      for name, label in COMMONS.items() for version in VERSIONS),
+    *((label, f"Creative Commons {name} {version.split()[0]}") for name, label in COMMONS.items() for version in VERSIONS),
+    *((label, f"SPDX-License-Identifier: {name}") for name, label in SPDX.items()),
 )
 
 #: Phrases that tell related licences and their versions apart. A span must hold each that its template has.
 TELLING = ("gnu general", "gnu lesser", "gnu affero", "version 2 of the", "version 2 1 of the", "version 3 of the",
            "public license version 2", "public license version 2 1", "public license version 3", "public license v2",
            "public license v3", "eclipse public license 2",
-           "eclipse public license v1", "attribution 4", "attribution sharealike", "attribution noncommercial 4",
-           "attribution noncommercial sharealike", "by sa", "by nc", "by nc sa", "by nc nd")
+           "eclipse public license v1", *(f"attribution {v}" for v in (2, 3, 4)), "attribution sharealike", "attribution noderivatives",
+           "attribution noderivs", *(f"attribution noncommercial {v}" for v in (2, 3, 4)), "attribution noncommercial sharealike",
+           "attribution noncommercial noderivatives", "attribution noncommercial noderivs", "by sa", "by nc", "by nd", "by nc sa",
+           "by nc nd", "apache 2 0", "public license 2", "public license v 2", *(f"identifier {x}" for x in (
+               "gpl 2", "gpl 3", "lgpl 2", "lgpl 3", "agpl 3", "mpl 2", "epl 1", "epl 2", "cc0 1")))
 
 #: A run of fewer words is no evidence, unless it is a whole template.
 MIN_RUN = 5
