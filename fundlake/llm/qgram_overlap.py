@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.texts import documents, map_texts
+from fundlake.session import written
 
 Q = 12
 WINDOW = 100
@@ -25,8 +27,9 @@ WORDS = 13
 STEP = 25
 #: Edits allowed for each character of a window.
 EDIT_RATE = 0.06
-#: Benchmark text held by a task at once; a larger benchmark is searched in blocks of this size.
-BLOCK_BYTES = 4_000_000
+#: Benchmark text in one index; a larger benchmark is searched in blocks of this size, so many of them in one pass.
+BLOCK_BYTES = 2_000_000
+BLOCKS = 3
 #: Positions of documents whose q-grams are held at once, and places of these in windows that are counted at once.
 SPAN = 1 << 20
 #: Bits of a hash that choose a place in the table of known q-grams.
@@ -67,10 +70,11 @@ def edits(window: bytes, region: bytes, most: int) -> tuple[int, int] | None:
     return (int(row[end]), end) if row[end] <= most else None
 
 
-def windows_of(text: bytes) -> list[bytes]:
-    """The windows of an item: ``WORDS`` words from each word on, and ``WINDOW`` characters at every half of that.
+def windows_of(text: bytes) -> list[tuple[int, int]]:
+    """Begin and end of an item's windows: ``WORDS`` words from each word on, and ``WINDOW`` characters at every half of that.
 
     None is longer than ``WINDOW``. A text without blanks, or with very long words, has windows that begin within words.
+    Of equal windows only the first counts.
     """
     spans = {(at, at + WINDOW) for at in (*range(0, len(text) - WINDOW, WINDOW // 2), max(0, len(text) - WINDOW))}
     starts, at = [], 0
@@ -82,35 +86,55 @@ def windows_of(text: bytes) -> list[bytes]:
         spans.add((first, min(last, first + WINDOW)))
     for first, last in zip(starts, ends, strict=True):
         spans.update((at, at + WINDOW) for at in range(first + STEP, min(last, len(text) - WINDOW), STEP))
-    return list(dict.fromkeys(text[begin:end] for begin, end in sorted(spans)))
+    once: dict[bytes, tuple[int, int]] = {}
+    for begin, end in sorted((begin, min(end, len(text))) for begin, end in spans):
+        once.setdefault(text[begin:end], (begin, end))
+    return [*once.values()]
+
+
+def counted_up(first: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of several ranges, ``many`` from ``first`` on in each, after the range that each number belongs to."""
+    of = np.repeat(np.arange(len(many)), many)
+    return of, np.arange(len(of)) - np.repeat(np.cumsum(many) - many - first, many)
 
 
 class GramIndex:
-    """The q-grams of all windows of some benchmark items."""
+    """The q-grams of all windows of some benchmark items.
+
+    Windows overlap, so each q-gram is held once for its place in the text; the windows around a place are found by
+    their begins. This takes about 50 bytes for each byte of the items.
+    """
 
     def __init__(self, items: tuple[tuple[int, bytes], ...]):
         self.items = [i for i, _ in items]
-        self.windows, self.item, budgets, grams, window, offset = [], [], [], [], [], []
+        self.text = b"\0".join(text for _, text in items)
+        spans, item, at = [np.empty((0, 2), np.int32)], [np.empty(0, np.int32)], 0
         for number, (_, text) in enumerate(items):
-            for part in windows_of(text):
-                if len(part) < Q:
-                    continue
-                # Fewer edits where a short window would share no q-gram with its copy otherwise.
-                budgets.append(min(int(EDIT_RATE * len(part)), len(part) // Q - 1))
-                hashes = gram_hashes(part)
-                grams.append(hashes)
-                window.append(np.full(len(hashes), len(self.windows)))
-                offset.append(np.arange(len(hashes)))
-                self.windows.append(part)
-                self.item.append(number)
-        self.budget = np.array(budgets, np.int64)
-        self.bound = np.array([len(w) + 1 - Q * (e + 1) for w, e in zip(self.windows, budgets, strict=True)], np.int64)
-        every = np.concatenate(grams) if grams else np.empty(0, np.uint64)
+            mine = np.array(windows_of(text), np.int32).reshape(-1, 2)
+            mine = mine[mine[:, 1] - mine[:, 0] >= Q]
+            spans.append(mine + np.int32(at))
+            item.append(np.full(len(mine), number, np.int32))
+            at += len(text) + 1
+        self.begin, self.end = np.ascontiguousarray(np.concatenate(spans).T)
+        self.item = np.concatenate(item)
+        size = self.end - self.begin
+        # Fewer edits where a short window would share no q-gram with its copy otherwise.
+        self.budget = np.minimum((EDIT_RATE * size).astype(np.int32), size // Q - 1)
+        self.bound = size + 1 - Q * (self.budget + 1)
+        # Places whose q-gram lies in a window.
+        edge = np.zeros(len(self.text) + 2, np.int32)
+        np.add.at(edge, self.begin, 1)
+        np.add.at(edge, self.end - Q + 1, -1)
+        around = np.cumsum(edge, dtype=np.int32)
+        place = np.flatnonzero(around > 0).astype(np.int32)
+        every = gram_hashes(self.text)[place] if len(place) else np.empty(0, np.uint64)
         order = np.argsort(every, kind="stable")
-        self.window = np.concatenate(window)[order] if grams else np.empty(0, np.int64)
-        self.offset = np.concatenate(offset)[order] if grams else np.empty(0, np.int64)
-        self.grams, self.first = np.unique(every[order], return_index=True)
+        self.place, every = place[order], every[order]
+        self.first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+        self.grams = every[self.first]
         self.last = np.append(self.first[1:], len(every))
+        #: Windows around all places of a q-gram together.
+        self.load = np.add.reduceat(around[self.place].astype(np.int64), self.first) if len(every) else self.first
         self.known = np.zeros(1 << TABLE_BITS, bool)
         self.known[self.grams >> np.uint64(64 - TABLE_BITS)] = True
 
@@ -139,7 +163,7 @@ class GramIndex:
         np.add.at(steps, np.flatnonzero(dense) + least, -1)
         inside = np.cumsum(steps[:-1]) > 0
         at, gram = at[inside], gram[inside]
-        places = np.cumsum(self.last[gram] - self.first[gram])
+        places = np.cumsum(self.load[gram])
         begin = 0
         while begin < len(at):
             done = int(places[begin - 1]) if begin else 0
@@ -151,20 +175,23 @@ class GramIndex:
 
     def banded(self, at: np.ndarray, gram: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Count the hits of each window in overlapping bands of diagonals."""
-        many = self.last[gram] - self.first[gram]
-        hit = np.repeat(np.arange(len(at)), many)
-        entry = np.arange(len(hit)) - np.repeat(np.cumsum(many) - many, many) + self.first[gram][hit]
-        window = self.window[entry]
+        hit, entry = counted_up(self.first[gram], self.last[gram] - self.first[gram])
+        place = self.place[entry]
+        # Windows that hold the q-gram begin at most a window's length before its end.
+        least, most = np.searchsorted(self.begin, place + (Q - WINDOW)), np.searchsorted(self.begin, place, "right")
+        of, window = counted_up(least, most - least)
+        whole = self.end[window] >= place[of] + Q
+        of, window = of[whole], window[whole]
         width = np.maximum(self.budget[window], 1)
-        band = (at[hit] - self.offset[entry] + WINDOW) // width  # never negative
+        band = (at[hit[of]] - (place[of] - self.begin[window]) + WINDOW) // width  # never negative
         # A band is two widths wide and begins at each width, so that some band holds any copy whole.
-        key = np.concatenate([band, band - 1]) * len(self.windows) + np.concatenate([window, window])
+        key = np.concatenate([band, band - 1]) * len(self.begin) + np.concatenate([window, window])
         keys, counts = np.unique(key, return_counts=True)
-        chosen = keys[counts >= self.bound[keys % len(self.windows)]]
-        for w, b in zip((chosen % len(self.windows)).tolist(), (chosen // len(self.windows)).tolist(), strict=True):
+        chosen = keys[counts >= self.bound[keys % len(self.begin)]]
+        for w, b in zip((chosen % len(self.begin)).tolist(), (chosen // len(self.begin)).tolist(), strict=True):
             width, e = max(int(self.budget[w]), 1), int(self.budget[w])
             begin = b * width - WINDOW
-            yield w, begin - e, begin + 2 * width + len(self.windows[w]) + e
+            yield w, begin - e, begin + 2 * width + int(self.end[w] - self.begin[w]) + e
 
     def matches(self, texts: list[bytes]) -> list[list[dict]]:
         """For each text the items of which it holds a window, within the edits allowed."""
@@ -172,14 +199,14 @@ class GramIndex:
         starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
         data = b"\0".join(texts)  # no q-gram of the benchmark holds a null byte
         found: dict[tuple[int, int], list] = {}
-        for w, begin, end in self.candidates(data) if self.windows else ():
+        for w, begin, end in self.candidates(data) if len(self.begin) else ():
             begin, end = max(begin, 0), min(end, len(data))
-            part = self.windows[w]
+            part = self.text[self.begin[w] : self.end[w]]
             if (got := edits(part, data[begin:end], int(self.budget[w]))) is None:
                 continue
             stop = begin + got[1]
             text = int(np.searchsorted(starts, stop - 1, "right")) - 1
-            mine = found.setdefault((text, self.item[w]), [set(), got[0], stop - len(part), stop])
+            mine = found.setdefault((text, int(self.item[w])), [set(), got[0], stop - len(part), stop])
             mine[0].add(w)
             mine[1:] = [max(mine[1], got[0]), min(mine[2], stop - len(part)), max(mine[3], stop)]
         out: list[list[dict]] = [[] for _ in texts]
@@ -191,14 +218,14 @@ class GramIndex:
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def indexed(items: tuple[tuple[int, bytes], ...]) -> GramIndex:
     """The index of a block of items, built once per Python process."""
     return GramIndex(items)
 
 
 def item_blocks(benchmark: DataFrame, most: int = BLOCK_BYTES) -> Iterator[tuple[tuple[int, bytes], ...]]:
-    """The benchmark's items in blocks of bounded size. Each goes to all tasks, which search one after the other."""
+    """The benchmark's items in blocks of bounded size, of which each goes to all tasks. Only a longer item makes a block longer."""
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).where("text is not null").toLocalIterator():
         text = plain(bytes(row.text))
@@ -219,9 +246,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, .
     characters can't be told from chance and match nothing. Null and empty texts have no matches, nor has any text if
     the benchmark is empty. Every row of ``docs`` gives a row, and repeated items match each on their own.
     """
-    blocks = list(item_blocks(benchmark))
-    found = documents(docs, keep)
-    for number, block in enumerate(blocks):
+    found, names = documents(docs, keep), []
+    for block, following in pairwise(chain(item_blocks(benchmark), [None])):
 
         def setup(block=block):
             index = indexed(block)
@@ -238,7 +264,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, .
 
             return search
 
-        last = number + 1 == len(blocks)  # until then the text is needed again
-        found = map_texts(found if last else found.withColumn("read", F.col("text")), {f"matches_{number}": MATCHES}, setup,
-                          read="text" if last else "read")
-    return found.select(*keep, F.flatten(F.array(*[f"matches_{n}" for n in range(len(blocks))])).alias("matches"))
+        if names and len(names) % BLOCKS == 0:  # bounds the indexes that are held at once
+            found = written(found, "benchmark-matches")
+        names.append(f"matches_{len(names)}")
+        read = "text" if following is None else "read"  # until the last block the text is needed again
+        found = map_texts(found if following is None else found.withColumn("read", F.col("text")), {names[-1]: MATCHES}, setup, read)
+    return found.select(*keep, F.flatten(F.array(*names)).alias("matches"))

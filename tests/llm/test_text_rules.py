@@ -7,12 +7,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fundlake.llm import qgram_overlap, queries
 from fundlake.llm.compression_bands import compression_bands
 from fundlake.llm.licence_automaton import PHRASES, TEMPLATES, LicenceScanner, licence_spans
-from fundlake.llm.qgram_overlap import GramIndex, benchmark_overlaps, edits, plain
+from fundlake.llm.qgram_overlap import GramIndex, benchmark_overlaps, edits, plain, windows_of
 from fundlake.llm.texts import rows_where
 from fundlake.llm.toxic_sentences import fit, toxic_sentences, train
 
@@ -81,6 +82,14 @@ def test_licence_phrases_and_notices(odd_docs, no_docs):
         assert label in scanner.scan(changed.encode())[5].split(",")
         assert {x.split(":")[0] for x in scanner.scan(changed.encode())[7]} == {label}
     assert scanner.scan(b"the rights to use this software and the license are here")[5] == ""
+    named = {
+        "This project is licensed under the MIT License": "mit",
+        "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2.0",
+        "SPDX-License-Identifier: LGPL-3.0-or-later": "lgpl-3.0",
+        "Text under the Creative Commons Attribution-ShareAlike 3.0 licence": "cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "cc-by",
+        "under the Mozilla Public License 1.1": "", "SPDX-License-Identifier: Zlib": "", "under the terms of the treaty": ""}
+    assert {text: scanner.scan(text.encode())[5] for text in named} == named
     assert licence_spans(odd_docs).where("n_base = 0 and labels = ''").count() == odd_docs.count()
     assert licence_spans(no_docs).count() == 0
 
@@ -116,6 +125,41 @@ def test_excerpts_are_found_wherever_they_begin(monkeypatch):
     assert index.matches(texts) == found
 
 
+def test_index_grows_with_the_text_and_not_with_its_windows():
+    pick = random.Random(12)
+    item = " ".join("".join(pick.choices("abcdefghijklmno", k=pick.randint(2, 9))) for _ in range(5_000)).encode()
+    index = GramIndex(((1, item), (2, b""), (3, b"short"), (4, item[:300])))
+    held = sum(x.nbytes for x in vars(index).values() if isinstance(x, np.ndarray) and x is not index.known)
+    assert held < 60 * len(item)
+    spans = windows_of(item)
+    for at in pick.sample(range(len(spans)), 50):
+        begin, end = spans[at]
+        assert 1 in [m["item_id"] for m in index.matches([b"zz " + item[begin:end] + b" zz"])[0]]
+
+
+def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
+    pick = random.Random(13)
+    line = lambda n: " ".join("".join(pick.choices("abcdefghijklmno", k=pick.randint(2, 9))) for _ in range(n))
+    items = [(i, line(30)) for i in range(5)]
+    docs = spark.createDataFrame([(i, f"{line(9)} {text} {line(9)}") for i, text in items] + [(5, None), (5, line(50))], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(str, benchmark_overlaps(docs, benchmark).collect()))
+    monkeypatch.setattr(qgram_overlap, "BLOCKS", 2)
+    monkeypatch.setattr(qgram_overlap.item_blocks, "__defaults__", (100,))
+    assert sorted(map(str, benchmark_overlaps(docs, benchmark).collect())) == whole
+    assert sum("item_id" in row for row in whole) == 5
+
+
+def test_words_that_stand_together_are_all_learnt():
+    # Made-up insults: the first two always come together in training, and one of them alone later.
+    pick = random.Random(14)
+    calm = lambda: " ".join(pick.choices(["".join(pick.choices("aeionrst", k=5)) for _ in range(40)], k=12))
+    model = fit([f"{calm()}. you zork and blimp. {calm()}".encode() for _ in range(60)] + [f"{calm()}. {calm()}".encode() for _ in range(300)],
+                [1] * 60 + [0] * 300)
+    score = model.scorer()
+    assert [score(x)[0] > 0.5 for x in (b"what a zork", b"what a blimp", b"what a day")] == [True, True, False]
+
+
 def test_every_region_within_budget_becomes_a_candidate():
     pick = random.Random(11)
     letters = "abcdefgh "
