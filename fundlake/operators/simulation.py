@@ -14,21 +14,13 @@ from fundlake.config import Params
 #: Simulated years. The chance of any outcome is then off by about 0.4 points, one standard error.
 PATHS = 16384
 SEED = 42
-#: Holdings simulated at a time: their end values on all paths take 8 MB.
+#: Holdings simulated at a time, of however many investors: their growth on all paths takes 8 MB.
 BLOCK = 64
 
 
 def drawn_days(n_days: int, length: int) -> np.ndarray:
-    """How often each path draws each day: the same draws wherever they are made."""
-    return np.random.default_rng(SEED).multinomial(length, np.full(n_days, 1 / n_days), size=PATHS).astype(np.float64)
-
-
-def end_values(values: np.ndarray, logs: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """The summed end value of some holdings on every path; ``logs`` has a row of log growths by day for each holding."""
-    total = np.zeros(len(draws))
-    for at in range(0, len(values), BLOCK):
-        total += np.exp(draws @ logs[at:at + BLOCK].T) @ values[at:at + BLOCK]
-    return total
+    """How often each path (a column) draws each day (a row): the same draws wherever they are made."""
+    return np.ascontiguousarray(np.random.default_rng(SEED).multinomial(length, np.full(n_days, 1 / n_days), size=PATHS).T, dtype=np.float64)
 
 
 def portfolio_simulation(holdings: DataFrame, returns: DataFrame, p: Params) -> DataFrame:
@@ -48,22 +40,30 @@ def portfolio_simulation(holdings: DataFrame, returns: DataFrame, p: Params) ->
     def simulated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         draws, investor, start, ends = None, None, 0.0, None
 
-        def outcome() -> pd.DataFrame:
-            low, middle, high = np.percentile(ends, [5, 50, 95])
-            return pd.DataFrame([(investor, low, middle, high, 100 * np.mean(ends < start - 0.01))],
-                                columns=["investor_id", "value_p05", "value_p50", "value_p95", "loss_chance_pct"])
+        columns = ["investor_id", "value_p05", "value_p50", "value_p95", "loss_chance_pct"]
+
+        def outcome() -> tuple:
+            return investor, *np.percentile(ends, [5, 50, 95]), 100 * np.mean(ends < start - 0.01)
 
         for batch in batches:
             draws = drawn_days(len(days), p.trading_days) if draws is None else draws
-            for found, rows in batch.groupby("investor_id", sort=False):
-                if found != investor:
-                    if ends is not None:
-                        yield outcome()
-                    investor, start, ends = found, 0.0, np.zeros(PATHS)
-                start += rows["value"].sum()
-                ends += end_values(rows["value"].to_numpy(), np.stack(rows["logs"].to_list()), draws)
+            outcomes = []
+            for at in range(0, len(batch), BLOCK):
+                # All draws are read for each product, so a block serves many small portfolios at once.
+                block = batch.iloc[at:at + BLOCK]
+                growth, values, owners = np.exp(np.stack(block["logs"].to_list()) @ draws), block["value"].to_numpy(), block["investor_id"].to_numpy()
+                cuts = [0, *(np.flatnonzero(owners[1:] != owners[:-1]) + 1), len(block)]
+                for low, high in zip(cuts, cuts[1:]):
+                    if owners[low] != investor:
+                        if ends is not None:
+                            outcomes.append(outcome())
+                        investor, start, ends = owners[low], 0.0, np.zeros(PATHS)
+                    start += values[low:high].sum()
+                    ends += values[low:high] @ growth[low:high]
+            if outcomes:
+                yield pd.DataFrame(outcomes, columns=columns)
         if ends is not None:
-            yield outcome()
+            yield pd.DataFrame([outcome()], columns=columns)
 
     sorted_rows = (held.select("investor_id", F.col("value").cast("double").alias("value"), "logs")
                    .repartition("investor_id").sortWithinPartitions("investor_id"))

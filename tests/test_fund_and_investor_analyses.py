@@ -139,3 +139,11 @@ def test_a_prediction_uses_no_later_transaction(spark, tiny):
     changed = txns.where((F.col("transaction_date") < F.lit(origin)) | (F.col("transaction_type") != "SIP"))
     same = rated(txns)
     assert same == pytest.approx(rated(changed))
+
+
+def test_many_small_portfolios_are_simulated_like_single_ones(spark):
+    moves = np.random.default_rng(6).normal(0, 0.01, 60)
+    returns = spark.createDataFrame([("F", START + dt.timedelta(d), float(r)) for d, r in enumerate(moves)], "scheme_code string, date date, r double")
+    held = spark.range(1, 201).selectExpr("cast(id as string) investor_id", "'F' scheme_code", "cast(id as decimal(38,8)) value")
+    found = simulation.portfolio_simulation(held, returns, Params()).collect()
+    assert len(found) == 200 and len({round(r.value_p50 / float(r.start_value), 9) for r in found}) == 1
