@@ -79,8 +79,8 @@ class StarStore:
 
     def read(self, table: str) -> DataFrame | None:
         """A stored table, or None where it has never been written."""
-        stored = self._stored(table)
-        return self._flagged(stored) if table == "fact_nav" and stored is not None else stored
+        stored, derived = self._stored(table), {"fact_nav": self._flagged, "fact_transactions": facts.with_hash}
+        return derived[table](stored) if table in derived and stored is not None else stored
 
     def _flagged(self, navs: DataFrame) -> DataFrame:
         """NAV facts with ``is_outlier``, judged by all stored prices of the series.
@@ -149,18 +149,19 @@ class StarStore:
 
         Running a load again replaces the quarantined rows of its landing days.
         """
-        landed = written(w.txn_candidates, "transactions")
+        landed = written(w.txn_candidates.drop("transaction_hash"), "transactions")
+        repeated = facts.repeated_marks(landed)
 
         def unseen(stored: DataFrame, new: DataFrame) -> DataFrame:
             # A hash includes the date, so its stored copy is in the same month.
-            return new.join(stored.select("transaction_hash"), "transaction_hash", "left_anti")
+            return facts.with_hash(new).join(facts.with_hash(stored).select("transaction_hash"), "transaction_hash", "left_anti").select(*new.columns)
 
         def quarantined(stored: DataFrame, new: DataFrame) -> DataFrame:
             days = landed.select("batch_date").distinct()
             return stored.join(days, "batch_date", "left_anti").select(*new.columns).unionByName(new)
 
-        self._merge("fact_transactions", facts.fact_transactions(landed).drop("first_batch_date"), unseen, append=True)
-        self._merge("rejected_transactions", facts.rejected_transactions(landed), quarantined)
+        self._merge("fact_transactions", facts.fact_transactions(landed, repeated).drop("first_batch_date"), unseen, append=True)
+        self._merge("rejected_transactions", facts.rejected_transactions(landed, repeated), quarantined)
         return self.read("fact_transactions")
 
     def load_sip(self, transactions: DataFrame) -> DataFrame:

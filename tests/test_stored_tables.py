@@ -146,3 +146,20 @@ def test_keys_are_those_of_the_stored_dimensions(spark, tiny):
     keys = dict(store.read("dim_fund").select("scheme_code", "fund_key").collect())
     found = resolve_keys(spark, tiny, root).where("fund_key is not null").select("scheme_code", "fund_key").distinct().collect()
     assert found and all(keys[r.scheme_code] == r.fund_key > 500 for r in found)
+
+
+def test_hashes_are_computed_on_reading_and_copies_load_once(spark):
+    from fundlake.operators import facts
+
+    # Transactions made up for the test; the first three share a hash, as ids are joined by a bar.
+    rows = [("a|b", "c", 2), ("a", "b|c", 1), ("a", "b|c", 3), ("a", "c", 1)]
+    raw = spark.createDataFrame([(i, f, "2024-01-05", "10", "SIP", 1.0, 10.0, dt.date(2024, 1, day)) for i, f, day in rows],
+                                "investor_id string, scheme_code string, transaction_date string, amount string, transaction_type string, "
+                                "units double, nav_at_transaction double, batch_date date")
+    funds = spark.createDataFrame([("c",), ("b|c",)], "scheme_code string")
+    found = facts.transaction_candidates(raw, funds, (dt.date(2024, 1, 1), dt.date(2024, 12, 31)))
+    loaded = facts.fact_transactions(found)
+    assert "transaction_hash" not in loaded.columns
+    assert sorted((r.investor_id, r.scheme_code) for r in loaded.collect()) == [("a", "b|c"), ("a", "c")]
+    assert facts.with_hash(loaded).select("transaction_hash").distinct().count() == 2
+    assert sorted(r.batch_date.day for r in facts.rejected_transactions(found).collect()) == [2, 3]
