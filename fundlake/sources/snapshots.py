@@ -18,12 +18,14 @@ def write_snapshot(df: DataFrame, path: str, snapshot: dt.date | None = None,
 
     ``snapshot`` stamps every row with one date; without it the rows must
     already carry ``partition_col`` (e.g. one partition per feed date).
+    Rows of one date need not be dealt out by it and are written where they are.
     """
     if snapshot is None:
         dates = [r[0] for r in df.select(partition_col).distinct().collect()]  # one a feed day
+        write_parts(df, path, partition_col)
     else:
         df, dates = df.withColumn(partition_col, F.lit(snapshot)), [snapshot]
-    write_parts(df, path, partition_col)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).where(F.col(partition_col).isin(dates))
 
 

@@ -163,3 +163,12 @@ def test_hashes_are_computed_on_reading_and_copies_load_once(spark):
     assert sorted((r.investor_id, r.scheme_code) for r in loaded.collect()) == [("a", "b|c"), ("a", "c")]
     assert facts.with_hash(loaded).select("transaction_hash").distinct().count() == 2
     assert sorted(r.batch_date.day for r in facts.rejected_transactions(found).collect()) == [2, 3]
+
+
+def test_a_snapshot_of_one_date_is_written_where_its_rows_are(spark):
+    from fundlake.sources.snapshots import write_snapshot
+
+    path = run_dir(spark, "snapshot")
+    for _ in range(2):
+        back = write_snapshot(spark.range(0, 30, 1, 3), path, dt.date(2024, 1, 1))
+    assert back.count() == 30 and back.select("_metadata.file_name").distinct().count() == 3
