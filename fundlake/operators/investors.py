@@ -31,15 +31,31 @@ def money_weighted_rate(days: np.ndarray, flows: np.ndarray) -> float | None:
     values = np.exp(-np.outer(grid, years)) @ flows
     roots = grid[values == 0].tolist()
     for at in np.flatnonzero(values[:-1] * values[1:] < 0):
-        roots.append(bisected(total, grid[at], grid[at + 1]))
-    for at in range(1, len(grid) - 1):
-        if values[at] * (values[at] - values[at - 1]) < 0 and values[at] * (values[at + 1] - values[at]) > 0:
-            turn = bisected(lambda growth: float((flows * years) @ np.exp(-growth * years)), grid[at - 1], grid[at + 1])
-            if total(turn) * values[at] < 0:
-                roots += [bisected(total, grid[at - 1], turn), bisected(total, turn, grid[at + 1])]
+        roots.append(crossing(total, grid[at], grid[at + 1]))
+    inner, steps = values[1:-1], np.diff(values)
+    for at in np.flatnonzero((inner * steps[:-1] < 0) & (inner * steps[1:] > 0)) + 1:
+        turn = bisected(lambda growth: float((flows * years) @ np.exp(-growth * years)), grid[at - 1], grid[at + 1])
+        if total(turn) * values[at] < 0:
+            roots += [crossing(total, grid[at - 1], turn), crossing(total, turn, grid[at + 1])]
     return min(np.expm1(roots).tolist(), key=abs, default=None)
 
 
+def crossing(function, low: float, high: float) -> float:
+    """The root of a smooth function between two points of different signs, by the Illinois method: in about 8 steps."""
+    last, value, other, opposite = low, function(low), high, function(high)
+    for _ in range(100):
+        at = last - value * (other - last) / (opposite - value)
+        found = function(at)
+        if found == 0 or abs(at - last) <= 1e-15:
+            return at
+        if found * value < 0:
+            other, opposite = last, value
+        else:
+            opposite /= 2
+        last, value = at, found
+    return bisected(function, low, high)
+
+
 def bisected(function, low: float, high: float) -> float:
     """A root between two points at which the function has different signs."""
     sign = np.sign(function(low))

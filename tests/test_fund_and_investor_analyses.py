@@ -147,3 +147,10 @@ def test_many_small_portfolios_are_simulated_like_single_ones(spark):
     held = spark.range(1, 201).selectExpr("cast(id as string) investor_id", "'F' scheme_code", "cast(id as decimal(38,8)) value")
     found = simulation.portfolio_simulation(held, returns, Params()).collect()
     assert len(found) == 200 and len({round(r.value_p50 / float(r.start_value), 9) for r in found}) == 1
+
+
+def test_a_yearly_rate_takes_few_steps():
+    from fundlake.operators.investors import crossing
+
+    seen = []
+    assert crossing(lambda x: seen.append(x) or np.exp(x) - 2, 0.6, 0.8) == pytest.approx(np.log(2), abs=1e-14) and len(seen) < 20
