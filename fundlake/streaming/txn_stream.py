@@ -1,7 +1,7 @@
 """Streaming insert of landed transactions by content hash.
 
 Landed transaction files are read as a file stream.  Each micro-batch is
-typed, checked and hashed exactly as the batch transaction load does.  Rows
+typed and checked exactly as the batch transaction load does.  Rows
 failing a rule go to the batch's folder of the quarantine with their
 reason; every valid row goes to the batch's folder of the transaction log.
 Nothing in a batch reads earlier batches, so a batch costs only its own
@@ -33,36 +33,28 @@ RAW_COLUMNS = ("raw_investor_id", "raw_scheme_code", "raw_transaction_date", "ra
 
 
 def split_batch(batch: DataFrame, dim_fund: DataFrame, calendar):
-    """(valid rows with their hash, rule-rejected rows) of one micro-batch."""
+    """(valid rows, rule-rejected rows) of one micro-batch."""
     cand = facts.transaction_candidates(batch, dim_fund, calendar)
     valid = cand.where(F.col("reason").isNull()).select(
-        "transaction_hash", "batch_date", "__rid", "investor_id", "scheme_code", "transaction_date",
+        "batch_date", "__rid", "investor_id", "scheme_code", "transaction_date",
         "transaction_type", "amount", "units", "nav_at_transaction", *RAW_COLUMNS)
-    rejected = facts.rejected_transactions(cand.where(F.col("reason").isNotNull()))
+    rejected = facts.quarantine_rows(cand.where(F.col("reason").isNotNull()), F.col("reason"))
     return valid, rejected
 
 
 def _log(spark: SparkSession, log_dir: str) -> DataFrame:
     # The batch id joins the tie-break, so "first" is stable across re-reads.
-    return spark.read.parquet(log_dir).withColumn("__rid", F.struct("batch", "__rid"))
+    return spark.read.parquet(log_dir).withColumn("__rid", F.struct("batch", "__rid")).withColumn("reason", F.lit(None).cast("string"))
 
 
-def current_transactions(spark: SparkSession, log_dir: str) -> DataFrame:
+def current_transactions(spark: SparkSession, log_dir: str, repeated: DataFrame | None = None) -> DataFrame:
     """One fact row per hash; the earliest landed row wins."""
-    first = facts.first_per_hash(_log(spark, log_dir))
-    return first.select(*FACT_COLUMNS)
+    return facts.with_hash(facts.fact_transactions(_log(spark, log_dir), repeated)).select(*FACT_COLUMNS)
 
 
-def duplicate_rows(spark: SparkSession, log_dir: str) -> DataFrame:
+def duplicate_rows(spark: SparkSession, log_dir: str, repeated: DataFrame | None = None) -> DataFrame:
     """Valid landed rows that lost to an earlier row with the same hash, as quarantine rows."""
-    log = _log(spark, log_dir)
-    kept = log.groupBy("transaction_hash").agg(F.min(F.struct("batch_date", "__rid")).alias("__kept"))
-    dups = log.join(kept, "transaction_hash").where(F.struct("batch_date", "__rid") != F.col("__kept"))
-    return dups.select(
-        F.col("raw_investor_id").alias("investor_id"), F.col("raw_scheme_code").alias("scheme_code"),
-        F.col("raw_transaction_date").alias("transaction_date"), F.col("raw_amount").alias("amount"),
-        F.col("raw_transaction_type").alias("transaction_type"), "batch_date",
-        F.lit("duplicate").alias("reason"))
+    return facts.rejected_transactions(_log(spark, log_dir), repeated)
 
 
 def run_transaction_stream(spark: SparkSession, landing_dir: str, schema: StructType, dim_fund: DataFrame,
@@ -82,5 +74,6 @@ def run_transaction_stream(spark: SparkSession, landing_dir: str, schema: Struct
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    duplicate_rows(spark, log_dir).write.mode("overwrite").parquet(f"{reject_dir}/batch=duplicates")
-    return current_transactions(spark, log_dir)
+    repeated = facts.repeated_marks(_log(spark, log_dir))
+    duplicate_rows(spark, log_dir, repeated).write.mode("overwrite").parquet(f"{reject_dir}/batch=duplicates")
+    return current_transactions(spark, log_dir, repeated)
