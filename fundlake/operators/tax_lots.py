@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import financial_year
+from fundlake.operators.facts import with_hash
 
 UNITS = "decimal(28,4)"
 
@@ -17,10 +18,15 @@ def capital_gains(transactions: DataFrame) -> DataFrame:
     of a fund are laid out on a line, oldest first. Each purchase takes a stretch of it, and so does each sale as far as it
     is covered; where two stretches overlap, the sale takes units from the purchase. Cutting the line at the ends of all
     stretches finds the overlaps in two sorted passes, without pairing sales with purchases.
+
+    ``transactions`` without their hash get it after the shuffle, which it would make several times larger.
     """
     pair = ["investor_id", "scheme_code"]
     sale = F.col("transaction_type") == "Redemption"
+    hashed = [c for c in ("transaction_hash",) if c in transactions.columns]
     rows = transactions.where("units > 0").select(
+        *hashed, *pair, "transaction_date", "transaction_type", "amount", "units").repartition(*pair)
+    rows = (rows if hashed else with_hash(rows)).select(
         *pair, sale.alias("is_sale"), F.col("units").cast(UNITS).alias("units"),
         F.struct("transaction_hash", "transaction_date", "amount", "units").alias("txn"))
     in_order = Window.partitionBy(*pair).orderBy("txn.transaction_date", "is_sale", "txn.transaction_hash")

@@ -35,3 +35,9 @@ def payments(spark):
 def test_monthly_sips_and_holdings_take_one_shuffle(spark, payments):
     sips = facts.fact_sip(payments)
     assert shuffles(sips) == shuffles(views.latest_holdings(sips, F.lit(dt.date(2024, 3, 1)))) == 1
+
+
+def test_hashes_of_tax_lots_are_made_after_the_shuffle(spark, payments):
+    made = capital_gains(payments)
+    want = capital_gains(facts.with_hash(payments))
+    assert made.count() == 1 and made.collect() == want.collect() and len(made.first().sale_hash) == 64
