@@ -41,3 +41,10 @@ def test_hashes_of_tax_lots_are_made_after_the_shuffle(spark, payments):
     made = capital_gains(payments)
     want = capital_gains(facts.with_hash(payments))
     assert made.count() == 1 and made.collect() == want.collect() and len(made.first().sale_hash) == 64
+
+
+def test_month_end_assets_read_the_holdings_once(spark, payments):
+    navs = spark.createDataFrame([("f", dt.date(2023, 12, 1), 2.0), ("f", dt.date(2024, 3, 2), 3.0)], "scheme_code string, date date, nav double")
+    found = views.monthly_aum(facts.fact_sip(payments), navs)
+    assert "investor_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.as_of.month, int(r.total_units), int(r.nav_price)) for r in found.orderBy("as_of").collect()] == [(1, 20, 2), (2, 40, 2), (3, 50, 3)]
