@@ -61,6 +61,8 @@ PARTITIONS = {
     "fact_sip": lambda: F.date_format("month_start", MONTH),
     "fact_returns": lambda: F.date_format("as_of", MONTH),
 }
+#: Investors' holdings that every executor may hold: they take about 200 MB.
+HOLDINGS_IN_MEMORY = 1_000_000
 # What an entry of the stored prices is known by: feed lines may repeat a scheme's day, quotes don't.
 PRICE_KEYS = ("scheme_code", "source_rank", "date", "file_name", "line_no")
 
@@ -164,9 +166,22 @@ class StarStore:
         self._merge("rejected_transactions", facts.rejected_transactions(landed, repeated), quarantined)
         return self.read("fact_transactions")
 
-    def load_sip(self, transactions: DataFrame) -> DataFrame:
-        """Upsert the monthly SIP rows of ``transactions``, which hold all those of their investors and funds."""
-        self._upsert("fact_sip", facts.fact_sip(transactions))
+    def load_sip(self, transactions: DataFrame, added: DataFrame | None = None) -> DataFrame:
+        """Upsert the monthly SIP rows of ``transactions``, which hold all those of their investors and funds.
+
+        With ``added``, transactions new since the last load, only what they change is upserted: the rows of their investors
+        and funds from the month of the first new transaction on. A late transaction thus corrects later months.
+        """
+        if added is None:
+            self._upsert("fact_sip", facts.fact_sip(transactions))
+            return self.read("fact_sip")
+        pair = ["investor_id", "scheme_code"]
+        first = added.groupBy(*pair).agg(F.trunc(F.min("transaction_date"), "month").alias("__first"))
+        first = written(first, "changed-holdings")
+        # A day's delivery touches few holdings; with these in every task the stored transactions aren't shuffled.
+        first = F.broadcast(first) if first.count() <= HOLDINGS_IN_MEMORY else first
+        rows = facts.fact_sip(transactions.join(first, pair, "left_semi"))
+        self._upsert("fact_sip", rows.join(first, pair).where("month_start >= __first").select(*rows.columns))
         return self.read("fact_sip")
 
     def load_metrics(self, metrics: DataFrame, columns=METRIC_COLUMNS) -> None:
@@ -188,13 +203,8 @@ class StarStore:
         # Facts are built against the published fund dimension.
         w.use_layer("dim_fund", self.load_dimension("dim_fund", w))
         self.load_nav(w)
-        txn, first = self.load_transactions(w), self._stored("fact_sip") is None
-        if not first:
-            # Holdings are recomputed from every stored transaction of the touched
-            # investor-fund pairs, so a late transaction corrects later months.
-            touched = w.txn_candidates.where("reason is null").select("investor_id", "scheme_code").distinct()
-            txn = txn.join(touched, ["investor_id", "scheme_code"], "left_semi")
-        self.load_sip(txn)
+        first = self._stored("fact_sip") is None
+        self.load_sip(self.load_transactions(w), None if first else w.txn_candidates.where("reason is null"))
         if metrics:
             w.use_layer("fact_nav_wide", self.dated_navs())
             self.load_metrics(w.fund_metrics)

@@ -48,3 +48,15 @@ def test_month_end_assets_read_the_holdings_once(spark, payments):
     found = views.monthly_aum(facts.fact_sip(payments), navs)
     assert "investor_id" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert [(r.as_of.month, int(r.total_units), int(r.nav_price)) for r in found.orderBy("as_of").collect()] == [(1, 20, 2), (2, 40, 2), (3, 50, 3)]
+
+
+def test_a_new_payment_rewrites_only_its_own_and_later_months(spark, payments):
+    store = StarStore(spark, run_dir(spark, "sips"))
+    files = lambda: {r.part: r.file for r in spark.read.parquet(f"{store.root}/fact_sip").groupBy("part").agg(F.max("_metadata.file_name").alias("file")).collect()}
+    store.load_sip(payments)
+    before, new = files(), transactions(spark, ("a", "f", dt.date(2024, 2, 20), "SIP"))
+    both = payments.unionByName(new)
+    stored = store.load_sip(both, new)
+    assert {part for part, file in files().items() if file == before[part]} == {202401}
+    want = facts.fact_sip(both).select(*stored.columns)
+    assert stored.exceptAll(want).count() == 0 and stored.count() == want.count() == 6
