@@ -55,13 +55,13 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
             "check(risk_profile)": _outside("risk_profile", RISK_PROFILES),
             "check(investor_segment)": _outside("investor_segment", INVESTOR_SEGMENTS),
             "not_null(kyc_status)": F.col("kyc_status").isNull()}),
-        key_violations(t["fact_nav"], "fact_nav", ["scheme_code", "date_key"]),
+        key_violations(t["fact_nav"], "fact_nav", ["scheme_code", "date_key"], large=True),
         rule_counts(t["fact_nav"], "fact_nav", {
             "check(nav > 0)": F.col("nav").isNull() | (F.col("nav") <= 0),
             "check(source)": F.col("source").isNull() | _outside("source", FUND_SOURCES)}),
         fk_violations(t["fact_nav"], t["dim_fund"], "fact_nav", "scheme_code"),
         fk_violations(t["fact_nav"], t["dim_date"], "fact_nav", "date_key"),
-        key_violations(t["fact_transactions"], "fact_transactions", ["transaction_hash"]),
+        key_violations(t["fact_transactions"], "fact_transactions", ["transaction_hash"], large=True),
         rule_counts(t["fact_transactions"], "fact_transactions", {
             "check(amount > 0)": F.col("amount").isNull() | (F.col("amount") <= 0),
             "check(transaction_type)": F.col("transaction_type").isNull()
@@ -71,7 +71,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         fk_violations(t["fact_transactions"], t["dim_investor"], "fact_transactions", "investor_id"),
         fk_violations(t["fact_transactions"].select(date_key(F.col("transaction_date")).alias("date_key")),
                       t["dim_date"], "fact_transactions", "date_key"),
-        key_violations(t["fact_sip"], "fact_sip", ["investor_id", "scheme_code", "month_start"]),
+        key_violations(t["fact_sip"], "fact_sip", ["investor_id", "scheme_code", "month_start"], large=True),
         rule_counts(t["fact_sip"], "fact_sip", {
             "check(month_start is month start)": F.col("month_start") != F.trunc("month_start", "month"),
             "check(current_units_held >= 0)": F.col("current_units_held") < 0}),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from fundlake.operators.cleaning import with_z_score
+from fundlake.operators.facts import by_copies, shared_marks
 
 log = logging.getLogger("fundlake.quality")
 
@@ -221,10 +222,20 @@ def rule_counts(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFram
         F.col("x.violations").alias("violations"))
 
 
-def key_violations(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    """Rows beyond the first per declared unique key, plus null key rows."""
+def key_violations(df: DataFrame, table: str, keys: list[str], large: bool = False) -> DataFrame:
+    """Rows beyond the first per declared unique key, plus null key rows.
+
+    The keys of a ``large`` table are compared by short marks first, and in full only where these repeat, so that its
+    keys are neither shuffled nor held in memory.
+    """
     nulls = F.count_if(F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1 else F.col(keys[0]).isNull())
-    one = df.agg(duplicate_count_expr(df, keys).alias("dup"), nulls.cast("long").alias("nul"))
+    if large:
+        marked = df.select(*keys, F.xxhash64(*keys).alias("__mark"))
+        copies = by_copies(marked, shared_marks(marked), True).groupBy(*keys).count()
+        surplus = copies.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("dup"))
+        one = surplus.crossJoin(df.agg(nulls.cast("long").alias("nul")))
+    else:
+        one = df.agg(duplicate_count_expr(df, keys).alias("dup"), nulls.cast("long").alias("nul"))
     name = ",".join(keys)
     return one.select(F.explode(F.array(
         F.struct(F.lit(f"unique({name})").alias("rule"), F.col("dup").alias("violations")),

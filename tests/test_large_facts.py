@@ -60,3 +60,16 @@ def test_a_new_payment_rewrites_only_its_own_and_later_months(spark, payments):
     assert {part for part, file in files().items() if file == before[part]} == {202401}
     want = facts.fact_sip(both).select(*stored.columns)
     assert stored.exceptAll(want).count() == 0 and stored.count() == want.count() == 6
+def test_rows_are_parted_by_copies_however_many_marks_repeat(spark):
+    rows = spark.range(3000).select("id", F.xxhash64(F.when(F.col("id") < 2000, F.col("id") % 1000).otherwise(F.col("id"))).alias("__mark"))
+    shared = facts.shared_marks(rows)
+    maybe, single = (facts.by_copies(rows, shared, copies) for copies in (True, False))
+    assert maybe.where("id < 2000").count() == 2000 and single.where("id < 2000").count() == 0
+    assert maybe.count() + single.count() == 3000 and single.count() > 900
+
+
+def test_large_tables_have_the_same_key_violations(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("a", 1), ("a", 2), ("b", None), ("b", None), (None, None)], "x string, y int")
+    for keys in (["x"], ["x", "y"]):
+        found = key_violations(rows, "t", keys, large=True).collect()
+        assert found == key_violations(rows, "t", keys).collect() and found[0].violations > 0
