@@ -30,7 +30,7 @@ def write_parts(rows: DataFrame, path: str, part: str = PART, mode: str = "overw
 
     Rows are dealt by partition first, and large partitions are split, so that files are neither tiny nor huge.
     """
-    (rows.hint("rebalance", part).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
+    (rows.hint("rebalance", part).write.mode(mode).option("compression", "zstd").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path))
 
 
 def merge_parts(rows: DataFrame, path: str, part: Column, combine: Callable[[DataFrame, DataFrame], DataFrame],
