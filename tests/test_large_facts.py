@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from fundlake.operators import facts
+from fundlake.operators import churn, facts
 from fundlake.operators.quality import key_violations
 from fundlake.operators.tax_lots import capital_gains
 from fundlake.plans import views
@@ -60,6 +61,8 @@ def test_a_new_payment_rewrites_only_its_own_and_later_months(spark, payments):
     assert {part for part, file in files().items() if file == before[part]} == {202401}
     want = facts.fact_sip(both).select(*stored.columns)
     assert stored.exceptAll(want).count() == 0 and stored.count() == want.count() == 6
+
+
 def test_rows_are_parted_by_copies_however_many_marks_repeat(spark):
     rows = spark.range(3000).select("id", F.xxhash64(F.when(F.col("id") < 2000, F.col("id") % 1000).otherwise(F.col("id"))).alias("__mark"))
     shared = facts.shared_marks(rows)
@@ -73,3 +76,11 @@ def test_large_tables_have_the_same_key_violations(spark):
     for keys in (["x"], ["x", "y"]):
         found = key_violations(rows, "t", keys, large=True).collect()
         assert found == key_violations(rows, "t", keys).collect() and found[0].violations > 0
+
+
+def test_features_of_payers_take_two_shuffles(spark, payments):
+    late = transactions(spark, ("c", "f", dt.date(2023, 1, 5), "SIP"), ("c", "f", dt.date(2024, 3, 5), "SIP"), ("c", "g", dt.date(2024, 3, 6), "SIP"))
+    found = churn.payers_at(churn.monthly_payments(payments.unionByName(late)), [dt.date(2024, 4, 1), dt.date(2024, 2, 1)])
+    assert shuffles(found) == 2
+    rows = {(r.origin.month, r.investor_id): (r.churned, r.one_fund, r.paid_months, round(math.exp(r.log_tenure)), r.redeemed) for r in found.collect()}
+    assert rows == {(4, "a"): (True, 1, 3, 3, 1), (4, "b"): (True, 1, 3, 3, 0), (4, "c"): (True, 0, 1, 15, 0), (2, "a"): (False, 1, 1, 1, 0), (2, "b"): (False, 1, 1, 1, 0)}
