@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.text import category_parts
+from fundlake.session import written
 
 LOWEST, HIGHEST = -0.99, 10.0
 MONEY = "decimal(38,2)"
@@ -131,29 +132,35 @@ def sip_retention(transactions: DataFrame) -> DataFrame:
 def kpi_breakdown(transactions: DataFrame, holdings: DataFrame, labels: DataFrame, investors: DataFrame, metrics: DataFrame) -> DataFrame:
     """Headline measures for all business and for every fund house, category and investor attribute.
 
-    ``holdings`` has the value of each investor's units of a fund, ``labels`` the house and category of each scheme, ``investors``
-    their attributes and ``metrics`` the volatility of each fund. Everything is added up by investor and fund first, so a hot
-    investor or fund is a few rows when the groups are formed.
+    ``holdings`` has the value of each investor's units of a fund they have transactions of, ``labels`` the house and category of
+    each scheme, ``investors`` their attributes and ``metrics`` the volatility of each fund. Amounts are added up by fund for the
+    dimensions of funds and by investor for the others; only the investors of a fund dimension's groups are told apart by both.
     """
-    kind, amount = F.col("transaction_type"), F.col("amount")
-    pairs = transactions.groupBy("investor_id", "scheme_code").agg(
-        F.sum(F.when(kind == "SIP", amount)).alias("sip"), F.sum(F.when(kind == "Redemption", amount)).alias("redeemed"),
-        F.sum(F.when(kind != "Redemption", amount)).alias("invested"), F.sum(amount).alias("total"))
+    kind, amount, none = F.col("transaction_type"), F.col("amount"), F.lit(0).cast("decimal(38,8)")
+    worth = F.coalesce("value", none)
+    held = holdings.join(metrics.select("scheme_code", "std_dev_1y"), "scheme_code", "left").select(
+        "investor_id", "scheme_code", worth.alias("worth"), (worth.cast("double") * F.coalesce("std_dev_1y", F.lit(0.0))).alias("risk"))
+    rows = transactions.select(
+        "investor_id", "scheme_code", F.when(kind == "SIP", amount).alias("sip"), F.when(kind == "Redemption", amount).alias("redeemed"),
+        F.when(kind != "Redemption", amount).alias("invested"), amount.alias("total"), none.alias("worth"), F.lit(0.0).alias("risk"))
+    rows = rows.unionByName(written(held, "holding-values"), allowMissingColumns=True)
     category = category_parts(F.col("raw_category"))
     funds = labels.select("scheme_code", "amc_name", F.when(F.col("raw_category").isNotNull(), category.asset_class).alias("asset_class"),
                           F.when(F.col("raw_category").isNotNull(), category.sub_category).alias("sub_category"))
-    whole = (pairs.join(holdings.select("investor_id", "scheme_code", "value"), ["investor_id", "scheme_code"], "left")
-             .join(funds, "scheme_code", "left").join(metrics.select("scheme_code", "std_dev_1y"), "scheme_code", "left")
-             .join(investors.select("investor_id", "investor_segment", "risk_profile", "state"), "investor_id", "left"))
-    groups = F.array(F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value")), *[
-        F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value"))
-        for c in ("amc_name", "asset_class", "sub_category", "investor_segment", "risk_profile", "state")])
-    worth = F.coalesce("value", F.lit(0).cast("decimal(38,8)"))
-    rows = whole.select("investor_id", "sip", "redeemed", "invested", "total", worth.alias("worth"),
-                        (worth.cast("double") * F.coalesce("std_dev_1y", F.lit(0.0))).alias("risk"), F.inline(groups))
     sums = ["sip", "redeemed", "invested", "total", "worth", "risk"]
-    by_investor = rows.groupBy("dimension", "value", "investor_id").agg(*[F.sum(c).alias(c) for c in sums])
-    found = by_investor.groupBy("dimension", "value").agg(F.count("*").alias("investors"), *[F.sum(c).alias(c) for c in sums])
+
+    def grouped(key: str, attributes: DataFrame, dimensions: tuple[str, ...], investors: int) -> DataFrame:
+        """The sums of each ``key`` under its value of every dimension; each row counts for so many ``investors``."""
+        totals = rows.groupBy(key).agg(*[F.sum(c).alias(c) for c in sums]).join(attributes, key, "left").withColumn("all", F.lit(None).cast("string"))
+        values = F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("value")) for c in dimensions])
+        return totals.select(F.inline(values), F.lit(investors).cast("long").alias("investors"), *sums)
+
+    found = grouped("investor_id", investors, ("all", "investor_segment", "risk_profile", "state"), 1).unionByName(
+        grouped("scheme_code", funds, ("amc_name", "asset_class", "sub_category"), 0))
+    for c in ("amc_name", "asset_class", "sub_category"):
+        clients = transactions.select("investor_id", "scheme_code").join(funds, "scheme_code", "left").select("investor_id", F.col(c).alias("value")).distinct()
+        found = found.unionByName(clients.groupBy(F.lit(c).alias("dimension"), "value").agg(F.count("*").alias("investors")), allowMissingColumns=True)
+    found = found.groupBy("dimension", "value").agg(*[F.sum(c).alias(c) for c in ["investors", *sums]])
     share = lambda part, of: F.try_divide(F.coalesce(F.col(part).cast("double"), F.lit(0.0)), F.col(of).cast("double"))
     return found.select(
         "dimension", "value", F.col("worth").cast("decimal(38,8)").alias("aum"), "investors",

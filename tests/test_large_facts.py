@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundlake.operators import churn, facts
+from fundlake.operators.investors import kpi_breakdown
 from fundlake.operators.quality import key_violations
 from fundlake.operators.tax_lots import capital_gains
 from fundlake.plans import views
@@ -84,3 +86,20 @@ def test_features_of_payers_take_two_shuffles(spark, payments):
     assert shuffles(found) == 2
     rows = {(r.origin.month, r.investor_id): (r.churned, r.one_fund, r.paid_months, round(math.exp(r.log_tenure)), r.redeemed) for r in found.collect()}
     assert rows == {(4, "a"): (True, 1, 3, 3, 1), (4, "b"): (True, 1, 3, 3, 0), (4, "c"): (True, 0, 1, 15, 0), (2, "a"): (False, 1, 1, 1, 0), (2, "b"): (False, 1, 1, 1, 0)}
+
+
+def test_breakdowns_never_gather_pairs_of_investor_and_fund(spark, payments):
+    more = payments.unionByName(transactions(spark, ("a", "g", dt.date(2024, 1, 5), "Lumpsum"), ("c", "h", dt.date(2024, 1, 5), "SIP")))
+    held = spark.createDataFrame([("a", "f", 20), ("b", "f", 60), ("c", "h", None)], "investor_id string, scheme_code string, value int").withColumn("value", F.col("value").cast("decimal(38,8)"))
+    labels = spark.createDataFrame([("f", "X", None), ("g", "X", None)], "scheme_code string, amc_name string, raw_category string")
+    people = spark.createDataFrame([("a", "s", "low", "K"), ("b", None, "low", "K")], "investor_id string, investor_segment string, risk_profile string, state string")
+    metrics = spark.createDataFrame([("f", 5.0)], "scheme_code string, std_dev_1y double")
+    found = kpi_breakdown(more, held, labels, people, metrics)
+    assert not re.search(r"hashpartitioning\(investor_id#\d+, scheme_code#", found._jdf.queryExecution().executedPlan().toString())
+    rows = {(r.dimension, r.value): (r.investors, int(r.aum), int(r.sip_inflow), r.portfolio_volatility) for r in found.collect()}
+    everything = (3, 80, 700, 5.0)
+    assert rows == {("all", None): everything, ("asset_class", None): everything, ("sub_category", None): everything,
+                    ("amc_name", "X"): (2, 80, 600, 5.0), ("amc_name", None): (1, 0, 100, None),
+                    ("investor_segment", "s"): (1, 20, 300, 5.0), ("investor_segment", None): (2, 60, 400, 5.0),
+                    ("risk_profile", "low"): (2, 80, 600, 5.0), ("risk_profile", None): (1, 0, 100, None),
+                    ("state", "K"): (2, 80, 600, 5.0), ("state", None): (1, 0, 100, None)}
