@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import financial_year
+from fundlake.functions.money import txn_hash
 from fundlake.operators.facts import with_hash
 
 UNITS = "decimal(28,4)"
@@ -19,7 +20,8 @@ def capital_gains(transactions: DataFrame) -> DataFrame:
     is covered; where two stretches overlap, the sale takes units from the purchase. Cutting the line at the ends of all
     stretches finds the overlaps in two sorted passes, without pairing sales with purchases.
 
-    ``transactions`` without their hash get it after the shuffle, which it would make several times larger.
+    ``transactions`` without their hash are put in order by it after the shuffle and get it again at the end, as it would make
+    the rows that are shuffled and sorted several times larger.
     """
     pair = ["investor_id", "scheme_code"]
     sale = F.col("transaction_type") == "Redemption"
@@ -27,9 +29,9 @@ def capital_gains(transactions: DataFrame) -> DataFrame:
     rows = transactions.where("units > 0").select(
         *hashed, *pair, "transaction_date", "transaction_type", "amount", "units").repartition(*pair)
     rows = (rows if hashed else with_hash(rows)).select(
-        *pair, sale.alias("is_sale"), F.col("units").cast(UNITS).alias("units"),
-        F.struct("transaction_hash", "transaction_date", "amount", "units").alias("txn"))
-    in_order = Window.partitionBy(*pair).orderBy("txn.transaction_date", "is_sale", "txn.transaction_hash")
+        *pair, sale.alias("is_sale"), "units", (F.col("transaction_hash") if hashed else F.unhex("transaction_hash")).alias("mark"),
+        F.struct(*hashed, "transaction_date", "transaction_type", "amount", "units").alias("txn"))
+    in_order = Window.partitionBy(*pair).orderBy("txn.transaction_date", "is_sale", "mark")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = lambda of: F.sum(F.when(of, F.col("units")).otherwise(0)).over(so_far).cast(UNITS)
     # Units sold beyond those held are lost for good: their total is the most by which sales ever exceeded purchases.
@@ -49,9 +51,11 @@ def capital_gains(transactions: DataFrame) -> DataFrame:
     matched = pieces.where("taken > 0 and sale is not null")
     short = rows.where("is_sale and uncovered > 0").select(
         *pair, F.col("uncovered").alias("taken"), F.col("txn").alias("sale"), F.lit(None).cast(rows.schema["txn"].dataType).alias("purchase"))
+    content = lambda txn: [*pair, *[f"{txn}.{c}" for c in ("transaction_date", "amount", "transaction_type")]]
+    mark = lambda txn: F.col(f"{txn}.transaction_hash") if hashed else F.when(F.col(txn).isNotNull(), txn_hash(*map(F.col, content(txn))))
     part = lambda txn: F.col(f"{txn}.amount").cast("double") * F.col("taken").cast("double") / F.col(f"{txn}.units").cast("double")
     return matched.unionByName(short).select(
-        *pair, F.col("sale.transaction_hash").alias("sale_hash"), F.col("purchase.transaction_hash").alias("purchase_hash"),
+        *pair, mark("sale").alias("sale_hash"), mark("purchase").alias("purchase_hash"),
         F.col("sale.transaction_date").alias("sale_date"), F.col("purchase.transaction_date").alias("purchase_date"),
         F.date_diff("sale.transaction_date", "purchase.transaction_date").alias("holding_days"),
         financial_year(F.col("sale.transaction_date")).alias("financial_year"), F.col("taken").cast("decimal(18,4)").alias("units"),

@@ -46,6 +46,10 @@ def test_hashes_of_tax_lots_are_made_after_the_shuffle(spark, payments):
     assert made.count() == 1 and made.collect() == want.collect() and len(made.first().sale_hash) == 64
 
 
+def test_hashes_of_tax_lots_are_not_carried_along(spark, payments):
+    assert "named_struct(transaction_hash" not in capital_gains(payments)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_month_end_assets_read_the_holdings_once(spark, payments):
     navs = spark.createDataFrame([("f", dt.date(2023, 12, 1), 2.0), ("f", dt.date(2024, 3, 2), 3.0)], "scheme_code string, date date, nav double")
     found = views.monthly_aum(facts.fact_sip(payments), navs)
