@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundlake.llm.texts import SLICE_ROWS, utf8
-from fundlake.llm.vocabulary import WHITE, Pieces, loaded
+from fundlake.llm.vocabulary import WORD, Pieces, loaded, words_of
 from fundlake.session import run_dir, written
 
 #: An index entry: where the record begins, how many tokens it has, and the document's id, if any.
 ENTRY = np.dtype([("offset", "<u8"), ("n_tokens", "<u4"), ("has_id", "<u4"), ("doc_id", "<i8")])
-WORD = re.compile(f"[^{WHITE}]+")
+#: About as many bytes of text are encoded at once. More would share more words, but take about ten times as much memory.
+ENCODED_BYTES = 12_000_000
 
 
 @lru_cache(maxsize=2)
@@ -100,10 +101,10 @@ def write_records(docs: DataFrame, definition: str, folder: str, end_id: int, sh
         with store.open_output_stream(f"{own}.bin") as out:
             for batch in batches:
                 ids = batch.column("doc_id").to_pylist()
-                for at in range(0, batch.num_rows, SLICE_ROWS):
-                    texts = batch.column("text").slice(at, SLICE_ROWS).to_pylist()
-                    encoded = pieces.encode_all([WORD.findall(t.decode("utf-8", "replace")) for t in texts])
-                    for doc_id, packed in zip(ids[at : at + SLICE_ROWS], encoded, strict=True):
+                rows = max(1, ENCODED_BYTES * batch.num_rows // max(batch.nbytes, 1))
+                for at in range(0, batch.num_rows, rows):
+                    encoded = pieces.encode_all(words_of(batch.column("text").slice(at, rows)))
+                    for doc_id, packed in zip(ids[at : at + rows], encoded, strict=True):
                         payload = packed + end
                         entries.append((offset, len(payload) // len(end), doc_id is not None, doc_id or 0))
                         offset += out.write(framed(payload))

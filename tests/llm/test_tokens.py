@@ -5,11 +5,12 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fundlake.llm.bpe_tree import Encoder, decode_ids, encode_texts
 from fundlake.llm.token_records import WORD, BadRecord, framed, payload_at, pieces_of, read_records, records_folder, write_records
-from fundlake.llm.vocabulary import loaded
+from fundlake.llm.vocabulary import Pieces, loaded, words_of
 
 PARTS = ["a", "b", "the", " ", "  ", "\n", "'re", "'s", "'", "é", "漢", "1", "23", "!", "<|endoftext|>", "\x1c", "\x85", "aaaa", "    ", "x" * 50,
          " Über", "so", ",", "...\"", "ſ"]
@@ -42,6 +43,28 @@ def test_every_letter_before_a_mark_equals_the_library(word_bpe):
     assert [np.frombuffer(x, "<u2").tolist() for x in packed] == [plain.encode(w, add_special_tokens=False).ids for w in words]
 
 
+def test_a_repeated_word_is_looked_up_once(word_bpe):
+    class Counted(Pieces):
+        looked_up = 0
+
+        def __getitem__(self, piece):
+            self.looked_up += 1
+            return super().__getitem__(piece)
+
+    pieces = Counted(loaded(word_bpe), "<u2", str.isalpha, " ", "</w>", begins=False)
+    one = pieces.packed("word")
+    assert pieces.encode_all([["word"] * 500, [], ["word"] * 3]) == [one * 500, b"", one * 3]
+    assert pieces.looked_up == 1
+
+
+def test_words_end_at_white_space_only():
+    texts = [f"a{chr(i)}b " for i in range(0x3100)]
+    for some in (texts, texts[:0x1C] + texts[0x20:]):  # with and without the separators that Arrow takes as white space
+        found = words_of(pa.array([t.encode() for t in some])).to_pylist()
+        assert [[w for w in words if w] for words in found] == [WORD.findall(t) for t in some]
+    assert words_of(pa.array([b"", b"a\xff b"])).to_pylist() == [[""], ["a\ufffd", "b"]]
+
+
 def test_any_ids_are_decoded(spark, byte_bpe):
     plain, pick = loaded(byte_bpe), random.Random(2)
     rows = [(i, [pick.randrange(plain.get_vocab_size()) for _ in range(i % 30)]) for i in range(500)] + [(None, None)]
