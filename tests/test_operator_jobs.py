@@ -89,12 +89,13 @@ def test_written_layers_can_be_dropped(spark, tiny):
 def test_second_load_changes_nothing(spark, tiny):
     from fundlake.plans.loads import StarStore
     from fundlake.plans.warehouse import Warehouse
-    from fundlake.session import run_dir
+    from fundlake.session import run_dir, written
 
     store = StarStore(spark, run_dir(spark, "twice"))
     first = {r["table_name"]: r["row_count"] for r in store.load(Warehouse(spark, tiny)).collect()}
-    keys = store.read("dim_fund").select("scheme_code", "fund_key")
-    nav = store.read("fact_nav")
+    # The second load replaces the files, so the rows of the first are kept aside.
+    keys = written(store.read("dim_fund").select("scheme_code", "fund_key"), "first-keys")
+    nav = written(store.read("fact_nav"), "first-navs")
     second = {r["table_name"]: r["row_count"] for r in store.load(Warehouse(spark, tiny)).collect()}
     assert first == second
     assert first["fact_nav"] == jobs.fact_nav(spark, tiny).count()
